@@ -75,7 +75,7 @@ def enrich_invoices(invoices: DataFrame, terms: DataFrame, as_of=AS_OF) -> DataF
     inv = (invoices.filter(F.col("invoice_date") >= window_start(as_of))
            .dropDuplicates(["source_system", "invoice_id", "invoice_line"]))
     t = terms.select("payment_terms_code", "source_system", "payment_terms_days")
-    return (inv.join(F.broadcast(t), ["payment_terms_code", "source_system"], "left")
+    return (inv.join(t, ["payment_terms_code", "source_system"], "left")
             .withColumn("invoice_key", pipe_key("source_system", "invoice_id", "invoice_line"))
             .withColumn("due_date", F.date_add(
                 "invoice_date", F.coalesce(F.col("payment_terms_days"),
@@ -607,7 +607,7 @@ def o2c_enrichment_gaps(spark, root):
     terms = (src.raw("payment_terms").select("payment_terms_code", "source_system").distinct()
              .withColumn("__known", F.lit(True)))
     inv = src.distinct("invoices").select("source_system", "payment_terms_code")
-    i = (inv.join(F.broadcast(terms), ["payment_terms_code", "source_system"], "left")
+    i = (inv.join(terms, ["payment_terms_code", "source_system"], "left")
          .groupBy("source_system").agg(F.count(F.lit(1)).alias("total_rows"),
                                        count_if(F.col("__known").isNull()).alias("failed_rows"))
          .withColumn("lookup", F.lit("terms")))
