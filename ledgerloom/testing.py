@@ -53,16 +53,35 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+def _close(a, b, rel: float, abs_: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row, digits: int):
+    return tuple("" if v is None else (f"{v:.{digits}f}" if isinstance(v, float) else str(v))
+                 for v in row)
+
+
 def assert_same_rows(df: DataFrame, sql: str, root: str, tables: list[str],
-                     digits: int = 6) -> int:
-    """Assert the job and the statement return the same rows; returns the row count."""
+                     digits: int = 9, rel: float = 1e-9, abs_: float = 1e-6) -> int:
+    """Assert the job and the statement return the same rows; returns the row count.
+
+    Numbers compare with a small tolerance, since the two engines may sum
+    floating-point values in different orders.
+    """
     scols, srows = spark_rows(df)
     dcols, drows = duckdb_rows(sql, root, tables)
     assert [c.lower() for c in scols] == [c.lower() for c in dcols], (scols, dcols)
-    a, b = normalized(srows, digits), normalized(drows, digits)
-    if a != b:
-        only_s = list((a - b).elements())[:5]
-        only_d = list((b - a).elements())[:5]
-        raise AssertionError(f"rows differ: {sum((a - b).values())} only in job, "
-                             f"{sum((b - a).values())} only in SQL\njob: {only_s}\nsql: {only_d}")
-    return len(srows)
+    a = sorted((tuple(_norm(v, digits) for v in r) for r in srows), key=lambda r: _sort_key(r, 3))
+    b = sorted((tuple(_norm(v, digits) for v in r) for r in drows), key=lambda r: _sort_key(r, 3))
+    assert len(a) == len(b), f"row counts differ: job {len(a)}, SQL {len(b)}"
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel, abs_)]
+    if bad:
+        ca, cb = normalized(srows, 6), normalized(drows, 6)
+        raise AssertionError(f"{len(bad)} rows differ; first: job {bad[0][0]} sql {bad[0][1]}; "
+                             f"{sum((ca - cb).values())} differ at 6 digits")
+    return len(a)
