@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, date_lit, latest_per_key, pipe_key, tiers
 from ..operators import checks as C
-from ..operators.maintenance import full_refresh
+from ..operators.maintenance import full_refresh, scd2_from_changes, scd2_merge_changes
 from ..sources.tables import Sources
 
 AS_OF = _dt.date(2024, 12, 31)
@@ -242,6 +242,27 @@ def unmapped_customer_hierarchy(spark: SparkSession, root: str) -> DataFrame:
                     "update_ts"))
 
 
+# Customer attributes whose change opens a new type-2 version.
+CUSTOMER_TRACKED = ["customer_name", "customer_type", "customer_country",
+                    "customer_classification", "mdm_customer_global_ultimate_duns"]
+CUSTOMER_KEY = ["customer_num_sk", "source_system"]
+
+
+def customer_history(customer_master: DataFrame) -> DataFrame:
+    """Type-2 history of customers from the change rows of the master extract."""
+    return scd2_from_changes(customer_master, CUSTOMER_KEY, CUSTOMER_TRACKED, "update_ts")
+
+
+def advance_customer_history(history: DataFrame | None, customer_master: DataFrame) -> DataFrame:
+    """Next state of a stored customer history given a (possibly repeated) extract."""
+    return scd2_merge_changes(history, customer_master, CUSTOMER_KEY, CUSTOMER_TRACKED,
+                              "update_ts")
+
+
+def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return customer_history(Sources(spark, root).raw("customer_master"))
+
+
 AR_AGING_MART_SQL = """
 with items as (
   select distinct * from ar_items
@@ -304,3 +325,26 @@ select customer_num_sk || '|' || source_system as customer_id, customer_num_sk,
        update_ts, versions
 from r where rn = 1
 """
+
+CUSTOMER_HISTORY_SQL = """
+with d as (select distinct customer_num_sk, source_system, update_ts, customer_name, customer_type,
+                  customer_country, customer_classification, mdm_customer_global_ultimate_duns
+           from customer_master),
+l as (select *, lag(customer_name) over w as p1, lag(customer_type) over w as p2,
+             lag(customer_country) over w as p3, lag(customer_classification) over w as p4,
+             lag(mdm_customer_global_ultimate_duns) over w as p5,
+             row_number() over w as rn
+      from d window w as (partition by customer_num_sk, source_system order by update_ts)),
+o as (select * from l
+      where rn = 1 or customer_name is distinct from p1 or customer_type is distinct from p2
+         or customer_country is distinct from p3 or customer_classification is distinct from p4
+         or mdm_customer_global_ultimate_duns is distinct from p5)
+select customer_num_sk, source_system, update_ts as valid_from,
+       lead(update_ts) over w as valid_to,
+       row_number() over w as version_number,
+       lead(update_ts) over w is null as is_current,
+       case when lead(update_ts) over w is null then 'ACTIVE' else 'HISTORICAL' end as version_status,
+       customer_name, customer_type, customer_country, customer_classification,
+       mdm_customer_global_ultimate_duns
+from o window w as (partition by customer_num_sk, source_system order by update_ts)
+"""

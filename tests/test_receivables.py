@@ -65,3 +65,27 @@ def test_fiscal_calendar_labels(spark):
     cal = R.fiscal_calendar(spark, "2024-02-28", "2024-03-01").collect()
     assert [r["fiscal_period"] for r in cal] == ["2024.02", "2024.02", "2024.03"]
     assert cal[0]["fiscal_year_quarter"] == "2024.Q1" and cal[0]["fiscal_day_key"] == "20240228"
+
+
+def test_customer_history_matches_sql(spark, sf001):
+    assert_same_rows(R.customer_history_scd2(spark, sf001), R.CUSTOMER_HISTORY_SQL, sf001,
+                     ["customer_master"])
+
+
+def test_customer_history_one_current_version(spark, sf001):
+    h = R.customer_history_scd2(spark, sf001)
+    per_key = h.groupBy(*R.CUSTOMER_KEY).agg(F.sum(F.col("is_current").cast("int")).alias("c"))
+    assert per_key.filter("c != 1").count() == 0
+
+
+def test_incremental_history_equals_full_rebuild(spark, sf001):
+    cm = spark.read.parquet(sf001 + "/customer_master.parquet")
+    early = cm.filter(F.col("update_ts") < dt.datetime(2023, 6, 1))
+    first = R.advance_customer_history(None, early)
+    second = R.advance_customer_history(first, cm)
+    full = R.customer_history_scd2(spark, sf001)
+    cols = full.columns
+    assert sorted(map(tuple, second.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, full.collect()), key=str)
+    again = R.advance_customer_history(second, cm)
+    assert again.count() == second.count()
