@@ -90,9 +90,15 @@ class TableVersions:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
 
-    def commit(self, df: DataFrame, partition_by: Sequence[str] | None = None) -> str:
+    def has_version(self, version: int) -> bool:
+        return version in self._versions()
+
+    def commit(self, df: DataFrame, partition_by: Sequence[str] | None = None,
+               version: int | None = None) -> str:
+        """Write ``df`` as the next version (or as ``version``, which must be new)."""
         v = self._versions()
-        path = f"{self.root}/v{(v[-1] + 1 if v else 1):06d}"
+        number = version if version is not None else (v[-1] + 1 if v else 1)
+        path = f"{self.root}/v{number:06d}"
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
