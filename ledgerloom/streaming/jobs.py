@@ -3,8 +3,8 @@
 * ``order_to_cash_events``: lifecycle events from the order, invoice and
   payment extracts read as streams; each event key is emitted once, an
   order line's event taken from its earliest version even when that
-  version arrives late.  State per event key lives in Spark's state store
-  and is released once the watermark has passed every version seen.
+  version arrives late.  The state is a streaming aggregate per event key
+  and creation time, released once the watermark passes that time.
 * ``order_upsert``: each micro-batch of order-line extract rows is merged
   into a versioned current-state table; a replayed batch id is skipped.
 * ``queue_alerts``: hourly tumbling windows of queue time per warehouse,
@@ -23,13 +23,9 @@ bounded run (replaying a history, a test) uses it to obtain final results.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.maintenance import TableVersions
 from ..plans.order_to_cash import event_id
@@ -102,9 +98,6 @@ EVENT_SCHEMA = T.StructType([
 ])
 _CANDIDATE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [
     T.StructField("version_ts", T.TimestampNTZType()), T.StructField("event_time", T.TimestampType())])
-_EVENT_STATE = T.StructType(EVENT_SCHEMA.fields + [
-    T.StructField("has_version", T.BooleanType()), T.StructField("version_ts", T.TimestampNTZType()),
-    T.StructField("max_event_ms", T.LongType()), T.StructField("emitted", T.BooleanType())])
 
 
 def event_candidates(orders: DataFrame, invoices: DataFrame, payments: DataFrame,
@@ -151,58 +144,27 @@ def event_candidates(orders: DataFrame, invoices: DataFrame, payments: DataFrame
     return branches[0].unionByName(branches[1]).unionByName(branches[2])
 
 
-def _earlier(a_has: bool, a_ts, b_has: bool, b_ts) -> bool:
-    """Is version a earlier than version b?  A missing version time is the earliest."""
-    if not a_has:
-        return b_has
-    if not b_has:
-        return False
-    return a_ts < b_ts
+_EVENT_COLS = [f.name for f in EVENT_SCHEMA.fields]
 
 
-_EVENT_COLS = [f.name for f in EVENT_SCHEMA.fields]
-_N = len(_EVENT_COLS)
-
-
-def make_first_version(delay_ms: int):
-    """State function: keep the earliest version of an event key; emit it once the
-    watermark has passed every version seen; keep a tombstone (so later copies
-    are dropped) until the watermark is a full delay past them."""
-
-    def first_version(key, pdfs: Iterator[pd.DataFrame], state: GroupState
-                      ) -> Iterator[pd.DataFrame]:
-        wm = state.getCurrentWatermarkMs()
-        if state.hasTimedOut:
-            s = state.get
-            max_ms, emitted = int(s[_N + 2]), bool(s[_N + 3])
-            if not emitted:
-                yield pd.DataFrame([dict(zip(_EVENT_COLS, s[:_N]))], columns=_EVENT_COLS)
-            if emitted or wm >= max_ms + delay_ms:
-                state.remove()
-            else:
-                state.update(tuple(s[:_N + 3]) + (True,))
-                state.setTimeoutTimestamp(max_ms + delay_ms)
-            return
-        best = state.get if state.exists else None
-        if best is not None and best[_N + 3]:
-            return
-        for pdf in pdfs:
-            for r in pdf.itertuples(index=False):
-                if r.event_type is None:
-                    continue  # end-of-input row: it only advances the watermark
-                has = not pd.isna(r.version_ts)
-                ems = int(pd.Timestamp(r.event_time).value // 1_000_000)
-                if best is None or _earlier(has, r.version_ts, bool(best[_N]), best[_N + 1]):
-                    prev_max = int(best[_N + 2]) if best is not None else ems
-                    best = tuple(getattr(r, c) for c in _EVENT_COLS) + (
-                        has, r.version_ts if has else None, max(prev_max, ems), False)
-                else:
-                    best = tuple(best[:_N + 2]) + (max(int(best[_N + 2]), ems), False)
-        if best is not None:
-            state.update(best)
-            state.setTimeoutTimestamp(max(int(best[_N + 2]), wm) + 1)
-
-    return first_version
+def earliest_versions(cand: DataFrame) -> DataFrame:
+    """One event per key and creation time: its earliest version (no version first).
+
+    An event's creation time is its event time, and re-sent versions of an
+    order line keep the line's creation time, so grouping by key and event
+    time gathers all versions of an event in one streaming aggregate.  In
+    append mode each group is emitted once, when the watermark passes its
+    event time, i.e. after every (late) version has arrived.  The aggregate
+    stays in the JVM and combines partially before the shuffle.
+    """
+    best = F.min(F.struct(F.col("version_ts").isNotNull().alias("has_version"), "version_ts",
+                          "event_date", "amount", "currency_code", "customer_id"))
+    g = cand.groupBy(*EVENT_KEY, "event_time").agg(
+        best.alias("v"), F.max(F.col("event_type").isNotNull()).alias("is_event"))
+    # filtering on an aggregate output keeps the filter above the watermark, so the
+    # end-of-input row still advances it
+    return g.filter(F.col("is_event")).select(
+        *EVENT_KEY, *[F.col(f"v.{c}").alias(c) for c in _EVENT_COLS if c not in EVENT_KEY])
 
 
 def order_to_cash_events(spark: SparkSession, root: str, sink: str, checkpoint: str,
@@ -215,18 +177,13 @@ def order_to_cash_events(spark: SparkSession, root: str, sink: str, checkpoint:
                                 read_stream(spark, root, "invoices", files_per_batch),
                                 read_stream(spark, root, "payments", files_per_batch),
                                 control_stream(spark, control_dir), f"{watermark_days} days")
-        fn = make_first_version(watermark_days * 24 * 3600 * 1000)
-        # The end-of-input row must reach the watermarks, so it is not filtered here
-        # (a filter would be pushed below them); the state function skips it.
-        events = (cand.groupBy(*EVENT_KEY)
-                  .applyInPandasWithState(fn, EVENT_SCHEMA, _EVENT_STATE, "append",
-                                          GroupStateTimeout.EventTimeTimeout))
-        # The stored events carry their id, computed as in the batch event table; the
-        # computing projection also hands the partitioned sink's sort the row format it
-        # expects from the state function's output.
+        events = earliest_versions(cand)
+        # the stored events carry their id, computed as in the batch event table; each
+        # event date is written by one task, so a partition gets one file per batch
         events = events.select(
             event_id(F.col("source_system"), F.col("event_type"), F.col("entity_id"),
-                     F.col("entity_line")).alias("event_id"), *_EVENT_COLS)
+                     F.col("entity_line")).alias("event_id"), *_EVENT_COLS
+        ).repartition("event_date")
         q = (events.writeStream.format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint).partitionBy("event_date")
              .outputMode("append").trigger(availableNow=True).start())
