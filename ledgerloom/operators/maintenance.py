@@ -11,6 +11,7 @@ key -- the same a warehouse MERGE pays.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,13 +83,41 @@ class TableVersions:
         v = self._versions()
         return f"{self.root}/v{v[-1]:06d}" if v else None
 
+    SCHEMA_FILE = "_table_schema.json"
+
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
+        """The latest version (with the schema it was written with), or an empty
+        frame of ``schema`` (``None`` without one) when nothing is stored yet."""
         path = self.latest_path()
         if path is None:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
+        stored = self._read_schema(path)
+        reader = self.spark.read
+        if stored is not None:
+            reader = reader.schema(stored)
+        return reader.parquet(path)
+
+    def _read_schema(self, path: str) -> T.StructType | None:
+        fs, p = _fs(self.spark, f"{path}/{self.SCHEMA_FILE}")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
+                stream, "UTF-8")
+        finally:
+            stream.close()
+        return T.StructType.fromJson(json.loads(text))
+
+    def _write_schema(self, path: str, schema: T.StructType) -> None:
+        fs, p = _fs(self.spark, f"{path}/{self.SCHEMA_FILE}")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(schema.json().encode("utf-8")))
+        finally:
+            out.close()
 
     def has_version(self, version: int) -> bool:
         return version in self._versions()
@@ -103,6 +132,11 @@ class TableVersions:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
+        # the schema travels with the version, so an empty partitioned version still reads
+        part = set(partition_by or [])
+        ordered = T.StructType([f for f in df.schema.fields if f.name not in part]
+                               + [f for f in df.schema.fields if f.name in part])
+        self._write_schema(path, ordered)
         return path
 
 
