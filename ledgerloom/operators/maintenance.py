@@ -363,29 +363,48 @@ def _changed(cols: Sequence[str], a: str, b: str) -> Column:
     return cond
 
 
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else (cond & e)
+    return cond
+
+
 def scd2_from_changes(changes: DataFrame, keys: Sequence[str], tracked: Sequence[str],
                       ts_col: str) -> DataFrame:
     """Type-2 versions from a change log of full row states.
 
     Rows of a key ordered by ``ts_col``; a row opens a version when a
     tracked value differs (null-safely) from the previous row, else it is
-    absorbed.  Windows run over the per-key change rows, which are few per
-    key after exact repeats are removed.
+    absorbed.  Rows are numbered per key with a skew-safe numbering, and the
+    previous row (and the next version) is found by an equi-join on
+    (key, number), so a key with very many change rows is never processed
+    by a single task.
     """
-    from pyspark.sql import Window as W
+    from ..functions.columns import numbered_within
     keys = list(keys)
     d = changes.select(*keys, ts_col, *tracked).dropDuplicates(keys + [ts_col])
-    w = W.partitionBy(*keys).orderBy(ts_col)
-    prev = F.struct(*[F.lag(c).over(w).alias(c) for c in tracked])
-    d = d.withColumn("__prev", prev).withColumn("__first", F.row_number().over(w) == 1)
-    change = F.col("__first")
+    numbered = numbered_within(d, keys, [ts_col], "__rn")
+    prev = numbered.select(*[F.col(k).alias(f"__pk_{k}") for k in keys],
+                           (F.col("__rn") + 1).alias("__prn"),
+                           *[F.col(c).alias(f"__p_{c}") for c in tracked])
+    cond = [numbered["__rn"] == prev["__prn"]] + [
+        numbered[k].eqNullSafe(prev[f"__pk_{k}"]) for k in keys]
+    j = numbered.join(prev, cond, "left")
+    change = F.col("__prn").isNull()
     for c in tracked:
-        change = change | ~F.col(c).eqNullSafe(F.col(f"__prev.{c}"))
-    opens = d.filter(change).drop("__prev", "__first")
-    w2 = W.partitionBy(*keys).orderBy(ts_col)
-    return (opens.withColumn("valid_from", F.col(ts_col))
-            .withColumn("valid_to", F.lead(ts_col).over(w2))
-            .withColumn("version_number", F.row_number().over(w2))
+        change = change | ~F.col(c).eqNullSafe(F.col(f"__p_{c}"))
+    opens = j.filter(change).select(*keys, ts_col, *tracked)
+    versions = numbered_within(opens, keys, [ts_col], "version_number")
+    nxt = versions.select(*[F.col(k).alias(f"__nk_{k}") for k in keys],
+                          (F.col("version_number") - 1).alias("__nvn"),
+                          F.col(ts_col).alias("valid_to"))
+    cond2 = [versions["version_number"] == nxt["__nvn"]] + [
+        versions[k].eqNullSafe(nxt[f"__nk_{k}"]) for k in keys]
+    out = versions.join(nxt, cond2, "left")
+    return (out.withColumn("valid_from", F.col(ts_col))
+            .withColumn("version_number", F.col("version_number").cast("int"))
             .withColumn("is_current", F.col("valid_to").isNull())
             .withColumn("version_status",
                         F.when(F.col("is_current"), "ACTIVE").otherwise("HISTORICAL"))

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ..functions.columns import (as_datetime, count_if, json_field, ratio_pct, size_factor,
-                                 tiers, ts_ntz)
+from ..functions.columns import (as_datetime, count_if, json_field, numbered_within, ratio_pct,
+                                 size_factor, tiers, ts_ntz)
 from ..session import shared_dir
 from ..sources.tables import Sources
 
@@ -266,12 +266,17 @@ def week_over_week(execs: DataFrame, now=NOW, price: float = CREDIT_PRICE) -> Da
 
 
 def execution_timeline(execs: DataFrame) -> DataFrame:
-    """Within each run: offset from the run's first start, step and builds remaining."""
-    e = execs.filter(F.col("run_id").isNotNull())
+    """Within each run: offset from the run's first start, step and builds remaining.
+
+    Steps are numbered with a skew-safe numbering, so one very large run is
+    spread over many tasks instead of one window partition.
+    """
+    e = execs.filter(F.col("run_id").isNotNull()).select("run_id", "query_id", "model_name",
+                                                         "start_time")
     runs = e.groupBy("run_id").agg(F.min("start_time").alias("run_start"),
                                    F.count(F.lit(1)).alias("__n"))
-    w = W.partitionBy("run_id").orderBy("start_time", "query_id")
-    j = e.join(runs, "run_id", "inner").withColumn("step", F.row_number().over(w))
+    j = numbered_within(e, ["run_id"], ["start_time", "query_id"], "step").join(
+        runs, "run_id", "inner")
     return j.select("run_id", "query_id", "model_name", "start_time", "run_start",
                     seconds_between(F.col("run_start"), F.col("start_time")).alias("offset_s"),
                     F.col("step").cast("int").alias("step"),

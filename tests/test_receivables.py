@@ -78,14 +78,21 @@ def test_customer_history_one_current_version(spark, sf001):
     assert per_key.filter("c != 1").count() == 0
 
 
-def test_incremental_history_equals_full_rebuild(spark, sf001):
+def test_incremental_history_equals_full_rebuild(spark, sf001, scratch):
+    from ledgerloom.operators.maintenance import TableVersions
+    from ledgerloom.plans import loads as L
     cm = spark.read.parquet(sf001 + "/customer_master.parquet")
-    early = cm.filter(F.col("update_ts") < dt.datetime(2023, 6, 1))
-    first = R.advance_customer_history(None, early)
-    second = R.advance_customer_history(first, cm)
+    early_root = os.path.join(scratch, "early")
+    cm.filter(F.col("update_ts") < dt.datetime(2023, 6, 1)).write.parquet(
+        os.path.join(early_root, "customer_master.parquet"))
+    target = os.path.join(scratch, "history")
+    L.load_customer_history(spark, early_root, target)
+    L.load_customer_history(spark, sf001, target)
+    table = TableVersions(spark, target)
+    second = table.read()
     full = R.customer_history_scd2(spark, sf001)
-    cols = full.columns
-    assert sorted(map(tuple, second.select(*cols).collect()), key=str) == \
+    assert sorted(map(tuple, second.select(*full.columns).collect()), key=str) == \
         sorted(map(tuple, full.collect()), key=str)
-    again = R.advance_customer_history(second, cm)
-    assert again.count() == second.count()
+    L.load_customer_history(spark, sf001, target)  # rerun on the same extract
+    assert sorted(map(tuple, table.read().collect()), key=str) == \
+        sorted(map(tuple, second.collect()), key=str)
