@@ -434,3 +434,94 @@ PK_VALIDATION_SQL = " union all ".join(
                                                 then ({', '.join(ks)}) end) = 0
             then 'PASS' else 'FAIL' end as status
 from {t}""" for t, ks in PRIMARY_KEYS.items())
+
+
+# --- audit columns of written marts --------------------------------------------------------
+
+def audit_validation(mart: DataFrame, table: str, run_col: str = "run_id",
+                     batch_col: str | None = "batch_id", loaded_col: str = "loaded_at",
+                     updated_col: str = "updated_at") -> DataFrame:
+    """Populated shares of the audit columns, distinct runs and batches, load range, validity."""
+    n = F.count(F.lit(1))
+    aggs = [n.alias("rows"),
+            ratio_pct(F.count(run_col), n, 2).alias("run_id_pct"),
+            ratio_pct(F.count(batch_col) if batch_col else F.lit(None), n, 2).alias("batch_id_pct"),
+            ratio_pct(F.count(loaded_col), n, 2).alias("loaded_at_pct"),
+            ratio_pct(F.count(updated_col), n, 2).alias("updated_at_pct"),
+            F.count_distinct(run_col).alias("distinct_runs"),
+            (F.count_distinct(batch_col) if batch_col else F.lit(None).cast("long"))
+            .alias("distinct_batches"),
+            F.min(loaded_col).alias("first_loaded_at"), F.max(loaded_col).alias("last_loaded_at"),
+            count_if(F.col(updated_col) < F.col(loaded_col)).alias("__bad_order")]
+    g = mart.agg(*aggs)
+    valid = ((F.col("run_id_pct") == 100) & (F.col("loaded_at_pct") == 100)
+             & (F.col("updated_at_pct") == 100) & (F.col("__bad_order") == 0)
+             & (F.coalesce(F.col("batch_id_pct"), F.lit(100.0)) == 100))
+    return g.select(F.lit(table).alias("table_name"), *[c for c in g.columns if c != "__bad_order"],
+                    F.when(valid, "VALID").otherwise("INVALID").alias("status"))
+
+
+def audit_column_validation(spark, root, run_id: str = "scheduled-run",
+                            now="2025-01-01 00:00:00"):
+    """Audit columns of the reconciliation and AUM marts as a load writes them."""
+    from .loads import merge_with_audit
+    from . import portfolio as P
+    recon = merge_with_audit(None, O2C.recon_from_sources(spark, root), O2C.RECON_KEY, run_id,
+                             "o2c_reconciliation", now)
+    t = ts_ntz(as_datetime(now))
+    aum = (P.aum_from_sources(spark, root)
+           .withColumns({"run_id": F.lit(run_id), "loaded_at": t, "updated_at": t}))
+    return audit_validation(recon, "o2c_reconciliation").unionByName(
+        audit_validation(aum, "aum_summary", batch_col=None))
+
+
+# --- validation history --------------------------------------------------------------------
+
+VALIDATION_COLUMNS = ["validation_id", "validation_date", "module", "row_seq", "payload",
+                      "highlight", "verdict"]
+
+
+def record_validation(results: DataFrame, highlight: Column, history: DataFrame | None,
+                      module: str, as_of, order_by: Sequence[str], allow_empty: bool = False
+                      ) -> DataFrame:
+    """Store each result row as JSON under the day's next validation id, with a verdict.
+
+    The verdict is FAIL when any row is highlighted, ERROR when there are no
+    rows (unless the module allows that), else PASS.  The next id and the
+    verdict are one-row aggregates joined back, never collected.
+    """
+    spark = results.sparkSession
+    day = F.lit(as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(as_of))
+    if history is None:
+        history = spark.createDataFrame([], "validation_id int, validation_date date, "
+                                            "module string, row_seq int, payload string, "
+                                            "highlight boolean, verdict string")
+    next_id = (history.filter((F.col("validation_date") == day) & (F.col("module") == module))
+               .agg((F.coalesce(F.max("validation_id"), F.lit(0)) + 1).alias("validation_id")))
+    from pyspark.sql import Window as W
+    rows = results.select(F.to_json(F.struct(*results.columns)).alias("payload"),
+                          F.coalesce(highlight, F.lit(False)).alias("highlight"),
+                          F.row_number().over(W.orderBy(*order_by)).alias("row_seq"))
+    summary = rows.agg(F.count(F.lit(1)).alias("__n"), F.bool_or("highlight").alias("__any"))
+    verdict = (F.when(F.coalesce(F.col("__any"), F.lit(False)), "FAIL")
+               .when((F.col("__n") == 0) & F.lit(not allow_empty), "ERROR").otherwise("PASS"))
+    body = rows.crossJoin(F.broadcast(next_id)).crossJoin(F.broadcast(summary))
+    new = body.select(F.col("validation_id").cast("int"), day.alias("validation_date"),
+                      F.lit(module).alias("module"), F.col("row_seq").cast("int"), "payload",
+                      "highlight", verdict.alias("verdict"))
+    if not allow_empty:
+        # an empty run still leaves one row carrying its ERROR verdict
+        marker = (next_id.crossJoin(summary).filter(F.col("__n") == 0)
+                  .select(F.col("validation_id").cast("int"), day.alias("validation_date"),
+                          F.lit(module).alias("module"), F.lit(0).alias("row_seq"),
+                          F.lit(None).cast("string").alias("payload"),
+                          F.lit(False).alias("highlight"), F.lit("ERROR").alias("verdict")))
+        new = new.unionByName(marker)
+    return history.select(*VALIDATION_COLUMNS).unionByName(new.select(*VALIDATION_COLUMNS))
+
+
+def validation_history_record(spark, root, as_of="2025-01-01"):
+    """Record the day's order-count drift check as validation history."""
+    drift = O2C.count_drift_by_system(spark, root)
+    return record_validation(drift, F.col("flag") != "OK", None, "count_drift_by_system", as_of,
+                             ["source_system"])
