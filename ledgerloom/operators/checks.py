@@ -106,6 +106,36 @@ def check_relationship(child: DataFrame, parent: DataFrame, child_cols: Sequence
                       relationship_violations(child, parent, child_cols, parent_cols), **kw)
 
 
+def check_aggregate(df: DataFrame, measure: Column, lo=None, hi=None,
+                    name: str = "aggregate_in_range", **kw) -> FrameCheck:
+    """Fails (one row) when an aggregate of the table, e.g. ``F.count(F.lit(1))`` or
+    ``F.avg(col)``, lies outside [lo, hi]."""
+    v = df.agg(measure.alias("value"))
+    cond = F.lit(False)
+    if lo is not None:
+        cond = cond | (F.col("value") < lo)
+    if hi is not None:
+        cond = cond | (F.col("value") > hi)
+    return FrameCheck(name, v.filter(F.coalesce(cond, F.lit(True))), **kw)
+
+
+def check_equal_counts(df: DataFrame, other: DataFrame, name: str = "row_count_equal",
+                       **kw) -> FrameCheck:
+    """Fails (one row) when two tables have different row counts."""
+    a = df.agg(F.count(F.lit(1)).alias("rows"))
+    b = other.agg(F.count(F.lit(1)).alias("other_rows"))
+    return FrameCheck(name, a.crossJoin(b).filter(F.col("rows") != F.col("other_rows")), **kw)
+
+
+def check_recency(df: DataFrame, col: str, max_age_hours: float, now: Column,
+                  name: str | None = None, **kw) -> FrameCheck:
+    """Fails (one row) when the newest ``col`` is older than ``max_age_hours`` before ``now``."""
+    newest = df.agg(F.max(col).alias("newest"))
+    age = F.timestamp_diff("SECOND", F.col("newest"), now) / 3600.0
+    return FrameCheck(name or f"recency_{col}",
+                      newest.filter(F.col("newest").isNull() | (age > max_age_hours)), **kw)
+
+
 RESULT_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
     T.StructField("table_name", T.StringType()),

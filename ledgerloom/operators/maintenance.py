@@ -491,6 +491,33 @@ def scd2_merge_changes(history: DataFrame | None, changes: DataFrame, keys: Sequ
             .unionByName(rebuilt.select(*cols)))
 
 
+def scd2_dimension(history: DataFrame, keys: Sequence[str], active_col: str | None = None
+                   ) -> DataFrame:
+    """Dimension view of a type-2 history.
+
+    Version key = key + valid_from to the second; ``is_current``; a key with
+    no open version is deleted: its last version gets ``is_deleted`` and
+    ``deleted_at`` (= its valid_to); ``is_active`` from ``active_col`` (True
+    without one); status ACTIVE, INACTIVE, DELETED or HISTORICAL.  The
+    per-key facts are a grouped aggregate joined back.
+    """
+    keys = list(keys)
+    per_key = history.groupBy(*keys).agg(
+        F.max(F.col("is_current").cast("int")).alias("__has_open"),
+        F.max("valid_from").alias("__last_from"))
+    j = history.join(per_key, keys, "left")
+    last = F.col("valid_from") == F.col("__last_from")
+    deleted = (F.col("__has_open") == 0) & last
+    active = F.coalesce(F.col(active_col), F.lit(True)) if active_col else F.lit(True)
+    vkey = F.concat_ws("|", *[F.col(k).cast("string") for k in keys],
+                       F.date_format("valid_from", "yyyy-MM-dd HH:mm:ss"))
+    status = (F.when(deleted, "DELETED").when(F.col("is_current") & active, "ACTIVE")
+              .when(F.col("is_current"), "INACTIVE").otherwise("HISTORICAL"))
+    return j.select(*history.columns, vkey.alias("version_key"), deleted.alias("is_deleted"),
+                    F.when(deleted, F.col("valid_to")).alias("deleted_at"),
+                    active.alias("is_active"), status.alias("dimension_status"))
+
+
 def load_diff(before: DataFrame, after: DataFrame, keys: Sequence[str], ts_col: str) -> DataFrame:
     """Label each partition key RELOADED, UNCHANGED or NEW by its latest load time."""
     keys = list(keys)

@@ -336,3 +336,103 @@ def alert_lifecycle_from_sources(spark, root):
                                       workload.queue_analysis(qh), qh)
     return alert_lifecycle(alert_episodes(hourly))
 
+
+
+# --- alert families in one shape, and the combined feed --------------------------------------
+
+def stale_source_alerts(freshness: DataFrame, now=NOW) -> DataFrame:
+    """Sources not loaded for over 24 h (MEDIUM), 48 h (HIGH) or 72 h (CRITICAL)."""
+    h = F.col("hours_since")
+    sev = F.when(h > 72, "CRITICAL").when(h > 48, "HIGH").when(h > 24, "MEDIUM")
+    return (freshness.withColumn("severity", sev).filter(F.col("severity").isNotNull())
+            .select(F.lit("STALE_SOURCE").alias("alert_type"), F.col("table_name").alias("entity"),
+                    "severity", h.cast("double").alias("metric_value"),
+                    F.concat(F.lit("no load for "), h.cast("string"), F.lit(" hours"))
+                    .alias("description"), ts_ntz(as_datetime(now)).alias("detected_at")))
+
+
+def integrity_alerts(pks: DataFrame, rels: DataFrame, dups: DataFrame, nulls: DataFrame,
+                     counts: DataFrame, now=NOW) -> DataFrame:
+    """NULL keys CRITICAL; duplicate keys and orphans HIGH; duplicate groups, NULL rates and
+    count variance by band."""
+    t = ts_ntz(as_datetime(now))
+    a = pks.filter(F.col("null_keys") > 0).select(
+        F.lit("NULL_KEY").alias("alert_type"), F.col("table_name").alias("entity"),
+        F.lit("CRITICAL").alias("severity"), F.col("null_keys").cast("double").alias("metric_value"),
+        F.lit("rows with a NULL key part").alias("description"))
+    b = pks.filter(F.col("duplicates") > 0).select(
+        F.lit("DUPLICATE_KEY").alias("alert_type"), F.col("table_name").alias("entity"),
+        F.lit("HIGH").alias("severity"), F.col("duplicates").cast("double").alias("metric_value"),
+        F.lit("rows beyond the first of a key").alias("description"))
+    c = rels.filter(F.col("orphan_keys") > 0).select(
+        F.lit("ORPHAN_KEY").alias("alert_type"), F.col("relationship").alias("entity"),
+        F.lit("HIGH").alias("severity"), F.col("orphan_keys").cast("double").alias("metric_value"),
+        F.lit("child keys without a parent").alias("description"))
+    d = dups.filter(F.col("severity") == "SIGNIFICANT").select(
+        F.lit("DUPLICATE_GROUPS").alias("alert_type"), F.col("table_name").alias("entity"),
+        F.lit("MEDIUM").alias("severity"),
+        F.col("duplicate_groups").cast("double").alias("metric_value"),
+        F.lit("key groups of more than two rows").alias("description"))
+    e = nulls.filter(F.col("band").isin("HIGH", "CRITICAL")).select(
+        F.lit("NULL_RATE").alias("alert_type"),
+        F.concat_ws(".", "table_name", "column_name").alias("entity"),
+        F.when(F.col("band") == "CRITICAL", "HIGH").otherwise("MEDIUM").alias("severity"),
+        F.col("missing_pct").alias("metric_value"),
+        F.lit("share of NULL or blank values").alias("description"))
+    f = counts.filter(F.col("band").isin("MODERATE_LOSS", "MAJOR_LOSS")).select(
+        F.lit("COUNT_VARIANCE").alias("alert_type"),
+        F.concat_ws(".", "source_system", "entity").alias("entity"),
+        F.when(F.col("band") == "MAJOR_LOSS", "HIGH").otherwise("MEDIUM").alias("severity"),
+        F.col("variance_pct").alias("metric_value"),
+        F.lit("rows lost between source and mart").alias("description"))
+    return a.unionByName(b).unionByName(c).unionByName(d).unionByName(e).unionByName(f) \
+        .withColumn("detected_at", t)
+
+
+def as_alert_shape(df: DataFrame, entity: str, metric: str, time_col: str | None, now=NOW,
+                   description: str | None = None) -> DataFrame:
+    """Map an alert frame (alert_type, severity, ...) to the common alert shape."""
+    t = F.col(time_col) if time_col else ts_ntz(as_datetime(now))
+    return df.select("alert_type", F.col(entity).cast("string").alias("entity"), "severity",
+                     F.col(metric).cast("double").alias("metric_value"),
+                     F.lit(description or "").alias("description") if description is not None
+                     else F.concat_ws(" ", "alert_type", F.col(entity).cast("string"))
+                     .alias("description"),
+                     t.cast("timestamp_ntz").alias("detected_at"))
+
+
+def alert_feed(feeds: list[DataFrame], min_severity: str = "LOW") -> DataFrame:
+    """All alert families in one feed, at or above ``min_severity``, ranked by severity."""
+    out = feeds[0].select(*ALERT_SHAPE)
+    for f in feeds[1:]:
+        out = out.unionByName(f.select(*ALERT_SHAPE))
+    floor = SEVERITIES.index(min_severity) + 1
+    return (out.withColumn("severity_rank", severity_rank(F.col("severity")))
+            .filter(F.col("severity_rank") >= floor))
+
+
+def alert_feed_from_sources(spark, root):
+    """Every alert family over the sources and the query log, in one feed."""
+    src = Sources(spark, root)
+    qh = runs.query_log(spark, root)
+    from . import storage
+    fresh = quality.source_freshness(src)
+    builds = storage.table_builds(qh)
+    growth = storage.storage_growth(builds)
+    feeds = [
+        stale_source_alerts(fresh),
+        integrity_alerts(quality.pk_validation(src), quality.relationship_check(src),
+                         quality.duplicate_key_summary(src), quality.null_profile(src),
+                         order_to_cash.layer_count_reconciliation(spark, root)),
+        drift_and_coverage_alerts(spark, root),
+        as_alert_shape(workload.workload_alerts(workload.warehouse_utilization(qh),
+                                                workload.queue_analysis(qh), qh),
+                       "object", "value", "period_start"),
+        as_alert_shape(workload.contention_alerts(workload.concurrency_peaks(qh),
+                                                  workload.wait_analysis(qh),
+                                                  workload.spill_analysis(qh)),
+                       "object", "value", "period_start"),
+        as_alert_shape(workload.security_alerts(qh), "user_name", "events", "last_at"),
+        storage.storage_alerts(growth, storage.table_sizes(builds), storage.storage_forecast(growth)),
+    ]
+    return alert_feed(feeds)

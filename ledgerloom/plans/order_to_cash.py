@@ -82,12 +82,20 @@ def enrich_invoices(invoices: DataFrame, terms: DataFrame, as_of=AS_OF) -> DataF
                                            F.lit(DEFAULT_TERMS_DAYS)))))
 
 
-def enrich_payments(payments: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Distinct payments of the window; header-level receipts match line 0."""
-    return (payments.filter(F.col("payment_date") >= window_start(as_of))
-            .dropDuplicates(["payment_id"])
-            .withColumn("payment_key", pipe_key("source_system", "payment_id"))
-            .withColumn("match_line", F.coalesce(F.col("invoice_line"), F.lit(0))))
+def enrich_payments(payments: DataFrame, as_of=AS_OF, banks: DataFrame | None = None
+                    ) -> DataFrame:
+    """Distinct payments of the window; header-level receipts match line 0.
+
+    With ``banks`` (bank_account_id, source_system, bank attributes) the
+    bank attributes are looked up (left join).
+    """
+    p = (payments.filter(F.col("payment_date") >= window_start(as_of))
+         .dropDuplicates(["payment_id"])
+         .withColumn("payment_key", pipe_key("source_system", "payment_id"))
+         .withColumn("match_line", F.coalesce(F.col("invoice_line"), F.lit(0))))
+    if banks is not None:
+        p = p.join(banks, ["bank_account_id", "source_system"], "left")
+    return p
 
 
 def payment_timing(paid: Column, due: Column, as_of) -> Column:
@@ -98,6 +106,43 @@ def payment_timing(paid: Column, due: Column, as_of) -> Column:
             .otherwise("CURRENT"))
 
 
+def classify_payments(df: DataFrame, paid_col: str, due_col: str, as_of=AS_OF,
+                      risk_days: int = 60, early_days: int = 7) -> DataFrame:
+    """Payment status, timing bucket and at-risk flag of each row.
+
+    Status: ON_TIME or LATE when paid, OVERDUE when unpaid past due, else
+    CURRENT.  Bucket: EARLY (paid at least ``early_days`` before due),
+    ON_TIME, LATE_1_30 ... LATE_90_PLUS, UNPAID_CURRENT, UNPAID_1_30 ...
+    UNPAID_90_PLUS.  At risk: unpaid and ``as_of`` later than due + ``risk_days``.
+    """
+    paid, due = F.col(paid_col), F.col(due_col)
+    late = F.datediff(paid, due)
+    open_days = F.datediff(date_lit(as_of), due)
+    spans = ((30, "1_30"), (60, "31_60"), (90, "61_90"))
+    late_b = tiers(late, spans, "90_PLUS")
+    open_b = tiers(open_days, spans, "90_PLUS")
+    bucket = (F.when(paid.isNotNull() & (late <= -early_days), "EARLY")
+              .when(paid.isNotNull() & (late <= 0), "ON_TIME")
+              .when(paid.isNotNull(), F.concat(F.lit("LATE_"), late_b))
+              .when(due.isNull() | (open_days <= 0), "UNPAID_CURRENT")
+              .otherwise(F.concat(F.lit("UNPAID_"), open_b)))
+    return df.withColumns({
+        "payment_status": payment_timing(paid, due, as_of),
+        "payment_bucket": bucket,
+        "at_risk": paid.isNull() & (date_lit(as_of) > F.date_add(due, risk_days)),
+    })
+
+
+def with_collection_days(df: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Order-based and invoice-based days sales outstanding and days past due."""
+    end = F.coalesce(F.col("payment_date"), date_lit(as_of))
+    return df.withColumns({
+        "dso_order_based": F.datediff(end, F.col("order_date")),
+        "dso_invoice_based": F.datediff(end, F.col("invoice_date")),
+        "days_past_due": F.datediff(end, F.col("due_date")),
+    })
+
+
 def reconcile(orders: DataFrame, invoices: DataFrame, payments: DataFrame,
               as_of=AS_OF) -> DataFrame:
     """Order line x matching invoice x matching payment, with cycle measures."""
@@ -282,6 +327,17 @@ def top_exposures(recon: DataFrame, k: int = 15) -> DataFrame:
                       "max_days_past_due", risk.alias("risk_status"))
 
 
+def top_orders_by_value(recon: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` order lines of highest value with their reconciliation state."""
+    per_line = recon.groupBy("order_key", "source_system", "customer_id", "order_date").agg(
+        F.max("order_amount_lcl").alias("order_amount_lcl"),
+        _sum38("outstanding_amount", "total_outstanding"),
+        F.max("reconciliation_status").alias("reconciliation_status"))
+    order = [F.col("order_amount_lcl").desc_nulls_last(), F.col("order_key")]
+    return (per_line.orderBy(*order).limit(k)
+            .withColumn("rank", F.row_number().over(W.orderBy(*order))))
+
+
 def status_breakdown(recon: DataFrame) -> DataFrame:
     """Rows, share and amounts per status and timing within each system.
 

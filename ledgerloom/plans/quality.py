@@ -525,3 +525,12 @@ def validation_history_record(spark, root, as_of="2025-01-01"):
     drift = O2C.count_drift_by_system(spark, root)
     return record_validation(drift, F.col("flag") != "OK", None, "count_drift_by_system", as_of,
                              ["source_system"])
+
+
+def row_count_tracking(tables: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """Row count and latest load time per table and layer: {name: (frame, layer, ts_col)}."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"), F.max(ts).alias("latest_load"))
+             .select(F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), "row_count",
+                     F.col("latest_load").cast("timestamp_ntz").alias("latest_load"))
+             for name, (df, layer, ts) in tables.items()]
+    return _union(parts)
