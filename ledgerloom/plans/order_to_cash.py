@@ -63,7 +63,9 @@ def current_order_lines(orders: DataFrame) -> DataFrame:
 
 def enrich_orders(orders: DataFrame, customers: DataFrame, as_of=AS_OF) -> DataFrame:
     """Order lines of the window with their key and current customer name."""
-    cur = current_order_lines(orders.filter(F.col("order_date") >= window_start(as_of)))
+    slim = orders.select(*ORDER_KEY, "changed_date", "customer_id", "order_date",
+                         "order_amount_lcl")
+    cur = current_order_lines(slim.filter(F.col("order_date") >= window_start(as_of)))
     cust = customers.select(F.col("customer_num_sk").alias("customer_id"), "source_system",
                             "customer_name")
     return (cur.join(cust, ["customer_id", "source_system"], "left")
@@ -186,7 +188,7 @@ def reconcile(orders: DataFrame, invoices: DataFrame, payments: DataFrame,
 
 def recon_from_sources(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     src = Sources(spark, root)
-    customers = current_customers(src.raw("customer_master"))
+    customers = current_customers(src.raw("customer_master"), cols=["customer_name"])
     orders = enrich_orders(src.raw("sales_orders"), customers, as_of)
     invoices = enrich_invoices(src.raw("invoices"), src.raw("payment_terms"), as_of)
     payments = enrich_payments(src.raw("payments"), as_of)
@@ -706,8 +708,9 @@ def zero_sales_streaks(spark, root, month_start="2024-12-01", month_end="2024-12
                        n: int = 5):
     """Daily external order value per sales org this month; flag runs of ``n`` zero rows."""
     src = Sources(spark, root)
-    cur = order_current_state_full(src.raw("sales_orders"))
-    cust = current_customers(src.raw("customer_master")).select(
+    cur = order_current_state_full(src.raw("sales_orders").select(
+        *ORDER_KEY, "changed_date", "customer_id", "sales_org", "order_date", "order_amount_usd"))
+    cust = current_customers(src.raw("customer_master"), cols=["customer_type"]).select(
         F.col("customer_num_sk").alias("customer_id"), "source_system", "customer_type")
     o = (cur.filter((F.col("order_date") >= date_lit(month_start))
                     & (F.col("order_date") <= date_lit(month_end)))

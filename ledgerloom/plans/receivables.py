@@ -69,21 +69,28 @@ def customer_class(customer_type: Column, customer_name: Column) -> Column:
     return F.when(internal_customer(customer_type, customer_name), "INTERNAL").otherwise("EXTERNAL")
 
 
-def current_customers(customer_master: DataFrame, with_versions: bool = False) -> DataFrame:
+def current_customers(customer_master: DataFrame, with_versions: bool = False,
+                      cols: list[str] | None = None) -> DataFrame:
     """Latest row of each (customer_num_sk, source_system) by update_ts.
 
     With ``with_versions`` the number of distinct rows of the key is added
     (rows equal in key and update_ts are copies, so that is the number of
-    distinct update times), computed in the same aggregate.
+    distinct update times), computed in the same aggregate.  ``cols`` limits
+    the carried columns, so the scan reads only those.
     """
     keys = ["customer_num_sk", "source_system"]
+    if cols is not None:
+        customer_master = customer_master.select(*keys, "update_ts",
+                                                 *[c for c in cols if c not in keys + ["update_ts"]])
     extra = {"versions": F.count_distinct("update_ts")} if with_versions else None
     return latest_per_key(customer_master, keys, ["update_ts"], extra)
 
 
 def customer_dimension(customer_master: DataFrame) -> DataFrame:
     """Current customer per number and system, with composite id and class."""
-    cur = current_customers(customer_master, with_versions=True)
+    cur = current_customers(customer_master, with_versions=True,
+                            cols=["customer_name", "customer_type", "customer_country",
+                                  "customer_classification", "mdm_customer_global_ultimate_duns"])
     return cur.select(
         pipe_key("customer_num_sk", "source_system").alias("customer_id"),
         "customer_num_sk", "source_system", "customer_name", "customer_type",
@@ -198,7 +205,8 @@ def aging_mart_from_sources(spark: SparkSession, root: str,
                             as_of: str | _dt.date = AS_OF) -> DataFrame:
     src = Sources(spark, root)
     items = open_receivables(src.raw("ar_items"))
-    customers = current_customers(src.raw("customer_master"))
+    customers = current_customers(src.raw("customer_master"),
+                                  cols=["customer_name", "customer_type"])
     return ar_aging(items, customers, fiscal_calendar(spark), as_of)
 
 
@@ -234,7 +242,10 @@ def customer_dimension_from_sources(spark: SparkSession, root: str) -> DataFrame
 
 def unmapped_customer_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     """Current external customers with no group parent in master data."""
-    cur = current_customers(Sources(spark, root).raw("customer_master"))
+    cur = current_customers(Sources(spark, root).raw("customer_master"),
+                            cols=["customer_name", "customer_type", "customer_country",
+                                  "mdm_customer_global_ultimate_duns",
+                                  "mdm_customer_global_ultimate_name"])
     return (cur.filter(F.col("mdm_customer_global_ultimate_duns").isNull()
                        & F.col("mdm_customer_global_ultimate_name").isNull()
                        & ~internal_customer(F.col("customer_type"), F.col("customer_name")))
