@@ -156,7 +156,7 @@ def run_checks(df: DataFrame, checks: Sequence[RowCheck | FrameCheck], table_nam
 
     Row checks are counted together in one aggregate; frame checks count
     their own failing rows.  With ``store``, each check's failing rows are
-    written to ``store/<check name>``.
+    committed as a new version of the table ``store/<check name>``.
     """
     spark = df.sparkSession
     row_checks = [c for c in checks if isinstance(c, RowCheck)]
@@ -189,8 +189,9 @@ def run_checks(df: DataFrame, checks: Sequence[RowCheck | FrameCheck], table_nam
         F.col("failures").cast("long").alias("failures"),
         _status(F.col("failures"), F.col("severity"), F.col("fail_above")).alias("status"))
     if store:
+        from .maintenance import TableVersions
         for name, rows in failing.items():
-            rows.write.mode("overwrite").parquet(f"{store.rstrip('/')}/{name}")
+            TableVersions(spark, f"{store.rstrip('/')}/{name}").commit(rows)
     return CheckReport(res, failing)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,19 +33,16 @@ class SchemaMismatch(ValueError):
 # --- writing ------------------------------------------------------------------
 
 def full_refresh(df: DataFrame, location: str, cluster_by: Sequence[str] | None = None,
-                 partition_by: Sequence[str] | None = None) -> None:
-    """Replace the table at ``location``; optionally clustered by columns.
+                 partition_by: Sequence[str] | None = None) -> str:
+    """Replace the table at ``location`` by committing the frame as its next version.
 
     Clustering sorts rows within each output file by the columns so that
-    Parquet min/max statistics let later scans skip row groups.
+    Parquet min/max statistics let later scans skip row groups.  Earlier
+    versions stay in place (readers of them are undisturbed); nothing is
+    deleted.
     """
-    out = df
-    if cluster_by:
-        out = out.sortWithinPartitions(*cluster_by)
-    w = out.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(location)
+    out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
+    return TableVersions(df.sparkSession, location).commit(out, partition_by=partition_by)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -56,34 +54,39 @@ def _fs(spark: SparkSession, path: str):
 class TableVersions:
     """A table stored as numbered, immutable versions under one folder.
 
-    ``commit`` writes the next state into a new ``v<n>`` folder; readers of
-    the previous version are unaffected.  The latest version is the
-    highest-numbered folder holding a ``_SUCCESS`` marker.
+    ``commit`` writes the next state into a new ``v<number>_<token>`` folder;
+    readers of earlier versions are unaffected and nothing is ever deleted.
+    A version counts once its folder holds Spark's ``_SUCCESS`` marker, so an
+    attempt that died half-way is simply ignored (and never blocks the next
+    commit, which writes to a folder of its own).
     """
 
+    SCHEMA_FILE = "_table_schema.json"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def _folders(self) -> list[tuple[int, str, bool]]:
         fs, p = _fs(self.spark, self.root)
         if not fs.exists(p):
             return []
+        jvm = self.spark.sparkContext._jvm
         out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                ok = fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    st.getPath(), "_SUCCESS"))
-                if ok:
-                    out.append(int(name[1:]))
+            head = name.split("_", 1)[0]
+            if name.startswith("v") and head[1:].isdigit():
+                done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+                out.append((int(head[1:]), name, bool(done)))
         return sorted(out)
 
-    def latest_path(self) -> str | None:
-        v = self._versions()
-        return f"{self.root}/v{v[-1]:06d}" if v else None
+    def _versions(self) -> list[int]:
+        return sorted({v for v, _, done in self._folders() if done})
 
-    SCHEMA_FILE = "_table_schema.json"
+    def latest_path(self) -> str | None:
+        done = [(v, name) for v, name, ok in self._folders() if ok]
+        return f"{self.root}/{max(done)[1]}" if done else None
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         """The latest version (with the schema it was written with), or an empty
@@ -124,19 +127,22 @@ class TableVersions:
 
     def commit(self, df: DataFrame, partition_by: Sequence[str] | None = None,
                version: int | None = None) -> str:
-        """Write ``df`` as the next version (or as ``version``, which must be new)."""
-        v = self._versions()
-        number = version if version is not None else (v[-1] + 1 if v else 1)
-        path = f"{self.root}/v{number:06d}"
-        w = df.write.mode("errorifexists")
+        """Write ``df`` as the next version (or as ``version``) into a new folder."""
+        folders = self._folders()
+        number = version if version is not None else (
+            max(v for v, _, _ in folders) + 1 if folders else 1)
+        path = f"{self.root}/v{number:06d}_{uuid.uuid4().hex[:8]}"
+        # the folder name is new (random token), so appending into it replaces nothing
+        w = df.write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(path)
-        # the schema travels with the version, so an empty partitioned version still reads
+        # the schema travels with the version, so an empty partitioned version still reads;
+        # it is written before the data, whose _SUCCESS marker completes the version
         part = set(partition_by or [])
         ordered = T.StructType([f for f in df.schema.fields if f.name not in part]
                                + [f for f in df.schema.fields if f.name in part])
         self._write_schema(path, ordered)
+        w.parquet(path)
         return path
 
 

@@ -212,13 +212,13 @@ def aging_mart_from_sources(spark: SparkSession, root: str,
 
 def build_aging_mart(spark: SparkSession, root: str, target: str,
                      as_of: str | _dt.date = AS_OF) -> C.CheckReport:
-    """Write the aging mart to ``target`` (replacing it) and check the written table.
+    """Write the aging mart as the next version of ``target`` and check what was written.
 
     Failing rows of each check are stored under ``target + '_checks'``.
     """
     mart = aging_mart_from_sources(spark, root, as_of)
-    full_refresh(mart, target, cluster_by=["source_system", "customer_num_sk"])
-    written = spark.read.parquet(target)
+    written = spark.read.parquet(
+        full_refresh(mart, target, cluster_by=["source_system", "customer_num_sk"]))
     report = C.run_checks(written, mart_checks(written), "ar_aging_mart",
                           store=target.rstrip("/") + "_checks")
     return report

@@ -111,3 +111,15 @@ def test_cashflow_reload_of_last_days(spark, sf0001, scratch):
     L.load_cashflows(spark, sf0001, target)
     stored = spark.read.parquet(TableVersions(spark, target).latest_path())
     assert _rows(stored) == _rows(P.cashflow_summary_from_sources(spark, sf0001))
+
+
+def test_half_written_version_is_ignored(spark, scratch):
+    target = os.path.join(scratch, "t")
+    table = TableVersions(spark, target)
+    table.commit(spark.createDataFrame([(1,)], "v int"))
+    # a folder left by an attempt that died before completing (no _SUCCESS marker)
+    os.makedirs(os.path.join(target, "v000002_deadbeef"))
+    assert [r[0] for r in table.read().collect()] == [1]
+    table.commit(spark.createDataFrame([(2,)], "v int"))
+    assert [r[0] for r in table.read().collect()] == [2]
+    assert os.path.isdir(os.path.join(target, "v000002_deadbeef"))

@@ -35,7 +35,8 @@ def test_source_checks_fail_the_run_and_store_rows(spark, sf001, scratch):
     store = os.path.join(scratch, "failing")
     with pytest.raises(CheckFailed):
         Q.check_sources_or_fail(spark, sf001, store)
-    assert spark.read.parquet(f"{store}/orders_customer_not_null").count() > 0
+    from ledgerloom.operators.maintenance import TableVersions
+    assert TableVersions(spark, f"{store}/orders_customer_not_null").read().count() > 0
 
 
 def test_null_profile_bands(spark, sf001):

@@ -57,8 +57,10 @@ def test_build_writes_and_checks(spark, sf001, scratch):
     res = {r["check_name"]: r["status"] for r in report.results.collect()}
     assert res == {"ar_aging_key_unique": "PASS", "ar_aging_key_not_null": "PASS",
                    "ar_aging_bucket_accepted": "PASS", "ar_aging_amount_split": "PASS"}
-    assert spark.read.parquet(target).count() == R.ar_aging_mart(spark, sf001).count()
-    assert os.path.isdir(os.path.join(target + "_checks", "ar_aging_key_unique"))
+    from ledgerloom.operators.maintenance import TableVersions
+    assert TableVersions(spark, target).read().count() == R.ar_aging_mart(spark, sf001).count()
+    assert TableVersions(spark, os.path.join(target + "_checks", "ar_aging_key_unique")).read() \
+        is not None
 
 
 def test_fiscal_calendar_labels(spark):
