@@ -460,3 +460,62 @@ select transaction_id, transaction_date, account_id, fund_id, type, flow_categor
              else 0 end)::decimal(18,2) as flow_amount_eur
 from k
 """
+
+NAV_PRICE_HISTORY_SQL = """
+with r as (select *, row_number() over (partition by fund_id, price_date order by created_ts desc) rn,
+                  count(*) over (partition by fund_id, price_date) versions
+           from nav_prices),
+c as (select fund_id, price_date, nav_per_unit, currency, versions from r where rn = 1)
+select fund_id, price_date, nav_per_unit, currency, versions, versions > 1 as restated,
+       lag(price_date) over w as prev_price_date,
+       round(100 * (nav_per_unit::double / lag(nav_per_unit) over w - 1), 6) as nav_change_pct
+from c window w as (partition by fund_id order by price_date)
+"""
+
+CASHFLOW_SUMMARY_SQL = f"""
+with c as ({TRANSACTION_CLASSIFICATION_SQL})
+select transaction_date, account_id, fund_id,
+       coalesce(sum(case when flow_category = 'INFLOW' then flow_amount_eur end), 0)::decimal(38,2)
+         as gross_inflow,
+       count(*) filter (where flow_category = 'INFLOW') as inflow_count,
+       coalesce(sum(case when flow_category = 'OUTFLOW' then abs(flow_amount_eur) end), 0)::decimal(38,2)
+         as gross_outflow,
+       count(*) filter (where flow_category = 'OUTFLOW') as outflow_count,
+       (coalesce(sum(case when flow_category = 'INFLOW' then flow_amount_eur end), 0)
+        - coalesce(sum(case when flow_category = 'OUTFLOW' then abs(flow_amount_eur) end), 0))::decimal(38,2)
+         as net_flow,
+       coalesce(sum(case when flow_category = 'INCOME' then net_amount_eur end), 0)::decimal(38,2)
+         as dividends,
+       coalesce(sum(case when flow_category = 'COST' then abs(net_amount_eur) end), 0)::decimal(38,2)
+         as fees,
+       count(distinct transaction_id) as transactions
+from c group by all
+"""
+
+ACCOUNT_PERFORMANCE_SQL = f"""
+with v as ({HOLDINGS_VALUATION_SQL}),
+c as ({TRANSACTION_CLASSIFICATION_SQL}),
+d as (select account_id, holding_date, sum(market_value_eur) as aum, sum(cost_value_eur) as cost
+      from v group by all),
+a as (select account_id, min(holding_date) as first_date, max(holding_date) as last_date,
+             arg_min(aum, holding_date) as opening_aum, arg_max(aum, holding_date) as closing_aum,
+             avg(aum::double) as avg_aum, arg_max(cost, holding_date) as closing_cost
+      from d group by all),
+f as (select a.account_id, sum(flow_amount_eur) as net_flows,
+             sum(case when flow_category = 'INCOME' then net_amount_eur end) as dividends,
+             sum(case when flow_category = 'COST' then abs(net_amount_eur) end) as fees,
+             count(*) filter (where type in ('BUY', 'SELL')) as trades
+      from a join c on c.account_id = a.account_id
+                   and c.transaction_date between a.first_date and a.last_date
+      group by all)
+select a.account_id, first_date, last_date, date_diff('day', first_date, last_date)::int as period_days,
+       opening_aum::decimal(38,2) as opening_aum, closing_aum::decimal(38,2) as closing_aum, avg_aum,
+       closing_cost::decimal(38,2) as closing_cost,
+       (closing_aum - closing_cost)::decimal(38,2) as unrealized_pnl,
+       case when opening_aum > 0 then round((closing_aum - opening_aum)::double / opening_aum::double, 4)
+            else 0 end as return_ratio,
+       coalesce(net_flows, 0)::decimal(38,2) as net_flows,
+       coalesce(dividends, 0)::decimal(38,2) as dividends,
+       coalesce(fees, 0)::decimal(38,2) as fees, coalesce(trades, 0) as trades
+from a left join f on a.account_id = f.account_id
+"""

@@ -682,3 +682,33 @@ from q
 where query_type = 'SELECT' and start_time >= timestamp '2024-10-03 00:00:00'
   and lower(query_text) like '%test\_\_%' escape '\'
 """
+
+TRANSFORM_RUN_HISTORY_SQL = """
+with q as (select distinct * from query_history),
+s as (select *, json_extract_string(try_cast(query_tag as json), '$.run_id') as run_id,
+             json_extract_string(try_cast(query_tag as json), '$.project') as project,
+             json_extract_string(try_cast(query_tag as json), '$.node') as node
+      from q),
+t as (select * from s where run_id is not null),
+g as (select run_id, max(project) as project, min(start_time) as started_at,
+             max(end_time) as ended_at,
+             date_diff('microsecond', min(start_time), max(end_time)) / 1e6 as duration_s,
+             count(*) filter (where node like 'model.%') as models_run,
+             count(*) filter (where node like 'model.%' and execution_status <> 'SUCCESS')
+               as models_failed,
+             count(*) filter (where node like 'test.%') as tests_run,
+             count(*) filter (where node like 'test.%'
+                              and (execution_status <> 'SUCCESS' or rows_produced > 0)) as tests_failed
+      from t group by run_id)
+select run_id, project, started_at, ended_at, duration_s, models_run, models_failed, tests_run,
+       tests_failed,
+       case when models_failed > 0 then 'FAILED' when tests_failed > 0 then 'WARNING'
+            else 'SUCCESS' end as status,
+       case when models_run > 0 then round(100.0 * (models_run - models_failed) / models_run, 2)
+            end as success_pct,
+       case when duration_s >= 600 then 'VERY_SLOW' when duration_s >= 300 then 'SLOW'
+            when duration_s >= 60 then 'NORMAL' else 'FAST' end as duration_tier,
+       duration_s - avg(duration_s) over (partition by project) as deviation_s,
+       models_run < 10 as is_retry
+from g
+"""

@@ -386,3 +386,33 @@ select *, case when p95_s > 10 then 'POOR' when p95_s > 5 then 'FAIR' when p95_s
        avg(p95_s) over (order by query_date rows between 6 preceding and current row) as p95_7d
 from g
 """
+
+LONG_QUERIES_SQL = """
+with q as (select distinct * from query_history where total_elapsed_time > 60000),
+t as (select *, queued_overload_time + queued_provisioning_time + queued_repair_time as queue_ms,
+             row_number() over (order by total_elapsed_time desc, query_id) as rank
+      from q)
+select rank::int as rank, query_id, user_name, warehouse_name, query_type, start_time,
+       total_elapsed_time / 1000.0 as elapsed_s, queue_ms, compilation_time as compilation_ms,
+       execution_time as execution_ms,
+       case when queue_ms > 0.2 * execution_time then 'QUEUE'
+            when compilation_time > 0.3 * total_elapsed_time then 'COMPILATION'
+            else 'EXECUTION' end as bottleneck,
+       case when total_elapsed_time / 1000.0 > 600 then 'CRITICAL'
+            when total_elapsed_time / 1000.0 > 300 then 'HIGH'
+            when total_elapsed_time / 1000.0 > 120 then 'MEDIUM' else 'LOW' end as severity
+from t where rank <= 100
+"""
+
+CONCURRENCY_PEAKS_SQL = """
+with q as (select distinct * from query_history where warehouse_name is not null),
+m as (select warehouse_name, date_trunc('minute', start_time) as mi, count(*) as starts,
+             count(*) filter (where queued_overload_time > 0) as queued
+      from q group by all)
+select date_trunc('hour', mi) as hour_start, warehouse_name, count(*) as active_minutes,
+       max(starts) as peak_per_minute, avg(starts) as avg_per_minute,
+       quantile_cont(starts, 0.95) as p95_per_minute, sum(queued) as queued_queries,
+       case when max(starts) > 40 then 'HIGH' when max(starts) > 20 then 'MEDIUM' else 'LOW' end
+         as pressure
+from m group by all
+"""

@@ -67,3 +67,13 @@ def test_approx_distinct_users_within_five_percent(spark, sf001):
 def test_wait_type_is_largest_wait(spark, sf001):
     w = WL.wait_analysis_from_sources(spark, sf001)
     assert w.filter(F.col("wait_s") <= 5).count() == 0
+
+
+def test_long_queries_match_sql(spark, sf001):
+    assert_same_rows(WL.long_queries_from_sources(spark, sf001), WL.LONG_QUERIES_SQL, sf001,
+                     ["query_history"])
+
+
+def test_concurrency_matches_sql(spark, sf001):
+    assert_same_rows(WL.concurrency_peaks_from_sources(spark, sf001), WL.CONCURRENCY_PEAKS_SQL,
+                     sf001, ["query_history"])

@@ -66,3 +66,18 @@ def test_time_series_first_row_change(spark, sf001):
     first = ts.groupBy("client_id", "mandate_type").agg(F.min("holding_date").alias("d"))
     j = ts.join(first, ["client_id", "mandate_type"]).filter(F.col("holding_date") == F.col("d"))
     assert j.filter(F.col("aum_change").isNotNull() | (F.col("aum_change_pct") != 0)).count() == 0
+
+
+def test_nav_history_matches_sql(spark, sf001):
+    assert_same_rows(P.nav_price_history_from_sources(spark, sf001), P.NAV_PRICE_HISTORY_SQL,
+                     sf001, ["nav_prices"])
+
+
+def test_cashflows_match_sql(spark, sf001):
+    assert_same_rows(P.cashflow_summary_from_sources(spark, sf001), P.CASHFLOW_SUMMARY_SQL, sf001,
+                     ["fund_transactions", "fx_rates"])
+
+
+def test_account_performance_matches_sql(spark, sf001):
+    assert_same_rows(P.account_performance_from_sources(spark, sf001), P.ACCOUNT_PERFORMANCE_SQL,
+                     sf001, ["holdings", "nav_prices", "fx_rates", "fund_transactions"])

@@ -89,3 +89,8 @@ def test_run_history_status_rules(spark):
     r = R.run_history(R.tagged_statements(qh)).first()
     assert r["status"] == "WARNING" and r["tests_failed"] == 1 and r["duration_tier"] == "NORMAL"
     assert r["is_retry"] and r["success_pct"] == 100.0
+
+
+def test_run_history_matches_sql(spark, sf001):
+    assert_same_rows(R.transform_run_history(spark, sf001), R.TRANSFORM_RUN_HISTORY_SQL, sf001,
+                     ["query_history"])
