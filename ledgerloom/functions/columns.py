@@ -72,10 +72,23 @@ def first_match(rules: Iterable[tuple[Column, str]], otherwise: str | None) -> C
     return expr.otherwise(F.lit(otherwise)) if expr is not None else F.lit(otherwise)
 
 
+def round_double(c: ColumnOrName, digits: int) -> Column:
+    """Round a double half away from zero, on its binary value.
+
+    ``F.round`` on a double rounds the shortest decimal rendering (1.015 ->
+    1.02 although the stored value is 1.01499...); this rounds the stored
+    value as most SQL engines and Python do (1.015 -> 1.01).  Decimal
+    amounts keep ``F.round``, which is exact on them.
+    """
+    m = float(10 ** digits)
+    x = col(c).cast("double") * F.lit(m)
+    return F.signum(x) * F.floor(F.abs(x) + F.lit(0.5)) / F.lit(m)
+
+
 def ratio_pct(num: ColumnOrName, den: ColumnOrName, digits: int | None = 2) -> Column:
     """100 * num / den as a double, NULL on a zero or NULL denominator."""
     r = F.try_divide(col(num).cast("double") * F.lit(100.0), col(den).cast("double"))
-    return F.round(r, digits) if digits is not None else r
+    return round_double(r, digits) if digits is not None else r
 
 
 def safe_div(num: ColumnOrName, den: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ..functions.columns import date_lit, size_factor, tiers
+from ..functions.columns import date_lit, size_factor, tiers, round_double
 from .runs import (CREDIT_PRICE, NOW, build_executions, days_before, query_log, run_cost)
 
 AS_OF = _dt.date(2024, 12, 31)
@@ -32,7 +32,7 @@ def daily_warehouse_cost(qh: DataFrame, price: float = CREDIT_PRICE) -> DataFram
     g = g.withColumn("cost_usd", F.col("credits") * F.lit(price))
     w = W.partitionBy("warehouse_name").orderBy("usage_date").rowsBetween(-6, 0)
     g = g.withColumn("cost_7d_avg", F.avg("cost_usd").over(w))
-    var = F.when(F.col("cost_7d_avg") != 0, F.round(
+    var = F.when(F.col("cost_7d_avg") != 0, round_double(
         100 * (F.col("cost_usd") - F.col("cost_7d_avg")) / F.col("cost_7d_avg"), 2))
     return g.select("usage_date", "warehouse_name", "queries", "credits", "cost_usd",
                     "gb_scanned", "cost_7d_avg", var.alias("variance_pct"))
@@ -47,7 +47,7 @@ def monthly_cost(daily: DataFrame, budget: float = MONTHLY_BUDGET) -> DataFrame:
               .when(F.col("total_cost") > budget, "NEAR_BUDGET").otherwise("WITHIN_BUDGET"))
     return g.select("month", "total_cost", "usage_days",
                     (F.col("total_cost") / F.col("usage_days")).alias("daily_avg"),
-                    F.round(100 * (F.try_divide(F.col("total_cost"), prev) - 1), 2)
+                    round_double(100 * (F.try_divide(F.col("total_cost"), prev) - 1), 2)
                     .alias("mom_change_pct"), status.alias("budget_status"))
 
 
@@ -105,7 +105,7 @@ def cost_scorecard(daily: DataFrame, by_model: DataFrame, anomalies: DataFrame,
                        F.max(F.when(F.col("severity") == "CRITICAL", 1).otherwise(0)).alias("__c"),
                        F.max(F.when(F.col("severity") == "HIGH", 1).otherwise(0)).alias("__h"))
     j = y.crossJoin(p).crossJoin(top).crossJoin(allm).crossJoin(an)
-    change = F.round(100 * (F.try_divide(F.col("yesterday_cost"), F.col("avg_7d")) - 1), 2)
+    change = round_double(100 * (F.try_divide(F.col("yesterday_cost"), F.col("avg_7d")) - 1), 2)
     j = j.withColumn("change_pct", change)
     health = (F.when(F.coalesce(F.col("__c"), F.lit(0)) == 1, "CRITICAL")
               .when((F.coalesce(F.col("__h"), F.lit(0)) == 1) | (F.col("change_pct") > 20),
@@ -113,7 +113,7 @@ def cost_scorecard(daily: DataFrame, by_model: DataFrame, anomalies: DataFrame,
               .when(F.col("change_pct") > 10, "WATCH").otherwise("HEALTHY"))
     return j.select(
         "yesterday_cost", "avg_7d", "change_pct",
-        F.round(100 * F.try_divide(F.col("__top"), F.col("__all")), 2).alias("top10_share_pct"),
+        round_double(100 * F.try_divide(F.col("__top"), F.col("__all")), 2).alias("top10_share_pct"),
         "mtd_cost", (F.col("mtd_cost") / d.day * days_in_month).alias("projected_month"),
         F.col("anomalies").cast("long").alias("anomalies"), health.alias("health"))
 

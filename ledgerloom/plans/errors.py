@@ -264,3 +264,19 @@ select query_id, start_time, user_name, role_name, schema_name, warehouse_name,
        total_elapsed_time as elapsed_ms
 from c
 """
+
+ERROR_BREAKDOWN_SQL = f"""
+with e as ({ERROR_CLASSIFICATION_SQL}),
+g as (select category, count(*) as errors, count(distinct user_name) as users,
+             count(distinct affected_object) as objects, min(start_time) as first_seen,
+             max(start_time) as last_seen,
+             list_sort(list_distinct(list(error_code) filter (where error_code is not null)))
+               as error_codes
+      from e group by category),
+u as (select category, user_name, row_number() over (partition by category
+              order by count(*) desc, user_name asc nulls last) as rn
+      from e group by category, user_name)
+select g.category, errors, round(100.0 * errors / sum(errors) over (), 2) as share_pct, users,
+       objects, first_seen, last_seen, error_codes, u.user_name as top_user
+from g left join u on g.category = u.category and u.rn = 1
+"""

@@ -25,7 +25,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..functions.columns import (count_if, date_lit, earliest_per_key, latest_per_key, pipe_key,
-                                 ratio_pct, tiers, ts_ntz)
+                                 ratio_pct, tiers, ts_ntz, round_double)
 from ..operators.maintenance import hash_key, reload_source
 from ..sources.tables import Sources
 from .receivables import current_customers
@@ -316,7 +316,7 @@ def top_exposures(recon: DataFrame, k: int = 15) -> DataFrame:
          .groupBy("customer_id", "source_system")
          .agg(F.count_distinct("order_key").alias("open_orders"),
               _sum38("outstanding_amount", "total_outstanding"),
-              F.round(F.avg("days_past_due"), 1).alias("avg_days_past_due"),
+              round_double(F.avg("days_past_due"), 1).alias("avg_days_past_due"),
               F.max("days_past_due").alias("max_days_past_due")))
     top = g.orderBy(F.col("total_outstanding").desc(), F.col("customer_id").asc_nulls_last(),
                     F.col("source_system").asc_nulls_last()).limit(k)
@@ -375,8 +375,8 @@ def collection_performance(recon: DataFrame) -> DataFrame:
          .groupBy("source_system", "payment_timing")
          .agg(F.count_distinct("payment_key").alias("payments"),
               _sum38("payment_amount_lcl", "total_paid"),
-              F.round(F.avg("days_invoice_to_payment"), 1).alias("avg_days_to_pay"),
-              F.round(F.avg("days_past_due"), 1).alias("avg_days_past_due")))
+              round_double(F.avg("days_invoice_to_payment"), 1).alias("avg_days_to_pay"),
+              round_double(F.avg("days_past_due"), 1).alias("avg_days_past_due")))
     # A payment has one timing, so distinct payments of a system add up over timings.
     tot = F.sum("payments").over(W.partitionBy("source_system"))
     return g.select("source_system", "payment_timing", "payments", "total_paid",
@@ -398,11 +398,11 @@ def completeness_score(recon: DataFrame) -> DataFrame:
     dso = ratio_pct("__dso", "total_rows", None)
     score = 0.4 * cust + 0.3 * inv + 0.2 * pay + 0.1 * dso
     grade = tiers(cust, ((95, "Excellent"), (90, "Good"), (80, "Fair")), "Poor", op=">=")
-    return g.select("total_rows", F.round(inv, 1).alias("invoice_rate_pct"),
-                    F.round(pay, 1).alias("payment_rate_pct"),
-                    F.round(cust, 1).alias("customer_enrichment_pct"),
-                    F.round(dso, 1).alias("dso_calculation_pct"),
-                    F.round(score, 1).alias("completeness_score"), grade.alias("quality_grade"))
+    return g.select("total_rows", round_double(inv, 1).alias("invoice_rate_pct"),
+                    round_double(pay, 1).alias("payment_rate_pct"),
+                    round_double(cust, 1).alias("customer_enrichment_pct"),
+                    round_double(dso, 1).alias("dso_calculation_pct"),
+                    round_double(score, 1).alias("completeness_score"), grade.alias("quality_grade"))
 
 
 def reconciliation_metrics(recon: DataFrame) -> DataFrame:
@@ -502,7 +502,7 @@ def event_analytics(events: DataFrame) -> DataFrame:
         F.min("event_date").alias("first_event_date"),
         F.max("event_date").alias("last_event_date"),
         F.count_distinct("event_date").alias("active_days"))
-    return g.withColumn("events_per_day", F.round(F.try_divide(
+    return g.withColumn("events_per_day", round_double(F.try_divide(
         F.col("events").cast("double"), F.col("active_days").cast("double")), 2))
 
 
@@ -696,7 +696,7 @@ def count_drift_by_system(spark, root, now="2025-01-01 00:00:00",
     j = exp.join(counts, "source_system", "left").select(
         "source_system", F.coalesce("current_count", F.lit(0)).cast("long").alias("current_count"),
         F.coalesce("previous_count", F.lit(0)).cast("long").alias("previous_count"))
-    growth = F.round(F.try_divide((F.col("current_count") - F.col("previous_count")) * 100.0,
+    growth = round_double(F.try_divide((F.col("current_count") - F.col("previous_count")) * 100.0,
                                   F.col("previous_count").cast("double")), 2)
     return j.withColumn("growth_pct", growth).withColumn(
         "flag", F.when(F.col("current_count") == 0, "ZERO_ROWS")
@@ -760,7 +760,7 @@ def layer_count_reconciliation(spark, root, as_of=AS_OF):
         F.coalesce("source_count", F.lit(0)).cast("long").alias("source_count"),
         F.coalesce("target_count", F.lit(0)).cast("long").alias("target_count"))
     j = j.withColumn("variance", F.col("target_count") - F.col("source_count"))
-    vp = F.round(F.try_divide(F.col("variance") * 100.0, F.col("source_count").cast("double")), 2)
+    vp = round_double(F.try_divide(F.col("variance") * 100.0, F.col("source_count").cast("double")), 2)
     return j.withColumn("variance_pct", vp).withColumn(
         "band", F.when(F.col("variance") == 0, "EXACT_MATCH")
         .when(F.col("variance") > 0, "HIGHER_IN_TARGET")
@@ -914,3 +914,56 @@ select source_system, order_id, order_line, customer_id, order_date, order_statu
        order_amount_lcl, order_amount_usd, changed_date, fc as first_created_date, versions
 from r where rn = 1
 """
+
+BUSINESS_KPIS_SQL = f"""
+with r as ({RECON_SQL}),
+g as (select count(distinct order_key) as orders,
+             count(distinct case when invoice_key <> 'NOT_INVOICED' then invoice_key end) as invoices,
+             count(distinct case when payment_key <> 'NOT_PAID' then payment_key end) as payments,
+             count(distinct customer_id) as customers,
+             sum(order_amount_lcl)::decimal(38,2) as total_order_amount,
+             sum(outstanding_amount)::decimal(38,2) as total_outstanding,
+             avg(days_order_to_cash) as avg_dso,
+             quantile_cont(days_order_to_cash, 0.5) as median_dso,
+             quantile_cont(days_order_to_cash, 0.9) as p90_dso,
+             max(days_order_to_cash) as max_dso,
+             count(*) filter (where payment_timing = 'ON_TIME') as on_time
+      from r)
+select orders, invoices, payments, customers, total_order_amount, total_outstanding, avg_dso,
+       median_dso, p90_dso, max_dso,
+       round(100.0 * invoices / nullif(orders, 0), 1) as billing_rate,
+       round(100.0 * payments / nullif(invoices, 0), 1) as collection_rate,
+       round(100.0 * on_time / nullif(payments, 0), 1) as on_time_rate
+from g
+"""
+
+STATUS_BREAKDOWN_SQL = f"""
+with r as ({RECON_SQL}),
+g as (select source_system, reconciliation_status, payment_timing, count(*) as row_count,
+             sum(order_amount_lcl)::decimal(38,2) as total_order_amount,
+             sum(invoice_amount_lcl)::decimal(38,2) as total_invoiced,
+             sum(payment_amount_lcl)::decimal(38,2) as total_paid,
+             sum(outstanding_amount)::decimal(38,2) as total_outstanding
+      from r group by all)
+select source_system, reconciliation_status, payment_timing, row_count,
+       round(100.0 * row_count / sum(row_count) over (partition by source_system), 2) as share_pct,
+       total_order_amount, total_invoiced, total_paid, total_outstanding
+from g
+"""
+
+TOP_EXPOSURES_SQL = f"""
+with r as ({RECON_SQL}),
+g as (select customer_id, source_system, count(distinct order_key) as open_orders,
+             sum(outstanding_amount)::decimal(38,2) as total_outstanding,
+             round(avg(days_past_due), 1) as avg_days_past_due,
+             max(days_past_due) as max_days_past_due
+      from r where reconciliation_status in ('NOT_PAID', 'OPEN') and outstanding_amount > 0
+      group by all),
+k as (select *, row_number() over (order by total_outstanding desc, customer_id asc nulls last,
+                                            source_system asc nulls last) as rank from g)
+select rank::int as rank, customer_id, source_system, open_orders, total_outstanding,
+       avg_days_past_due, max_days_past_due,
+       case when max_days_past_due > 90 then 'High Risk' when max_days_past_due > 60 then 'Medium Risk'
+            when max_days_past_due > 30 then 'Low Risk' else 'Current' end as risk_status
+from k where rank <= 15
+"""

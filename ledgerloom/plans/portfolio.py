@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ..functions.columns import count_if, date_lit, latest_per_key, tiers
+from ..functions.columns import count_if, date_lit, latest_per_key, tiers, round_double
 from ..sources.tables import Sources
 
 AS_OF = _dt.date(2024, 12, 31)
@@ -113,7 +113,7 @@ def nav_price_history(nav: DataFrame) -> DataFrame:
         "fund_id", "price_date", "nav_per_unit", "currency", "versions",
         (F.col("versions") > 1).alias("restated"),
         F.lag("price_date").over(w).alias("prev_price_date"),
-        F.round(100 * (F.try_divide(F.col("nav_per_unit").cast("double"),
+        round_double(100 * (F.try_divide(F.col("nav_per_unit").cast("double"),
                                     prev_nav.cast("double")) - 1), 6).alias("nav_change_pct"))
 
 
@@ -205,7 +205,7 @@ def account_performance(valued: DataFrame, classified: DataFrame) -> DataFrame:
         F.sum(F.when(cat == "COST", F.abs("net_amount_eur"))).alias("fees"),
         count_if(F.col("type").isin("BUY", "SELL")).alias("trades"))
     j = acc.join(flows, "account_id", "left")
-    ret = F.when(F.col("opening_aum") > 0, F.round(
+    ret = F.when(F.col("opening_aum") > 0, round_double(
         (F.col("closing_aum") - F.col("opening_aum")).cast("double")
         / F.col("opening_aum").cast("double"), 4)).otherwise(F.lit(0.0))
     z = F.lit(0).cast("decimal(38,2)")
@@ -235,7 +235,7 @@ def holdings_as_of(valued: DataFrame, accounts: DataFrame, as_of=AS_OF) -> DataF
     rows = v.join(F.broadcast(snap), v["holding_date"] == snap["snapshot_date"], "inner")
     a = accounts.select("account_id", "client_id", "mandate_type")
     pnl = (F.col("market_value_eur") - F.col("cost_value_eur")).cast("decimal(19,2)")
-    pct = F.when(F.col("cost_value_eur") > 0, F.round(
+    pct = F.when(F.col("cost_value_eur") > 0, round_double(
         100 * F.col("pnl").cast("double") / F.col("cost_value_eur").cast("double"), 2)
     ).otherwise(F.lit(0.0))
     return (rows.join(a, "account_id", "left").withColumn("pnl", pnl)
@@ -257,7 +257,7 @@ def aum_time_series(aum: DataFrame) -> DataFrame:
         "holding_date", "client_id", "mandate_type", "aum", "accounts",
         change.alias("aum_change"),
         F.when(prev.isNull() | (prev == 0), F.lit(0.0)).otherwise(
-            F.round(100 * change.cast("double") / prev.cast("double"), 4)).alias("aum_change_pct"),
+            round_double(100 * change.cast("double") / prev.cast("double"), 4)).alias("aum_change_pct"),
         F.trunc(d, "month").alias("month_start"),
         F.date_format(d, "yyyy-MM").alias("year_month"),
         (F.dayofweek(d) - 1).alias("weekday"),
@@ -285,7 +285,7 @@ def client_overview(accounts: DataFrame, aum: DataFrame, cashflows: DataFrame,
     j = clients.join(last, "client_id", "left").join(flows, "client_id", "left") \
         .join(trades, "client_id", "left")
     aum_v = F.coalesce(F.col("__mv"), F.lit(0)).cast("decimal(38,2)")
-    ret = F.when(F.col("__cost") > 0, F.round(
+    ret = F.when(F.col("__cost") > 0, round_double(
         100 * (F.col("__mv") - F.col("__cost")).cast("double") / F.col("__cost").cast("double"),
         2)).otherwise(F.lit(0.0))
     return j.select(
@@ -519,3 +519,20 @@ select a.account_id, first_date, last_date, date_diff('day', first_date, last_da
        coalesce(fees, 0)::decimal(38,2) as fees, coalesce(trades, 0) as trades
 from a left join f on a.account_id = f.account_id
 """
+
+AUM_TIME_SERIES_SQL = f"""
+with v as ({HOLDINGS_VALUATION_SQL}),
+a as (select v.*, f.client_id, f.mandate_type from v left join fund_accounts f
+        on v.account_id = f.account_id),
+g as (select holding_date, client_id, mandate_type, sum(market_value_eur)::decimal(38,2) as aum,
+             count(distinct account_id) as accounts from a group by all),
+l as (select *, lag(aum) over (partition by client_id, mandate_type order by holding_date) as prev
+      from g)
+select holding_date, client_id, mandate_type, aum, accounts, (aum - prev)::decimal(38,2) as aum_change,
+       case when prev is null or prev = 0 then 0
+            else round(100 * (aum - prev)::double / prev::double, 4) end as aum_change_pct,
+       date_trunc('month', holding_date)::date as month_start,
+       strftime(holding_date, '%Y-%m') as year_month, dayofweek(holding_date)::int as weekday,
+       holding_date = last_day(holding_date) as month_end
+from l
+"""

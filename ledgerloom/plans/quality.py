@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import as_datetime, count_if, ratio_pct, ts_ntz
+from ..functions.columns import as_datetime, count_if, ratio_pct, ts_ntz, round_double
 from ..operators import checks as C
 from ..operators.maintenance import SchemaMismatch
 from ..sources.schemas import COPY_KEYS, SCHEMAS
@@ -212,7 +212,7 @@ def quality_scorecard(completeness: DataFrame, counts: DataFrame, nulls: DataFra
     pp = pks.agg((100.0 * count_if(F.col("status") == "PASS") / F.count(F.lit(1)))
                  .alias("pk_pass_pct"))
     j = c.crossJoin(cp).crossJoin(npct).crossJoin(pp)
-    score = F.round(0.3 * F.col("completeness") + 0.3 * F.col("counts_pass_pct")
+    score = round_double(0.3 * F.col("completeness") + 0.3 * F.col("counts_pass_pct")
                     + 0.2 * F.col("nulls_pass_pct") + 0.2 * F.col("pk_pass_pct"), 1)
     grade = (F.when(score >= 95, "A").when(score >= 90, "B").when(score >= 80, "C")
              .otherwise("D"))

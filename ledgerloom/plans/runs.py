@@ -18,7 +18,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..functions.columns import (as_datetime, count_if, json_field, numbered_within, ratio_pct,
-                                 size_factor, tiers, ts_ntz)
+                                 size_factor, tiers, ts_ntz, round_double)
 from ..session import shared_dir
 from ..sources.tables import Sources
 
@@ -197,7 +197,7 @@ def runtime_regressions(execs: DataFrame, now=NOW) -> DataFrame:
     z = F.when(F.col("baseline_std_s").isNotNull() & (F.col("baseline_std_s") != 0),
                (F.col("recent_mean_s") - F.col("baseline_mean_s")) / F.col("baseline_std_s"))
     out = (g.filter(F.col("recent_mean_s") > 1.2 * F.col("baseline_mean_s"))
-           .withColumn("increase_pct", F.round(
+           .withColumn("increase_pct", round_double(
                100 * (F.col("recent_mean_s") / F.col("baseline_mean_s") - 1), 2))
            .withColumn("z", z))
     sev = tiers(F.col("z"), ((3, "CRITICAL"), (2, "HIGH"), (1, "MEDIUM")), "LOW", op=">=")
@@ -260,7 +260,7 @@ def week_over_week(execs: DataFrame, now=NOW, price: float = CREDIT_PRICE) -> Da
         F.coalesce(F.sum(F.when(last, cost)), F.lit(0.0)).alias("c_l"))
     u = g.selectExpr("stack(4, 'models_run', m_t, m_l, 'runtime_minutes', r_t, r_l, "
                      "'failures', f_t, f_l, 'cost_usd', c_t, c_l) as (metric, this_week, last_week)")
-    chg = F.when(F.col("last_week") != 0, F.round(
+    chg = F.when(F.col("last_week") != 0, round_double(
         100 * (F.col("this_week") - F.col("last_week")) / F.col("last_week"), 2))
     return u.withColumn("change_pct", chg)
 
@@ -464,7 +464,7 @@ def run_history(statements: DataFrame) -> DataFrame:
     g = g.withColumn("duration_s", seconds_between(F.col("started_at"), F.col("ended_at")))
     status = (F.when(F.col("models_failed") > 0, "FAILED")
               .when(F.col("tests_failed") > 0, "WARNING").otherwise("SUCCESS"))
-    succ = F.when(F.col("models_run") > 0, F.round(
+    succ = F.when(F.col("models_run") > 0, round_double(
         100.0 * (F.col("models_run") - F.col("models_failed")) / F.col("models_run"), 2))
     dev = F.col("duration_s") - F.avg("duration_s").over(W.partitionBy("project"))
     return g.select("run_id", "project", "started_at", "ended_at", "duration_s", "models_run",
@@ -712,3 +712,19 @@ select run_id, project, started_at, ended_at, duration_s, models_run, models_fai
        models_run < 10 as is_retry
 from g
 """
+
+MODEL_RUNTIME_TREND_SQL = f"""
+with e as ({MODEL_EXECUTIONS_SQL}),
+g as (select model_name, start_time::date as run_date, count(*) as runs,
+             avg(runtime_s) as avg_runtime_s from e group by all),
+w as (select *, avg(avg_runtime_s) over (partition by model_name order by run_date
+                                         rows between 6 preceding and current row) as ma7_s,
+             avg(avg_runtime_s) over (partition by model_name order by run_date
+                                      rows between 13 preceding and 7 preceding) as baseline_s
+      from g)
+select *, case when baseline_s is null then 'INSUFFICIENT_DATA'
+               when ma7_s > 1.5 * baseline_s then 'DEGRADED'
+               when ma7_s > 1.2 * baseline_s then 'SLOWING'
+               when ma7_s < 0.8 * baseline_s then 'IMPROVED' else 'STABLE' end as trend
+from w
+"""

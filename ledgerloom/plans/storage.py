@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ..functions.columns import date_lit, tiers, ts_ntz
+from ..functions.columns import date_lit, tiers, ts_ntz, round_double
 from .runs import NOW, TARGET_REGEX, nullif_empty, query_log
 
 AS_OF = _dt.date(2024, 12, 31)
@@ -64,8 +64,8 @@ def table_sizes(builds: DataFrame, price: float = PRICE_PER_TB_MONTH) -> DataFra
                      F.col("size_bytes") / float(1024 ** 2)).alias("rows_per_mb"),
         (F.col("size_bytes") / float(1024 ** 4) * price).alias("monthly_cost_usd"),
         F.rank().over(order).alias("size_rank"),
-        F.round(100 * F.try_divide(F.col("size_bytes").cast("double"), total), 2).alias("share_pct"),
-        F.round(100 * F.try_divide(running.cast("double"), total), 2).alias("cumulative_share_pct"))
+        round_double(100 * F.try_divide(F.col("size_bytes").cast("double"), total), 2).alias("share_pct"),
+        round_double(100 * F.try_divide(running.cast("double"), total), 2).alias("cumulative_share_pct"))
 
 
 def storage_growth(builds: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def storage_growth(builds: DataFrame) -> DataFrame:
     d = days.withColumn("storage_gb", size / GB)
     prev = F.lag("storage_gb").over(wd)
     d = d.withColumn("growth_gb", F.col("storage_gb") - prev).withColumn(
-        "growth_pct", F.round(100 * F.try_divide(F.col("storage_gb") - prev, prev), 4))
+        "growth_pct", round_double(100 * F.try_divide(F.col("storage_gb") - prev, prev), 4))
     return d.select("usage_date", "storage_gb", "growth_gb", "growth_pct",
                     F.avg("growth_gb").over(wd.rowsBetween(-6, 0)).alias("growth_gb_7d"))
 

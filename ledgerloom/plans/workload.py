@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_datetime, count_if, ratio_pct, tiers, ts_ntz
+from ..functions.columns import as_datetime, count_if, ratio_pct, tiers, ts_ntz, round_double
 from .runs import NOW, days_before, query_log
 
 ALERT_COLUMNS = ["alert_type", "object", "period_start", "value", "threshold", "severity"]
@@ -105,7 +105,7 @@ def warehouse_utilization(qh: DataFrame) -> DataFrame:
     g = q.groupBy(hour_start().alias("hour_start"), "warehouse_name").agg(
         F.count(F.lit(1)).alias("queries"),
         F.sum(F.col("total_elapsed_time") / 1000.0).alias("busy_s"))
-    util = F.round(100 * F.col("busy_s") / 3600.0, 2)
+    util = round_double(100 * F.col("busy_s") / 3600.0, 2)
     g = g.withColumn("utilization_pct", util)
     tier = tiers(F.col("utilization_pct"), ((80, "HIGH"), (50, "MODERATE"), (20, "LOW")), "IDLE",
                  op=">=")
@@ -154,7 +154,7 @@ def wait_analysis(qh: DataFrame, min_ms: int = 5_000) -> DataFrame:
     total = cols[0] + cols[1] + cols[2] + cols[3]
     wait_s = biggest / 1000.0
     share = F.when(F.col("total_elapsed_time") != 0,
-                   F.round(100 * total / F.col("total_elapsed_time"), 2))
+                   round_double(100 * total / F.col("total_elapsed_time"), 2))
     sev = tiers(wait_s, ((60, "CRITICAL"), (30, "HIGH"), (10, "MEDIUM")), "LOW", op=">")
     return q.select("query_id", "start_time", "warehouse_name", "query_type",
                     wtype.alias("wait_type"), wait_s.alias("wait_s"),
@@ -416,3 +416,66 @@ select date_trunc('hour', mi) as hour_start, warehouse_name, count(*) as active_
          as pressure
 from m group by all
 """
+
+WAREHOUSE_UTILIZATION_SQL = """
+with q as (select distinct * from query_history where warehouse_name is not null),
+g as (select date_trunc('hour', start_time) as hour_start, warehouse_name, count(*) as queries,
+             sum(total_elapsed_time / 1000.0) as busy_s
+      from q group by all),
+h as (select *, round(100 * busy_s / 3600.0, 2) as utilization_pct from g),
+t as (select *, case when utilization_pct >= 80 then 'HIGH' when utilization_pct >= 50 then 'MODERATE'
+                     when utilization_pct >= 20 then 'LOW' else 'IDLE' end as tier from h)
+select *, case when tier = 'HIGH' then 'SCALE_UP'
+               when tier = 'IDLE' and queries > 10 then 'SCALE_DOWN' else 'KEEP' end as advice
+from t
+"""
+
+WAIT_ANALYSIS_SQL = """
+with q as (select distinct * from query_history
+           where queued_overload_time > 5000 or queued_provisioning_time > 5000
+              or queued_repair_time > 5000 or transaction_blocked_time > 5000),
+w as (select *, greatest(queued_overload_time, queued_provisioning_time, queued_repair_time,
+                         transaction_blocked_time) as biggest,
+             queued_overload_time + queued_provisioning_time + queued_repair_time
+               + transaction_blocked_time as total
+      from q)
+select query_id, start_time, warehouse_name, query_type,
+       case when queued_overload_time = biggest then 'QUEUE'
+            when queued_provisioning_time = biggest then 'PROVISIONING'
+            when queued_repair_time = biggest then 'REPAIR' else 'LOCK' end as wait_type,
+       biggest / 1000.0 as wait_s, total / 1000.0 as total_wait_s,
+       case when total_elapsed_time <> 0 then round(100.0 * total / total_elapsed_time, 2) end
+         as wait_share_pct,
+       case when biggest / 1000.0 > 60 then 'CRITICAL' when biggest / 1000.0 > 30 then 'HIGH'
+            when biggest / 1000.0 > 10 then 'MEDIUM' else 'LOW' end as severity
+from w
+"""
+
+ACCESS_PATTERNS_SQL = """
+with q as (select distinct * from query_history)
+select start_time::date as access_date, user_name, role_name, schema_name, count(*) as queries,
+       case when bool_or(query_type in ('DROP', 'TRUNCATE_TABLE', 'DELETE')) then 'DESTRUCTIVE'
+            when bool_or(query_type in ('INSERT', 'UPDATE', 'MERGE') or query_type like 'CREATE%'
+                         or query_type like 'ALTER%') then 'WRITE'
+            else 'READ_ONLY' end as access_type,
+       count(*) filter (where hour(start_time) < 6 or hour(start_time) > 22) as off_hours_queries,
+       count(*) > 1000 as high_volume
+from q group by all
+"""
+
+ROLE_USAGE_SQL = """
+with q as (select distinct * from query_history),
+g as (select role_name, count(distinct user_name) as users,
+             count(distinct start_time::date) as active_days,
+             count(distinct schema_name) as schemas, count(*) as queries,
+             max(start_time) as last_used from q group by role_name)
+select *, date_diff('day', last_used::date, date '2025-01-01')::int as idle_days,
+       case when date_diff('day', last_used::date, date '2025-01-01') > 7 then 'INACTIVE'
+            when date_diff('day', last_used::date, date '2025-01-01') > 1 then 'IDLE'
+            else 'ACTIVE' end as status,
+       case when upper(role_name) like '%ADMIN%' then 'ADMIN'
+            when upper(role_name) like '%READ%' or upper(role_name) like '%REPORT%'
+                 or upper(role_name) like '%ANALYST%' then 'READ'
+            else 'WRITE' end as permission_class
+from g
+"""

@@ -77,3 +77,21 @@ def test_long_queries_match_sql(spark, sf001):
 def test_concurrency_matches_sql(spark, sf001):
     assert_same_rows(WL.concurrency_peaks_from_sources(spark, sf001), WL.CONCURRENCY_PEAKS_SQL,
                      sf001, ["query_history"])
+
+
+def test_workload_reports_match_sql(spark, sf001):
+    qh = ["query_history"]
+    assert_same_rows(E.error_breakdown_from_sources(spark, sf001), E.ERROR_BREAKDOWN_SQL, sf001, qh)
+    assert_same_rows(WL.warehouse_utilization_from_sources(spark, sf001),
+                     WL.WAREHOUSE_UTILIZATION_SQL, sf001, qh)
+    assert_same_rows(WL.wait_analysis_from_sources(spark, sf001), WL.WAIT_ANALYSIS_SQL, sf001, qh)
+    assert_same_rows(WL.access_patterns_from_sources(spark, sf001), WL.ACCESS_PATTERNS_SQL,
+                     sf001, qh)
+    assert_same_rows(WL.role_usage_from_sources(spark, sf001), WL.ROLE_USAGE_SQL, sf001, qh)
+
+
+def test_rounding_follows_the_stored_binary_value(spark):
+    from ledgerloom.functions.columns import round_double
+    df = spark.createDataFrame([(1.015,), (0.285,), (2.675,), (-1.015,), (None,)], "x double")
+    got = [r[0] for r in df.select(round_double(F.col("x"), 2)).collect()]
+    assert got == [1.01, 0.28, 2.68, -1.01, None]

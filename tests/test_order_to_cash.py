@@ -80,3 +80,10 @@ def test_rows_match_on_odd_tables(spark):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(O.o2c_reconciliation(spark, odd), O.RECON_SQL, odd, O2C_TABLES)
+
+
+def test_kpis_status_and_exposures_match_sql(spark, sf001):
+    assert_same_rows(O.o2c_business_kpis(spark, sf001), O.BUSINESS_KPIS_SQL, sf001, O2C_TABLES)
+    assert_same_rows(O.o2c_status_breakdown(spark, sf001), O.STATUS_BREAKDOWN_SQL, sf001,
+                     O2C_TABLES)
+    assert_same_rows(O.o2c_top_exposures(spark, sf001), O.TOP_EXPOSURES_SQL, sf001, O2C_TABLES)

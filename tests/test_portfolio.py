@@ -81,3 +81,8 @@ def test_cashflows_match_sql(spark, sf001):
 def test_account_performance_matches_sql(spark, sf001):
     assert_same_rows(P.account_performance_from_sources(spark, sf001), P.ACCOUNT_PERFORMANCE_SQL,
                      sf001, ["holdings", "nav_prices", "fx_rates", "fund_transactions"])
+
+
+def test_aum_time_series_matches_sql(spark, sf001):
+    assert_same_rows(P.aum_time_series_from_sources(spark, sf001), P.AUM_TIME_SERIES_SQL, sf001,
+                     ["holdings", "nav_prices", "fx_rates", "fund_accounts"])

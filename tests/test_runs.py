@@ -94,3 +94,8 @@ def test_run_history_status_rules(spark):
 def test_run_history_matches_sql(spark, sf001):
     assert_same_rows(R.transform_run_history(spark, sf001), R.TRANSFORM_RUN_HISTORY_SQL, sf001,
                      ["query_history"])
+
+
+def test_runtime_trend_matches_sql(spark, sf001):
+    assert_same_rows(R.model_runtime_trend(spark, sf001), R.MODEL_RUNTIME_TREND_SQL, sf001,
+                     ["query_history"])
