@@ -169,6 +169,16 @@ def schema_state(columns: DataFrame, now=NOW) -> tuple[DataFrame, DataFrame]:
     return cols.withColumn("hours_since_altered", hours), tables
 
 
+def schema_state_report(columns: DataFrame, now=NOW) -> DataFrame:
+    """One row per column: its signature, its table's column count and change recency."""
+    cols, tables = schema_state(columns, now)
+    return cols.join(tables.withColumnRenamed("last_altered", "table_last_altered"),
+                     "table_name", "left").select(
+        "table_name", "column_name", "data_type", "character_maximum_length",
+        "numeric_precision", "is_nullable", "signature", F.col("columns").alias("table_columns"),
+        "table_last_altered", "altered")
+
+
 # --- compute routing (config: config_scope, scope_name, warehouse_name, priority, is_active,
 #     effective_from, effective_to; requests: request_id, model, layer, project, environment) --
 
