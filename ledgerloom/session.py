@@ -42,9 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
     as its checkpoint folder.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
+        # the cluster's setting, applied so that checkpoint() can use it
+        sc.setCheckpointDir(configured)
+        return (sc.getCheckpointDir() or configured).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
     local = tempfile.mkdtemp(prefix="ledgerloom-")
