@@ -280,3 +280,37 @@ select g.category, errors, round(100.0 * errors / sum(errors) over (), 2) as sha
        objects, first_seen, last_seen, error_codes, u.user_name as top_user
 from g left join u on g.category = u.category and u.rn = 1
 """
+
+DAILY_ERROR_RATE_SQL = """
+with q as (select distinct * from query_history),
+g as (select start_time::date as query_date, count(*) as queries,
+             count(*) filter (where execution_status <> 'SUCCESS') as errors from q group by all)
+select query_date, queries, errors, round(100.0 * errors / queries, 4) as error_rate_pct,
+       avg(round(100.0 * errors / queries, 4)) over (order by query_date
+           rows between 6 preceding and current row) as rate_7d,
+       stddev_samp(round(100.0 * errors / queries, 4)) over (order by query_date
+           rows between 29 preceding and current row) as rate_std_30
+from g
+"""
+
+RECURRING_ERRORS_SQL = f"""
+with e as ({ERROR_CLASSIFICATION_SQL}),
+g as (select category, error_code, substr(error_message, 1, 200) as message_prefix,
+             count(*) as total,
+             count(*) filter (where start_time >= timestamp '2024-12-25 00:00:00') as last_7d,
+             count(*) filter (where start_time >= timestamp '2024-12-31 00:00:00') as last_24h,
+             count(distinct start_time::date) as active_days, count(distinct user_name) as users,
+             min(start_time) as first_seen, max(start_time) as last_seen
+      from e group by all),
+r as (select *, row_number() over (order by last_7d desc, total desc,
+                                            message_prefix asc nulls last, category asc nulls last,
+                                            error_code asc nulls last) as rank
+      from g where last_7d >= 1)
+select rank::int as rank, category, error_code, message_prefix, total, last_7d, last_24h,
+       active_days, users, first_seen, last_seen,
+       case when last_7d >= 10 then 'CRITICAL' when last_7d >= 5 then 'HIGH'
+            when last_7d >= 2 then 'MEDIUM' else 'LOW' end as severity,
+       case when last_24h >= 5 then 'SPIKE' when active_days >= 7 then 'FREQUENT'
+            when active_days >= 2 then 'RECURRING' else 'ISOLATED' end as pattern_label
+from r where rank <= 20
+"""

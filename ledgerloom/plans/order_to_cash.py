@@ -967,3 +967,26 @@ select rank::int as rank, customer_id, source_system, open_orders, total_outstan
             when max_days_past_due > 30 then 'Low Risk' else 'Current' end as risk_status
 from k where rank <= 15
 """
+
+COLLECTION_PERFORMANCE_SQL = f"""
+with r as ({RECON_SQL}),
+g as (select source_system, payment_timing, count(distinct payment_key) as payments,
+             sum(payment_amount_lcl)::decimal(38,2) as total_paid,
+             round(avg(days_invoice_to_payment), 1) as avg_days_to_pay,
+             round(avg(days_past_due), 1) as avg_days_past_due
+      from r where payment_key <> 'NOT_PAID' group by all),
+t as (select source_system, count(distinct payment_key) as n from r
+      where payment_key <> 'NOT_PAID' group by all)
+select g.source_system, payment_timing, payments, total_paid, avg_days_to_pay, avg_days_past_due,
+       round(100.0 * payments / t.n, 2) as share_pct
+from g join t on g.source_system = t.source_system
+"""
+
+UNINVOICED_BY_MONTH_SQL = f"""
+with r as ({RECON_SQL})
+select date_trunc('month', order_date)::date as order_month, source_system,
+       count(distinct order_key) as order_lines, count(distinct order_id) as orders,
+       sum(unbilled_amount)::decimal(38,2) as unbilled_amount, min(order_date) as oldest_order_date,
+       date_diff('day', min(order_date), date '2024-12-31')::int as max_age_days
+from r where reconciliation_status = 'NOT_INVOICED' group by all
+"""

@@ -728,3 +728,38 @@ select *, case when baseline_s is null then 'INSUFFICIENT_DATA'
                when ma7_s < 0.8 * baseline_s then 'IMPROVED' else 'STABLE' end as trend
 from w
 """
+
+DAILY_EXECUTION_SUMMARY_SQL = f"""
+with e as ({MODEL_EXECUTIONS_SQL}),
+g as (select start_time::date as execution_date, count(distinct model_name) as models_run,
+             count(*) filter (where status = 'SUCCESS') as successes,
+             count(*) filter (where status = 'FAIL') as failures, count(*) as total_runs,
+             avg(runtime_s) as avg_runtime_s, max(runtime_s) as max_runtime_s,
+             sum(rows_affected) as total_rows,
+             round(100.0 * count(*) filter (where status = 'SUCCESS') / count(*), 2) as success_pct,
+             sum(runtime_s) / 60.0 as runtime_minutes
+      from e where start_time >= timestamp '2024-12-02 00:00:00' group by all)
+select execution_date, models_run, successes, failures, total_runs, avg_runtime_s, max_runtime_s,
+       total_rows, success_pct,
+       avg(success_pct) over (order by execution_date rows between 6 preceding and current row)
+         as success_pct_7d,
+       runtime_minutes,
+       avg(runtime_minutes) over (order by execution_date rows between 6 preceding and current row)
+         as runtime_minutes_7d
+from g
+"""
+
+MODEL_RUNTIME_RANKING_SQL = f"""
+with e as ({MODEL_EXECUTIONS_SQL}),
+g as (select model_name, count(*) as runs, count(*) filter (where status = 'FAIL') as failures,
+             avg(runtime_s) as avg_s, min(runtime_s) as min_s, max(runtime_s) as max_s,
+             sum(runtime_s) as total_s
+      from e where start_time >= timestamp '2024-12-25 00:00:00' group by model_name),
+r as (select *, row_number() over (order by avg_s desc, model_name asc nulls last) as rank from g)
+select rank::int as rank, model_name, runs, failures, avg_s, min_s, max_s, total_s,
+       case when avg_s > 300 then 'CRITICAL' when avg_s > 60 then 'SLOW'
+            when avg_s > 10 then 'MODERATE' else 'FAST' end as performance_tier,
+       case when total_s > 3600 then 'HIGH' when total_s > 600 then 'MEDIUM' else 'LOW' end
+         as priority
+from r where rank <= 20
+"""

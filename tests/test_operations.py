@@ -95,3 +95,10 @@ def test_rounding_follows_the_stored_binary_value(spark):
     df = spark.createDataFrame([(1.015,), (0.285,), (2.675,), (-1.015,), (None,)], "x double")
     got = [r[0] for r in df.select(round_double(F.col("x"), 2)).collect()]
     assert got == [1.01, 0.28, 2.68, -1.01, None]
+
+
+def test_error_rate_and_recurring_errors_match_sql(spark, sf001):
+    assert_same_rows(E.daily_error_rate_from_sources(spark, sf001), E.DAILY_ERROR_RATE_SQL,
+                     sf001, ["query_history"])
+    assert_same_rows(E.recurring_errors_from_sources(spark, sf001), E.RECURRING_ERRORS_SQL,
+                     sf001, ["query_history"])

@@ -87,3 +87,10 @@ def test_kpis_status_and_exposures_match_sql(spark, sf001):
     assert_same_rows(O.o2c_status_breakdown(spark, sf001), O.STATUS_BREAKDOWN_SQL, sf001,
                      O2C_TABLES)
     assert_same_rows(O.o2c_top_exposures(spark, sf001), O.TOP_EXPOSURES_SQL, sf001, O2C_TABLES)
+
+
+def test_collection_and_uninvoiced_match_sql(spark, sf001):
+    assert_same_rows(O.o2c_collection_performance(spark, sf001), O.COLLECTION_PERFORMANCE_SQL,
+                     sf001, O2C_TABLES)
+    assert_same_rows(O.o2c_uninvoiced_orders_by_month(spark, sf001), O.UNINVOICED_BY_MONTH_SQL,
+                     sf001, O2C_TABLES)

@@ -99,3 +99,10 @@ def test_run_history_matches_sql(spark, sf001):
 def test_runtime_trend_matches_sql(spark, sf001):
     assert_same_rows(R.model_runtime_trend(spark, sf001), R.MODEL_RUNTIME_TREND_SQL, sf001,
                      ["query_history"])
+
+
+def test_daily_summary_and_ranking_match_sql(spark, sf001):
+    assert_same_rows(R.daily_execution_summary(spark, sf001), R.DAILY_EXECUTION_SUMMARY_SQL,
+                     sf001, ["query_history"])
+    assert_same_rows(R.model_runtime_ranking(spark, sf001), R.MODEL_RUNTIME_RANKING_SQL, sf001,
+                     ["query_history"])
