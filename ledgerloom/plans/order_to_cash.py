@@ -990,3 +990,26 @@ select date_trunc('month', order_date)::date as order_month, source_system,
        date_diff('day', min(order_date), date '2024-12-31')::int as max_age_days
 from r where reconciliation_status = 'NOT_INVOICED' group by all
 """
+
+ENRICHMENT_GAPS_SQL = """
+with o as (select distinct * from sales_orders), i as (select distinct * from invoices),
+p as (select distinct * from payments),
+cm as (select distinct customer_num_sk, source_system from customer_master),
+t as (select distinct payment_terms_code, source_system from payment_terms),
+g as (
+  select o.source_system, 'customer' as lookup, count(*) as total_rows,
+         count(*) filter (where cm.customer_num_sk is null) as failed_rows
+  from o left join cm on o.customer_id = cm.customer_num_sk and o.source_system = cm.source_system
+  group by 1, 2
+  union all
+  select i.source_system, 'terms', count(*), count(*) filter (where t.payment_terms_code is null)
+  from i left join t on i.payment_terms_code = t.payment_terms_code
+                    and i.source_system = t.source_system
+  group by 1, 2
+  union all
+  select source_system, 'bank', count(*), count(*) filter (where bank_account_id is null)
+  from p group by 1, 2)
+select source_system, lookup, total_rows, failed_rows,
+       round(100.0 * failed_rows / total_rows, 2) as failed_pct
+from g
+"""

@@ -534,3 +534,15 @@ def row_count_tracking(tables: dict[str, tuple[DataFrame, str, str]]) -> DataFra
                      F.col("latest_load").cast("timestamp_ntz").alias("latest_load"))
              for name, (df, layer, ts) in tables.items()]
     return _union(parts)
+
+DUPLICATE_KEY_SUMMARY_SQL = " union all ".join(
+    f"""select '{t}' as table_name,
+       count(*) filter (where n > 1) as duplicate_groups,
+       coalesce(sum(n) filter (where n > 1), 0) as duplicate_rows,
+       greatest(coalesce(max(n), 1), 1) as largest_group,
+       case when count(*) filter (where n > 1) = 0 then 'NONE'
+            when greatest(coalesce(max(n), 1), 1) <= 2 then 'MINOR' else 'SIGNIFICANT' end
+         as severity
+from (select {', '.join(ks)}, count(*) as n from {t}
+      where {' and '.join(f'{k} is not null' for k in ks)} group by all)"""
+    for t, ks in DUPLICATE_KEYS.items())

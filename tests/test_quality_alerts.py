@@ -56,3 +56,11 @@ def test_severity_compares_by_rank(spark):
     df = spark.createDataFrame([("HIGH",), ("CRITICAL",), ("LOW",)], "s string")
     worst = df.agg(A.rank_severity(F.max(A.severity_rank(F.col("s"))))).first()[0]
     assert worst == "CRITICAL"
+
+
+def test_duplicate_summary_and_gaps_match_sql(spark, sf001):
+    from ledgerloom.plans import order_to_cash as O
+    assert_same_rows(Q.duplicate_key_summary_from_sources(spark, sf001),
+                     Q.DUPLICATE_KEY_SUMMARY_SQL, sf001, list(Q.DUPLICATE_KEYS))
+    assert_same_rows(O.o2c_enrichment_gaps(spark, sf001), O.ENRICHMENT_GAPS_SQL, sf001,
+                     ["sales_orders", "invoices", "payments", "payment_terms", "customer_master"])
