@@ -546,3 +546,51 @@ DUPLICATE_KEY_SUMMARY_SQL = " union all ".join(
 from (select {', '.join(ks)}, count(*) as n from {t}
       where {' and '.join(f'{k} is not null' for k in ks)} group by all)"""
     for t, ks in DUPLICATE_KEYS.items())
+
+
+def _null_profile_sql(table: str) -> str:
+    parts = []
+    for f in SCHEMAS[table].fields:
+        miss = f"{f.name} is null" + (f" or trim({f.name}) = ''"
+                                     if isinstance(f.dataType, T.StringType) else "")
+        parts.append(f"select '{table}' as table_name, '{f.name}' as column_name, count(*) as rows, "
+                     f"count(*) filter (where {miss}) as missing from {table}")
+    return " union all ".join(parts)
+
+
+NULL_PROFILE_SQL = f"""
+with m as ({' union all '.join(_null_profile_sql(t) for t in ('sales_orders', 'invoices', 'payments'))})
+select table_name, column_name, rows, missing, round(100.0 * missing / rows, 2) as missing_pct,
+       case when missing = 0 then 'NONE' when round(100.0 * missing / rows, 2) < 1 then 'LOW'
+            when round(100.0 * missing / rows, 2) < 5 then 'MEDIUM'
+            when round(100.0 * missing / rows, 2) < 20 then 'HIGH' else 'CRITICAL' end as band
+from m
+"""
+
+RELATIONSHIP_CHECK_SQL = " union all ".join(
+    f"""select '{relationship_name(c, cc, p)}' as relationship,
+       (select count(*) from (select distinct {', '.join(cc)} from {c}
+                              where {' and '.join(f'{x} is not null' for x in cc)})) as child_keys,
+       (select count(*) from (select distinct {', '.join(pc)} from {p})) as parent_keys,
+       count(*) as orphan_keys, coalesce(sum(n), 0) as orphan_rows,
+       case when count(*) = 0 then 'PASS' else 'FAIL' end as status
+from (select {', '.join(cc)}, count(*) as n from {c} k
+      where {' and '.join(f'{x} is not null' for x in cc)}
+        and not exists (select 1 from {p} q where {' and '.join(f'k.{a} = q.{b}' for a, b in zip(cc, pc))})
+      group by all)"""
+    for c, cc, p, pc in RELATIONSHIPS)
+
+SOURCE_FRESHNESS_SQL = f"""
+with l as ({' union all '.join(f"select '{t}' as table_name, '{cls}' as source_class, max({c}) as last_load from {t}" for t, (c, cls) in FRESHNESS.items())}),
+h as (select *, date_diff('hour', date_trunc('hour', last_load),
+                          timestamp '2025-01-01 00:00:00') as hours_since from l)
+select table_name, source_class, last_load, hours_since,
+       case when source_class = 'transactional' then
+                 case when hours_since <= 24 then 'Fresh' when hours_since <= 48 then 'Warning'
+                      else 'Stale' end
+            when source_class = 'master' then
+                 case when hours_since <= 48 then 'Fresh' when hours_since <= 72 then 'Warning'
+                      else 'Stale' end
+            else case when hours_since <= 72 then 'Fresh' else 'Warning' end end as status
+from h
+"""

@@ -64,3 +64,12 @@ def test_duplicate_summary_and_gaps_match_sql(spark, sf001):
                      Q.DUPLICATE_KEY_SUMMARY_SQL, sf001, list(Q.DUPLICATE_KEYS))
     assert_same_rows(O.o2c_enrichment_gaps(spark, sf001), O.ENRICHMENT_GAPS_SQL, sf001,
                      ["sales_orders", "invoices", "payments", "payment_terms", "customer_master"])
+
+
+def test_profiles_match_sql(spark, sf001):
+    tables = list(Q.FRESHNESS)
+    assert_same_rows(Q.null_profile_from_sources(spark, sf001), Q.NULL_PROFILE_SQL, sf001, tables)
+    assert_same_rows(Q.relationship_check_from_sources(spark, sf001), Q.RELATIONSHIP_CHECK_SQL,
+                     sf001, tables)
+    assert_same_rows(Q.source_freshness_from_sources(spark, sf001), Q.SOURCE_FRESHNESS_SQL, sf001,
+                     tables)
