@@ -1013,3 +1013,26 @@ select source_system, lookup, total_rows, failed_rows,
        round(100.0 * failed_rows / total_rows, 2) as failed_pct
 from g
 """
+
+CYCLE_ANALYSIS_SQL = f"""
+with r as ({RECON_SQL})
+select order_key, invoice_key, payment_key, source_system, customer_id, days_order_to_invoice,
+       days_invoice_to_payment, days_order_to_cash, days_past_due,
+       case when days_order_to_cash <= 30 then 'EXCELLENT' when days_order_to_cash <= 60 then 'GOOD'
+            when days_order_to_cash <= 90 then 'FAIR' else 'POOR' end as cycle_rating,
+       case when days_past_due <= 0 then 'CURRENT' when days_past_due <= 30 then 'DELINQUENT_1_30'
+            when days_past_due <= 60 then 'DELINQUENT_31_60'
+            when days_past_due <= 90 then 'DELINQUENT_61_90' else 'DELINQUENT_90_PLUS' end
+         as delinquency
+from r where reconciliation_status = 'CLOSED'
+"""
+
+EVENT_ANALYTICS_SQL = f"""
+with e as ({LIFECYCLE_EVENTS_SQL})
+select event_type, source_system, count(*) as events, count(distinct entity_id) as entities,
+       count(distinct customer_id) as customers, sum(amount)::decimal(38,2) as total_amount,
+       min(event_date) as first_event_date, max(event_date) as last_event_date,
+       count(distinct event_date) as active_days,
+       round(count(*)::double / count(distinct event_date), 2) as events_per_day
+from e group by all
+"""

@@ -763,3 +763,27 @@ select rank::int as rank, model_name, runs, failures, avg_s, min_s, max_s, total
          as priority
 from r where rank <= 20
 """
+
+TEST_SUMMARY_SQL = f"""
+with t as ({TEST_EXECUTIONS_SQL}),
+g as (select test_type, count(*) as total, count(*) filter (where test_status = 'PASS') as passed,
+             count(*) filter (where test_status = 'FAIL') as failed,
+             count(*) filter (where test_status = 'ERROR') as errored from t group by all)
+select *, round(100.0 * passed / total, 2) as pass_pct,
+       case when round(100.0 * passed / total, 2) = 100 then 'Excellent'
+            when round(100.0 * passed / total, 2) >= 95 then 'Good'
+            when round(100.0 * passed / total, 2) >= 90 then 'Fair' else 'Poor' end as health
+from g
+"""
+
+STALE_MODELS_SQL = f"""
+with e as ({MODEL_EXECUTIONS_SQL}),
+g as (select model_name, max(start_time) as last_built, count(*) as builds from e
+      where model_name is not null group by all)
+select *, date_diff('day', last_built::date, date '2025-01-01')::int as days_since,
+       case when date_diff('day', last_built::date, date '2025-01-01') > 30 then 'STALE'
+            when date_diff('day', last_built::date, date '2025-01-01') > 14 then 'AGING'
+            when date_diff('day', last_built::date, date '2025-01-01') > 7 then 'MODERATE'
+            else 'ACTIVE' end as age
+from g
+"""

@@ -479,3 +479,33 @@ select *, date_diff('day', last_used::date, date '2025-01-01')::int as idle_days
             else 'WRITE' end as permission_class
 from g
 """
+
+SPILL_ANALYSIS_SQL = """
+with q as (select distinct * from query_history),
+g as (select start_time::date as query_date, count(*) as queries,
+             count(*) filter (where bytes_spilled_to_local_storage > 0) as local_spill_queries,
+             count(*) filter (where bytes_spilled_to_remote_storage > 0) as remote_spill_queries,
+             sum(bytes_spilled_to_local_storage / 1073741824.0) as gb_local,
+             sum(bytes_spilled_to_remote_storage / 1073741824.0) as gb_remote,
+             round(100.0 * count(*) filter (where bytes_spilled_to_local_storage > 0
+                                            or bytes_spilled_to_remote_storage > 0) / count(*), 2)
+               as spill_share_pct
+      from q group by all)
+select *, case when gb_remote > 10 then 'CRITICAL' when gb_local > 50 then 'HIGH'
+               when spill_share_pct > 20 then 'MEDIUM' else 'OK' end as severity
+from g
+"""
+
+DDL_CHANGES_SQL = r"""
+with q as (select distinct * from query_history
+           where execution_status = 'SUCCESS'
+             and (query_type in ('DROP', 'TRUNCATE_TABLE', 'CREATE_TABLE') or query_type like 'ALTER%'))
+select query_id, start_time, user_name, role_name, query_type as operation,
+       upper(nullif(regexp_extract(query_text,
+             '(?i)\b(?:TABLE|VIEW)\s+(?:IF\s+(?:NOT\s+)?EXISTS\s+)?([A-Za-z0-9_$.]+)', 1), ''))
+         as object_name,
+       case when query_type = 'DROP' then 'CRITICAL'
+            when query_type in ('ALTER_TABLE_DROP_COLUMN', 'ALTER_TABLE_MODIFY_COLUMN') then 'HIGH'
+            when query_type like 'ALTER%' then 'MEDIUM' else 'LOW' end as severity
+from q
+"""

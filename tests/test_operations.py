@@ -102,3 +102,10 @@ def test_error_rate_and_recurring_errors_match_sql(spark, sf001):
                      sf001, ["query_history"])
     assert_same_rows(E.recurring_errors_from_sources(spark, sf001), E.RECURRING_ERRORS_SQL,
                      sf001, ["query_history"])
+
+
+def test_spill_and_ddl_match_sql(spark, sf001):
+    assert_same_rows(WL.spill_analysis_from_sources(spark, sf001), WL.SPILL_ANALYSIS_SQL, sf001,
+                     ["query_history"])
+    assert_same_rows(WL.ddl_changes_from_sources(spark, sf001), WL.DDL_CHANGES_SQL, sf001,
+                     ["query_history"])

@@ -94,3 +94,9 @@ def test_collection_and_uninvoiced_match_sql(spark, sf001):
                      sf001, O2C_TABLES)
     assert_same_rows(O.o2c_uninvoiced_orders_by_month(spark, sf001), O.UNINVOICED_BY_MONTH_SQL,
                      sf001, O2C_TABLES)
+
+
+def test_cycle_and_event_analytics_match_sql(spark, sf001):
+    assert_same_rows(O.o2c_cycle_analysis(spark, sf001), O.CYCLE_ANALYSIS_SQL, sf001, O2C_TABLES)
+    assert_same_rows(O.o2c_event_analytics(spark, sf001), O.EVENT_ANALYTICS_SQL, sf001,
+                     ["sales_orders", "invoices", "payments"])

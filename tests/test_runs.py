@@ -106,3 +106,10 @@ def test_daily_summary_and_ranking_match_sql(spark, sf001):
                      sf001, ["query_history"])
     assert_same_rows(R.model_runtime_ranking(spark, sf001), R.MODEL_RUNTIME_RANKING_SQL, sf001,
                      ["query_history"])
+
+
+def test_test_summary_and_stale_models_match_sql(spark, sf001):
+    assert_same_rows(R.test_summary_from_sources(spark, sf001), R.TEST_SUMMARY_SQL, sf001,
+                     ["query_history"])
+    assert_same_rows(R.stale_models_from_sources(spark, sf001), R.STALE_MODELS_SQL, sf001,
+                     ["query_history"])
