@@ -1036,3 +1036,44 @@ select event_type, source_system, count(*) as events, count(distinct entity_id)
        round(count(*)::double / count(distinct event_date), 2) as events_per_day
 from e group by all
 """
+
+COMPLETENESS_SCORE_SQL = f"""
+with r as ({RECON_SQL}),
+g as (select count(*) as total_rows,
+             100.0 * count(*) filter (where invoice_key <> 'NOT_INVOICED') / count(*) as inv,
+             100.0 * count(*) filter (where payment_key <> 'NOT_PAID') / count(*) as pay,
+             100.0 * count(*) filter (where customer_name is not null) / count(*) as cust,
+             100.0 * count(*) filter (where days_order_to_cash is not null) / count(*) as dso
+      from r)
+select total_rows, round(inv, 1) as invoice_rate_pct, round(pay, 1) as payment_rate_pct,
+       round(cust, 1) as customer_enrichment_pct, round(dso, 1) as dso_calculation_pct,
+       round(0.4 * cust + 0.3 * inv + 0.2 * pay + 0.1 * dso, 1) as completeness_score,
+       case when cust >= 95 then 'Excellent' when cust >= 90 then 'Good' when cust >= 80 then 'Fair'
+            else 'Poor' end as quality_grade
+from g
+"""
+
+RECONCILIATION_METRICS_SQL = f"""
+with r as ({RECON_SQL})
+select source_system, sum(order_amount_lcl)::decimal(38,2) as total_revenue,
+       avg(order_amount_lcl)::double as avg_order_value, count(distinct order_key) as order_count,
+       count(distinct invoice_key) as invoice_count, count(distinct payment_key) as payment_count,
+       count(distinct customer_id) as customer_count,
+       sum(outstanding_amount)::decimal(38,2) as total_outstanding,
+       sum(unbilled_amount)::decimal(38,2) as total_unbilled, avg(days_order_to_cash) as avg_dso,
+       median(days_order_to_cash)::double as median_dso,
+       avg(days_order_to_invoice) as avg_days_to_invoice,
+       avg(days_invoice_to_payment) as avg_days_to_pay, count(*) as row_count
+from r group by all
+"""
+
+AGING_DISTRIBUTION_SQL = f"""
+with r as ({RECON_SQL}),
+b as (select *, case when days_past_due <= 0 then '1. Current' when days_past_due <= 30 then '2. 1-30 Days'
+                     when days_past_due <= 60 then '3. 31-60 Days'
+                     when days_past_due <= 90 then '4. 61-90 Days' else '5. 90+ Days' end as aging_bucket
+      from r where invoice_key <> 'NOT_INVOICED' and reconciliation_status in ('NOT_PAID', 'OPEN'))
+select aging_bucket, count(*) as invoice_count, sum(outstanding_amount)::decimal(38,2) as total_outstanding,
+       round(avg(outstanding_amount::decimal(38,6)), 2)::decimal(38,2) as avg_outstanding
+from b group by all
+"""

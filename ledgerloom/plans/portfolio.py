@@ -536,3 +536,23 @@ select holding_date, client_id, mandate_type, aum, accounts, (aum - prev)::decim
        holding_date = last_day(holding_date) as month_end
 from l
 """
+
+ACCOUNT_DIMENSION_SQL = """
+select account_id, client_id, trim(client_name) as client_name, client_type, mandate_type,
+       base_currency, benchmark_id, inception_date,
+       (management_fee_bps / 100)::decimal(7,4) as fee_pct,
+       (2024 - year(inception_date))::int as account_age_years, is_active
+from fund_accounts
+"""
+
+HOLDINGS_AS_OF_SQL = f"""
+with v as ({HOLDINGS_VALUATION_SQL}),
+s as (select max(holding_date) as d from v where holding_date <= date '2024-12-31')
+select v.holding_date as snapshot_date, v.account_id, v.fund_id, f.client_id, f.mandate_type,
+       quantity, market_value_eur, cost_value_eur,
+       (market_value_eur - cost_value_eur)::decimal(19,2) as pnl,
+       case when cost_value_eur > 0
+            then round(100 * (market_value_eur - cost_value_eur)::double / cost_value_eur::double, 2)
+            else 0 end as pnl_pct
+from v join s on v.holding_date = s.d left join fund_accounts f on v.account_id = f.account_id
+"""

@@ -359,3 +359,25 @@ select customer_num_sk, source_system, update_ts as valid_from,
        mdm_customer_global_ultimate_duns
 from o window w as (partition by customer_num_sk, source_system order by update_ts)
 """
+
+AR_CUSTOMER_EXPOSURE_SQL = f"""
+with mart as ({AR_AGING_MART_SQL}),
+g as (select source_system, customer_num_sk, fiscal_period,
+             first(customer_class) as customer_class, count(*) as open_items,
+             sum(amount)::decimal(38,2) as open_amount, sum(current_amt)::decimal(38,2) as current_amt,
+             sum(past_due_amt)::decimal(38,2) as past_due_amt, max(days_late) as max_days_late
+      from mart group by source_system, customer_num_sk, fiscal_period)
+select *, case when open_amount <> 0 then past_due_amt::double / open_amount::double end
+          as past_due_share
+from g
+"""
+
+UNMAPPED_CUSTOMER_HIERARCHY_SQL = """
+with c as (select * from (select *, row_number() over (partition by customer_num_sk, source_system
+                                                       order by update_ts desc) rn
+                          from customer_master) where rn = 1)
+select customer_num_sk, source_system, customer_name, customer_country, update_ts
+from c
+where mdm_customer_global_ultimate_duns is null and mdm_customer_global_ultimate_name is null
+  and not coalesce(customer_type = 'I' or upper(trim(customer_name)) like '%INTERCO%', false)
+"""

@@ -100,3 +100,12 @@ def test_cycle_and_event_analytics_match_sql(spark, sf001):
     assert_same_rows(O.o2c_cycle_analysis(spark, sf001), O.CYCLE_ANALYSIS_SQL, sf001, O2C_TABLES)
     assert_same_rows(O.o2c_event_analytics(spark, sf001), O.EVENT_ANALYTICS_SQL, sf001,
                      ["sales_orders", "invoices", "payments"])
+
+
+def test_completeness_metrics_and_aging_match_sql(spark, sf001):
+    assert_same_rows(O.o2c_completeness_score(spark, sf001), O.COMPLETENESS_SCORE_SQL, sf001,
+                     O2C_TABLES)
+    assert_same_rows(O.o2c_reconciliation_metrics(spark, sf001), O.RECONCILIATION_METRICS_SQL,
+                     sf001, O2C_TABLES)
+    assert_same_rows(O.o2c_aging_distribution(spark, sf001), O.AGING_DISTRIBUTION_SQL, sf001,
+                     O2C_TABLES)

@@ -86,3 +86,10 @@ def test_account_performance_matches_sql(spark, sf001):
 def test_aum_time_series_matches_sql(spark, sf001):
     assert_same_rows(P.aum_time_series_from_sources(spark, sf001), P.AUM_TIME_SERIES_SQL, sf001,
                      ["holdings", "nav_prices", "fx_rates", "fund_accounts"])
+
+
+def test_dimension_and_snapshot_match_sql(spark, sf001):
+    assert_same_rows(P.account_dimension_from_sources(spark, sf001), P.ACCOUNT_DIMENSION_SQL,
+                     sf001, ["fund_accounts"])
+    assert_same_rows(P.portfolio_holdings_as_of(spark, sf001), P.HOLDINGS_AS_OF_SQL, sf001,
+                     ["holdings", "nav_prices", "fx_rates", "fund_accounts"])

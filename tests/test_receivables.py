@@ -98,3 +98,10 @@ def test_incremental_history_equals_full_rebuild(spark, sf001, scratch):
     L.load_customer_history(spark, sf001, target)  # rerun on the same extract
     assert sorted(map(tuple, table.read().collect()), key=str) == \
         sorted(map(tuple, second.collect()), key=str)
+
+
+def test_exposure_and_unmapped_match_sql(spark, sf001):
+    assert_same_rows(R.ar_customer_exposure(spark, sf001), R.AR_CUSTOMER_EXPOSURE_SQL, sf001,
+                     ["ar_items", "customer_master"])
+    assert_same_rows(R.unmapped_customer_hierarchy(spark, sf001),
+                     R.UNMAPPED_CUSTOMER_HIERARCHY_SQL, sf001, ["customer_master"])
