@@ -166,3 +166,23 @@ select usage_date, warehouse_name, queries, credits, cost_usd, gb_scanned, cost_
          as variance_pct
 from h
 """
+
+MONTHLY_COST_SQL = f"""
+with d as ({DAILY_WAREHOUSE_COST_SQL}),
+g as (select date_trunc('month', usage_date)::date as month, sum(cost_usd) as total_cost,
+             count(distinct usage_date) as usage_days from d group by all)
+select month, total_cost, usage_days, total_cost / usage_days as daily_avg,
+       round(100 * (total_cost / lag(total_cost) over (order by month) - 1), 2) as mom_change_pct,
+       case when total_cost > 200 then 'OVER_BUDGET' when total_cost > 100 then 'NEAR_BUDGET'
+            else 'WITHIN_BUDGET' end as budget_status
+from g
+"""
+
+COST_ANOMALIES_SQL = f"""
+with d as ({DAILY_WAREHOUSE_COST_SQL})
+select usage_date, warehouse_name, cost_usd, cost_7d_avg, variance_pct,
+       case when variance_pct > 100 then 'CRITICAL' when variance_pct > 50 then 'HIGH'
+            when variance_pct > 25 then 'MEDIUM' else 'LOW' end as severity,
+       case when variance_pct > 0 then 'SPIKE' else 'DROP' end as direction
+from d where usage_date between date '2024-12-29' and date '2024-12-31' and abs(variance_pct) > 25
+"""

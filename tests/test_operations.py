@@ -109,3 +109,10 @@ def test_spill_and_ddl_match_sql(spark, sf001):
                      ["query_history"])
     assert_same_rows(WL.ddl_changes_from_sources(spark, sf001), WL.DDL_CHANGES_SQL, sf001,
                      ["query_history"])
+
+
+def test_monthly_cost_and_anomalies_match_sql(spark, sf001):
+    assert_same_rows(C.monthly_cost_from_sources(spark, sf001), C.MONTHLY_COST_SQL, sf001,
+                     ["query_history"])
+    assert_same_rows(C.cost_anomalies_from_sources(spark, sf001), C.COST_ANOMALIES_SQL, sf001,
+                     ["query_history"])
