@@ -16,7 +16,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_lit, size_factor, tiers, round_double
-from .runs import (CREDIT_PRICE, NOW, build_executions, days_before, query_log, run_cost)
+from .runs import (CREDIT_PRICE, MODEL_EXECUTIONS_SQL, NOW, build_executions, days_before,
+                   query_log, run_cost)
 
 AS_OF = _dt.date(2024, 12, 31)
 MONTHLY_BUDGET = 100.0
@@ -186,3 +187,20 @@ select usage_date, warehouse_name, cost_usd, cost_7d_avg, variance_pct,
        case when variance_pct > 0 then 'SPIKE' else 'DROP' end as direction
 from d where usage_date between date '2024-12-29' and date '2024-12-31' and abs(variance_pct) > 25
 """
+
+COST_BY_MODEL_SQL = f"""
+with e as ({MODEL_EXECUTIONS_SQL}),
+c as (select *, runtime_s / 3600.0 * case warehouse_size
+               when 'X-Small' then 1 when 'Small' then 2 when 'Medium' then 4
+               when 'Large' then 8 when 'X-Large' then 16 when '2X-Large' then 32
+               when '3X-Large' then 64 when '4X-Large' then 128 else 1 end * 3.0 as cost
+      from e where start_time >= timestamp '2024-12-25 00:00:00'),
+g as (select model_name, count(*) as runs, sum(cost) as cost_usd, sum(rows_affected) as rws
+      from c group by all)
+select model_name, runs, cost_usd, cost_usd / runs as cost_per_run,
+       case when rws <> 0 then 1000 * cost_usd / rws end as cost_per_1k_rows,
+       dense_rank() over (order by cost_usd desc)::int as cost_rank,
+       case when cost_usd > 10 then 'HIGH' when cost_usd > 5 then 'MEDIUM' when cost_usd > 1 then 'LOW'
+            else 'MINIMAL' end as tier
+from g
+"""
