@@ -314,3 +314,18 @@ select rank::int as rank, category, error_code, message_prefix, total, last_7d,
             when active_days >= 2 then 'RECURRING' else 'ISOLATED' end as pattern_label
 from r where rank <= 20
 """
+
+FAILURE_COST_SQL = f"""
+with e as ({ERROR_CLASSIFICATION_SQL})
+select start_time::date as error_date, category, count(*) as failures,
+       sum(elapsed_ms / 3600000.0) as hours,
+       sum(elapsed_ms / 3600000.0 * case warehouse_size
+             when 'X-Small' then 1 when 'Small' then 2 when 'Medium' then 4 when 'Large' then 8
+             when 'X-Large' then 16 when '2X-Large' then 32 when '3X-Large' then 64
+             when '4X-Large' then 128 else 4 end) as credits,
+       sum(elapsed_ms / 3600000.0 * case warehouse_size
+             when 'X-Small' then 1 when 'Small' then 2 when 'Medium' then 4 when 'Large' then 8
+             when 'X-Large' then 16 when '2X-Large' then 32 when '3X-Large' then 64
+             when '4X-Large' then 128 else 4 end) * 3.0 as cost_usd
+from e group by all
+"""

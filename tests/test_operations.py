@@ -121,3 +121,8 @@ def test_monthly_cost_and_anomalies_match_sql(spark, sf001):
 def test_cost_by_model_matches_sql(spark, sf001):
     assert_same_rows(C.cost_by_model_from_sources(spark, sf001), C.COST_BY_MODEL_SQL, sf001,
                      ["query_history"])
+
+
+def test_failure_cost_matches_sql(spark, sf001):
+    assert_same_rows(E.failure_cost_from_sources(spark, sf001), E.FAILURE_COST_SQL, sf001,
+                     ["query_history"])
