@@ -21,9 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.session import fresh_location
-
-from .batches import keyed_texts, slices, table, utf8
+from .batches import keyed_texts, slices, stored, table, utf8
 from .components import connected_components
 from .words import mixed, shingles, words
 
@@ -125,13 +123,6 @@ def with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
             .join(values.select(F.col("key").alias("b"), F.col(column).alias("right")), "b"))
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """The rows, written to shared storage and read again: later steps reuse them and know their size."""
-    path = fresh_location(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of classes whose full shingle sets are similar, each class read from one of its texts."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
