@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.session import fresh_location
 
 SLICE_BYTES = 2_000_000
+MOST_SENT_ROWS = 2_000_000
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,6 +31,14 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def sent_if_small(keys: DataFrame) -> DataFrame:
+    """Stored rows of a few numbers, broadcast if there are at most two million (some 50 MB).
+
+    A join with texts then moves no text.  More keys are left to a shuffled join.
+    """
+    return F.broadcast(keys) if keys.count() <= MOST_SENT_ROWS else keys
+
+
 def keyed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 *more: Column) -> DataFrame:
     """The id and text columns alone, NULL texts as empty ones; other columns never clash."""

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import keyed_texts, slices, table
+from .batches import keyed_texts, sent_if_small, slices, stored, table
 
 EDIT_SHARE = 0.05
 LEAST_CHARACTERS = 25
@@ -160,5 +160,6 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no passage of the benchmark, with all their columns."""
-    found = benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id").cast("long") == F.col("_found"), "left_anti")
+    found = stored(benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct(),
+                   "contaminated")
+    return docs.join(sent_if_small(found), F.col("doc_id").cast("long") == F.col("_found"), "left_anti")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import keyed_texts, slices, stored, table, utf8
+from .batches import keyed_texts, sent_if_small, slices, stored, table, utf8
 from .components import connected_components
 from .words import mixed, shingles, words
 
@@ -127,7 +127,7 @@ def links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of classes whose full shingle sets are similar, each class read from one of its texts."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     rows = stored(classes.select("key", "row_hash").join(ids, "key"), "compared-classes")
-    sets = stored(texts.select("row_hash", "text").join(rows, "row_hash").select("key", "text")
+    sets = stored(texts.select("row_hash", "text").join(sent_if_small(rows), "row_hash").select("key", "text")
                   .mapInArrow(full_sets, "key long, shingles binary").dropDuplicates(["key"]), "shingle-sets")
     return stored(with_both(pairs, sets, "shingles").mapInArrow(similar, "a long, b long"), "links")
 
@@ -249,7 +249,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
         F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
     rows = stored(rows.where("n > 1 or not kept"), "dropped-rows")
     marked = docs.withColumn("_row", row)
-    single = marked.join(rows.select("_row"), "_row", "left_anti").drop("_row")
+    single = marked.join(sent_if_small(rows.select("_row")), "_row", "left_anti").drop("_row")
     repeated = rows.where("kept").select("_row")
     if repeated.isEmpty():
         return single
