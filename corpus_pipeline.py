@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import bpe, decontamination, pii, quality, text_dedup
-from ledgerloom.llm.batches import stored, table
+from ledgerloom.llm.batches import table
+from ledgerloom.session import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

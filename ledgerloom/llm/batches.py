@@ -14,8 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.session import fresh_location
-
 SLICE_BYTES = 2_000_000
 MOST_SENT_ROWS = 2_000_000
 
@@ -24,13 +22,6 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """The rows, written to shared storage and read again: later steps reuse them and know their size."""
-    path = fresh_location(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def sent_if_small(keys: DataFrame) -> DataFrame:
     """Stored rows of a few numbers, broadcast if there are at most two million (some 50 MB).
 

@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import keyed_texts, sent_if_small, slices, stored, table
+from ledgerloom.session import stored
+
+from .batches import keyed_texts, sent_if_small, slices, table
 
 EDIT_SHARE = 0.05
 LEAST_CHARACTERS = 25

@@ -21,7 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import keyed_texts, sent_if_small, slices, stored, table, utf8
+from ledgerloom.session import stored
+
+from .batches import keyed_texts, sent_if_small, slices, table, utf8
 from .components import connected_components
 from .words import mixed, shingles, words
 

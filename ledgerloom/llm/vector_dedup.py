@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.session import shared_dir
+from ledgerloom.session import stored
 
 from .batches import table
 from .components import connected_components
@@ -146,13 +146,12 @@ def near_duplicates(vectors: DataFrame, id_column: str, vector_column: str,
     values link with nothing, nor do vectors of different lengths; a NULL id has a NULL component and is
     kept.  Equal vectors are compared once, so any number of copies costs one vector's work.
     """
-    shared_dir(vectors.sparkSession)
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    distinct = distinct_vectors(rows).checkpoint()
+    distinct = stored(distinct_vectors(rows), "vectors")
     reach = float(np.sqrt(2 - 2 * cosine)) + SLACK
     cells = placed(distinct, pivots_of(distinct), reach)
-    links = (tiles(cells).groupBy("size", "cell", "i", "j")
-             .applyInArrow(joined(cosine), "a long, b long, links long").checkpoint())
+    links = stored(tiles(cells).groupBy("size", "cell", "i", "j")
+                   .applyInArrow(joined(cosine), "a long, b long, links long"), "vector-links")
     counts = links.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     component = connected_components(links.select("a", "b")).withColumnRenamed("id", "first")
     known = (distinct.withColumnRenamed("id", "first").join(counts, "first", "left")
