@@ -10,6 +10,7 @@ import datetime as _dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -158,36 +159,25 @@ def json_field(c: ColumnOrName, field: str) -> Column:
 
 
 def numbered_within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
-                    name: str = "row_number", partitions: int | None = None) -> DataFrame:
+                    name: str = "row_number") -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order_cols`` order within each ``keys`` group.
 
     Equal to ``row_number()`` over a window, but a group holding a large share
-    of all rows is not sent to one task: rows are range-partitioned on
-    (keys, order) so a large group spans several partitions, numbered
-    locally, and each partition's local numbers are shifted by the number of
-    the group's rows in earlier partitions.  That offset table has one row
-    per (partition, group) present, which is small next to the data.
-    ``order_cols`` must order the rows of a group totally (add a unique
-    tie-breaker).
+    of all rows is not sent to one task: ``order_cols`` begins with a date or
+    time, rows are numbered inside each (group, month), and a month's numbers
+    are shifted by the group's rows in earlier months.  The offsets take one
+    row per group and month.  ``order_cols`` must order the rows of a group
+    totally (add a unique tie-breaker).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = list(keys) + list(order_cols)
-    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-              .withColumn("__pid", F.spark_partition_id())
-              .withColumn("__mid", F.monotonically_increasing_id()))
-    # ids are consecutive within a partition, so (id - first id of the group in the
-    # partition) is the local position
-    firsts = ranged.groupBy("__pid", *keys).agg(F.min("__mid").alias("__first"),
-                                                 F.count(F.lit(1)).alias("__cnt"))
-    from pyspark.sql import Window as W
-    w = W.partitionBy(*keys).orderBy("__pid").rowsBetween(W.unboundedPreceding, -1)
-    offsets = (firsts.withColumn("__before", F.coalesce(F.sum("__cnt").over(w), F.lit(0)))
-               .select(F.col("__pid").alias("__opid"),
-                       *[F.col(k).alias(f"__ok{i}") for i, k in enumerate(keys)],
-                       "__first", "__before"))
-    cond = [F.col("__pid") == F.col("__opid")] + [
-        F.col(k).eqNullSafe(F.col(f"__ok{i}")) for i, k in enumerate(keys)]
-    j = ranged.join(offsets, cond, "inner")
-    num = (F.col("__mid") - F.col("__first") + 1 + F.col("__before")).cast("long")
-    return j.select(*df.columns, num.alias(name))
+    when = F.col(order_cols[0])
+    months = df.withColumn("__month", F.year(when) * 12 + F.month(when))
+    before = W.partitionBy(*keys).orderBy("__month").rowsBetween(W.unboundedPreceding, -1)
+    offsets = (months.groupBy(*keys, "__month").agg(F.count(F.lit(1)).alias("__count"))
+               .withColumn("__before", F.coalesce(F.sum("__count").over(before), F.lit(0)))
+               .select(*[F.col(k).alias(f"__offset_{i}") for i, k in enumerate(keys)],
+                       F.col("__month").alias("__offset_month"), "__before"))
+    same = [F.col(k).eqNullSafe(F.col(f"__offset_{i}")) for i, k in enumerate(keys)]
+    inside = W.partitionBy(*keys, "__month").orderBy(*order_cols)
+    return (months.withColumn("__inside", F.row_number().over(inside))
+            .join(offsets, same + [F.col("__month").eqNullSafe(F.col("__offset_month"))])
+            .select(*df.columns, (F.col("__inside") + F.col("__before")).cast("long").alias(name)))

@@ -20,16 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import ts_ntz
+from ..sources.tables import SchemaMismatch
 
 
 class DuplicateBatchKeys(ValueError):
     pass
 
 
-class SchemaMismatch(ValueError):
-    pass
-
-
 # --- writing ------------------------------------------------------------------
 
 def full_refresh(df: DataFrame, location: str, cluster_by: Sequence[str] | None = None,
@@ -438,7 +435,8 @@ def scd2_snapshot(history: DataFrame | None, current: DataFrame, keys: Sequence[
     closed = history.filter(~F.col("is_current"))
     o = openv.select(*keys, F.struct(*openv.columns).alias("o"))
     c = cur.select(*keys, F.struct(*cur.columns).alias("c"))
-    j = o.join(c, keys, "full")
+    last = history.groupBy(*keys).agg(F.max("version_number").alias("__last"))
+    j = o.join(c, keys, "full").join(last, keys, "left")
     is_new = F.col("o").isNull()
     vanished = F.col("c").isNull()
     changed = ~is_new & ~vanished & _changed(tracked, "o", "c")
@@ -452,7 +450,7 @@ def scd2_snapshot(history: DataFrame | None, current: DataFrame, keys: Sequence[
     opening = j.filter(is_new | changed).select(
         *[F.col(f"c.{k}").alias(k) for k in keys], now_col.alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        (F.coalesce(F.col("o.version_number"), F.lit(0)) + 1).alias("version_number"),
+        (F.coalesce(F.col("__last"), F.lit(0)) + 1).alias("version_number"),
         F.lit(True).alias("is_current"), F.lit("ACTIVE").alias("version_status"),
         *[F.col(f"c.{t}").alias(t) for t in tracked])
     cols = history.columns
@@ -464,37 +462,20 @@ def scd2_merge_changes(history: DataFrame | None, changes: DataFrame, keys: Sequ
                        tracked: Sequence[str], ts_col: str) -> DataFrame:
     """Maintain a type-2 history incrementally from change rows.
 
-    Stored versions are untouched except for keys that received change rows
-    later than their open version; those keys are rebuilt from their open
-    version plus the new rows, which closes the open version and opens new
-    ones on change.  Replaying the same change rows changes nothing.
+    Keys with change rows are rebuilt from their stored versions and the new
+    rows, so a row that arrives late opens its version where it belongs; other
+    keys keep their stored versions.  Replaying the same rows changes nothing.
     """
     keys = list(keys)
     if history is None:
         return scd2_from_changes(changes, keys, tracked, ts_col)
-    openv = history.filter(F.col("is_current"))
-    later = (changes.alias("n").join(openv.select(*keys, F.col("valid_from").alias("__vf")),
-                                     keys, "left")
-             .filter(F.col("__vf").isNull() | (F.col(ts_col) > F.col("__vf"))).drop("__vf"))
-    touched = later.select(*keys).distinct()
-    untouched = history.join(touched, keys, "left_anti")
-    # seed each touched key with its open version, then re-derive versions
-    seed = (openv.join(touched, keys, "left_semi")
-            .select(*keys, F.col("valid_from").alias(ts_col), *tracked,
-                    F.col("version_number").alias("__base")))
-    fresh = later.select(*keys, ts_col, *tracked).withColumn("__base", F.lit(None).cast("int"))
-    rebuilt = scd2_from_changes(seed.drop("__base").unionByName(fresh.drop("__base")),
+    touched = changes.select(*keys).distinct()
+    known = history.join(touched, keys, "left_semi").select(
+        *keys, F.col("valid_from").alias(ts_col), *tracked)
+    rebuilt = scd2_from_changes(known.unionByName(changes.select(*keys, ts_col, *tracked)),
                                 keys, tracked, ts_col)
-    base = seed.select(*keys, (F.col("__base") - 1).alias("__off"))
-    rebuilt = (rebuilt.join(base, keys, "left")
-               .withColumn("version_number",
-                           (F.col("version_number") + F.coalesce(F.col("__off"), F.lit(0)))
-                           .cast("int"))
-               .drop("__off"))
-    closed_old = history.join(touched, keys, "left_semi").filter(~F.col("is_current"))
-    cols = history.columns
-    return (untouched.select(*cols).unionByName(closed_old.select(*cols))
-            .unionByName(rebuilt.select(*cols)))
+    return (history.join(touched, keys, "left_anti").select(*history.columns)
+            .unionByName(rebuilt.select(*history.columns)))
 
 
 def scd2_dimension(history: DataFrame, keys: Sequence[str], active_col: str | None = None

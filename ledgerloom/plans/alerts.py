@@ -188,7 +188,7 @@ def evaluate_alerts(frames: dict[str, DataFrame], now=NOW) -> DataFrame:
         rule(frames["runtime_regressions"], "runtime_regression", "PERFORMANCE",
              F.col("model_name"), F.col("increase_pct"), F.col("severity"), 20.0,
              "model runtime regressed against its baseline"),
-        rule(frames["model_runtime_ranking"].filter(F.col("avg_s") > 300), "model_runtime_high",
+        rule(frames["model_runtimes"].filter(F.col("avg_s") > 300), "model_runtime_high",
              "PERFORMANCE", F.col("model_name"), F.col("avg_s"), lit("HIGH"), 300.0,
              "model average runtime above 5 minutes"),
         rule(frames["load_efficiency"].filter(F.col("tier") == "VERY_SLOW"), "inefficient_load",
@@ -316,9 +316,9 @@ def alert_frames(spark, root) -> dict[str, DataFrame]:
         "cost_by_model": cost.cost_by_model(execs),
         "monthly_cost": cost.monthly_cost(daily),
         "queue_analysis": workload.queue_analysis(qh),
-        "long_queries": workload.long_queries(qh),
+        "long_queries": qh.withColumn("elapsed_s", F.col("total_elapsed_time") / 1000.0),
         "runtime_regressions": runs.runtime_regressions(execs),
-        "model_runtime_ranking": runs.runtime_ranking(execs),
+        "model_runtimes": runs.model_runtimes(execs),
         "load_efficiency": runs.load_efficiency(execs),
         "ddl_changes": workload.ddl_changes(qh),
         "test_coverage": runs.test_coverage(execs, runs.test_runs(qh)),

@@ -138,7 +138,9 @@ def load_daily_facts(spark: SparkSession, root: str, target: str, as_of=O.AS_OF,
                      days: int = 3) -> str:
     """Replace stored facts of the window that the batch carries; partitioned by date."""
     table = TableVersions(spark, target)
-    batch = O.o2c_daily_facts(spark, root)
+    src = Sources(spark, root)
+    batch = O.daily_facts(src.raw("sales_orders"), src.raw("invoices"), src.raw("payments"),
+                          src.raw("payment_terms"), as_of, days)
     lo = F.date_sub(date_lit(as_of), days)
     in_window = F.col("business_date") >= lo
     nxt = delete_insert(table.read(), batch, O.RECON_KEY, in_window)

@@ -281,16 +281,17 @@ def run_log_report(parsed: DataFrame, run_log: DataFrame, keys: Sequence[str] =
 
 def close_runs(run_log: DataFrame, model_log: DataFrame, now=NOW) -> DataFrame:
     """Close each run: duration, status FAILED if any FAIL, else ERROR if any ERROR, else
-    SUCCESS; counts of models run, succeeded, failed and skipped."""
+    SUCCESS; counts of models run, succeeded, failed (FAIL or ERROR) and skipped."""
     st = F.col("status")
     m = model_log.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("models_run"), count_if(st == "SUCCESS").alias("models_success"),
-        count_if(st == "FAIL").alias("models_failed"), count_if(st == "ERROR").alias("__errors"),
+        count_if(st.isin("FAIL", "ERROR")).alias("models_failed"),
+        count_if(st == "ERROR").alias("__errors"),
         count_if(st == "SKIPPED").alias("models_skipped"), F.max("ended_at").alias("__last_end"))
     t = ts_ntz(as_datetime(now))
     j = run_log.join(m, "run_id", "left")
     ended = F.coalesce(F.col("__last_end"), t)
-    status = (F.when(F.col("models_failed") > 0, "FAILED").when(F.col("__errors") > 0, "ERROR")
+    status = (F.when(F.col("models_failed") > F.col("__errors"), "FAILED").when(F.col("__errors") > 0, "ERROR")
               .otherwise("SUCCESS"))
     return j.select(*[c for c in run_log.columns if c not in ("run_ended_at", "run_status")],
                     ended.alias("run_ended_at"),

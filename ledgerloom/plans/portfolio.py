@@ -43,9 +43,17 @@ POSITION_KEY = ["holding_date", "account_id", "fund_id"]
 
 
 def exact_value(quantity: Column, price: Column, rate: Column) -> Column:
-    """round(quantity x price x rate, 2) computed without intermediate rounding."""
-    qp = (quantity.cast("decimal(18,6)") * price.cast("decimal(18,6)")).cast("decimal(26,12)")
-    return F.round(qp * rate.cast("decimal(11,8)"), 2).cast("decimal(18,2)")
+    """round(quantity x price x rate, 2) computed without intermediate rounding.
+
+    The whole and the fractional part of quantity x price are converted apart, since
+    the product of all three has more digits than a decimal holds.
+    """
+    local = quantity.cast("decimal(18,6)") * price.cast("decimal(18,6)")
+    whole = F.floor(local)
+    rate = rate.cast("decimal(18,8)")
+    converted = ((whole.cast("decimal(19,0)") * rate).cast("decimal(24,8)")
+                 + (local - whole).cast("decimal(12,12)") * rate)
+    return F.round(converted, 2).cast("decimal(18,2)")
 
 
 def latest_nav(nav: DataFrame) -> DataFrame:

@@ -19,9 +19,8 @@ from pyspark.sql import types as T
 
 from ..functions.columns import as_datetime, count_if, ratio_pct, ts_ntz, round_double
 from ..operators import checks as C
-from ..operators.maintenance import SchemaMismatch
 from ..sources.schemas import COPY_KEYS, SCHEMAS
-from ..sources.tables import Sources, read_table, table_path
+from ..sources.tables import Sources, enforce_schema, read_table, table_path
 from . import order_to_cash as O2C
 
 NOW = _dt.datetime(2025, 1, 1)
@@ -271,16 +270,6 @@ BUSINESS_DATE = {"sales_orders": "order_date", "invoices": "invoice_date",
                  "payments": "payment_date"}
 
 
-def enforce_schema(spark: SparkSession, root: str, name: str) -> None:
-    """Fail when an extract lacks a declared column or stores it with another type."""
-    actual = {f.name: f.dataType for f in spark.read.parquet(table_path(root, name)).schema.fields}
-    declared = SCHEMAS[name]
-    missing = [f.name for f in declared.fields if f.name not in actual]
-    wrong = [f.name for f in declared.fields if f.name in actual and actual[f.name] != f.dataType]
-    if missing or wrong:
-        raise SchemaMismatch(f"{name}: missing columns {missing}, wrong types {wrong}")
-
-
 def ingest_outcomes(src: Sources) -> dict[str, DataFrame]:
     """Per extract: distinct rows with their copy count and first failing reason.
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (as_datetime, count_if, json_field, numbered_within, ratio_pct,
                                  size_factor, tiers, ts_ntz, round_double)
-from ..session import shared_dir
-from ..sources.tables import Sources
+from ..session import stored
+from ..sources.tables import Sources, distinct_rows
 
 NOW = _dt.datetime(2025, 1, 1)
 CREDIT_PRICE = 3.0
@@ -150,13 +150,18 @@ PERFORMANCE_TIERS = ((300, "CRITICAL"), (60, "SLOW"), (10, "MODERATE"))
 PRIORITY_TIERS = ((3600, "HIGH"), (600, "MEDIUM"))
 
 
-def runtime_ranking(execs: DataFrame, now=NOW, days: int = 7, k: int = 20) -> DataFrame:
-    """The ``k`` slowest models by average runtime with tier and priority."""
+def model_runtimes(execs: DataFrame, now=NOW, days: int = 7) -> DataFrame:
+    """Runs, failures and runtimes of each model."""
     e = execs.filter(F.col("start_time") >= days_before(now, days))
-    g = e.groupBy("model_name").agg(
+    return e.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("runs"), count_if(F.col("status") == "FAIL").alias("failures"),
         F.avg("runtime_s").alias("avg_s"), F.min("runtime_s").alias("min_s"),
         F.max("runtime_s").alias("max_s"), F.sum("runtime_s").alias("total_s"))
+
+
+def runtime_ranking(execs: DataFrame, now=NOW, days: int = 7, k: int = 20) -> DataFrame:
+    """The ``k`` slowest models by average runtime with tier and priority."""
+    g = model_runtimes(execs, now, days)
     order = [F.col("avg_s").desc(), F.col("model_name").asc_nulls_last()]
     top = g.orderBy(*order).limit(k)
     return top.select(
@@ -380,51 +385,31 @@ def model_dependencies(execs: DataFrame) -> DataFrame:
                       cx.alias("complexity"))
 
 
-def lineage_depth(deps: DataFrame, max_rounds: int = 64) -> DataFrame:
+def lineage_depth(deps: DataFrame) -> DataFrame:
     """Depth, upstream count and root/leaf flags of every table in the build lineage.
 
-    Reachability is grown by repeated joins of the edge list (one join per
-    path length, until nothing new is found); the edge list is one row per
-    (source, target) table pair, bounded by the catalogue, not by log
-    volume.  Each round checkpoints its result so the plan stays short.
+    Paths double in length each round until no new one is found, so a chain of
+    any length takes a logarithmic number of joins.  The edge list is one row per
+    (source, target) table pair, bounded by the catalogue, not by log volume.
+    Each round stores its result so the plan stays short.
     Nodes on or downstream of a cycle get a NULL depth.
     """
-    spark = deps.sparkSession
-    shared_dir(spark)
-    edges = (deps.select(F.explode("sources").alias("src"), F.col("target").alias("dst"))
-             .distinct().checkpoint())
+    edges = stored(deps.select(F.explode("sources").alias("src"), F.col("target").alias("dst"))
+                   .distinct(), "lineage")
     nodes = (edges.select(F.col("src").alias("node"))
              .union(edges.select(F.col("dst").alias("node")))
              .union(deps.select(F.col("target").alias("node"))).distinct())
-    reach = edges
-    for _ in range(max_rounds):
-        step = (reach.alias("r").join(edges.alias("e"), F.col("r.dst") == F.col("e.src"))
-                .select(F.col("r.src").alias("src"), F.col("e.dst").alias("dst")))
-        nxt = reach.union(step).distinct().checkpoint()
-        if nxt.count() == reach.count():
-            reach = nxt
-            break
-        reach = nxt
+    reach = longest_paths(edges, with_length=False)
     cyclic = reach.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("c"))
     tainted = (cyclic.select(F.col("c").alias("node"))
                .union(reach.join(cyclic, reach["src"] == cyclic["c"])
-                      .select(F.col("dst").alias("node"))).distinct()
-               .withColumn("__cyc", F.lit(True)))
-    # longest path from a root: relax depth(n) = 1 + max depth(src) until stable
+                      .select(F.col("dst").alias("node"))).distinct())
     clean_edges = (edges.join(tainted.withColumnRenamed("node", "src"), "src", "left_anti")
                    .join(tainted.withColumnRenamed("node", "dst"), "dst", "left_anti"))
-    depth = nodes.join(tainted, "node", "left_anti").withColumn("depth", F.lit(0))
-    for _ in range(max_rounds):
-        d = (clean_edges.join(depth.withColumnRenamed("node", "src"), "src")
-             .groupBy("dst").agg((F.max("depth") + 1).alias("__d")))
-        nxt = (depth.join(d, depth["node"] == d["dst"], "left")
-               .select("node", F.greatest("depth", F.coalesce("__d", F.lit(0))).alias("depth"))
-               .checkpoint())
-        changed = (nxt.alias("a").join(depth.alias("b"), "node")
-                   .filter(F.col("a.depth") != F.col("b.depth")).limit(1).count())
-        depth = nxt
-        if not changed:
-            break
+    longest = (longest_paths(clean_edges, with_length=True).groupBy(F.col("dst").alias("node"))
+               .agg(F.max("length").alias("depth")))
+    depth = (nodes.join(tainted, "node", "left_anti").join(longest, "node", "left")
+             .select("node", F.coalesce("depth", F.lit(0)).alias("depth")))
     upstream = reach.groupBy(F.col("dst").alias("node")).agg(
         F.count_distinct("src").alias("upstream"))
     has_in = edges.select(F.col("dst").alias("node")).distinct().withColumn("__in", F.lit(True))
@@ -437,6 +422,21 @@ def lineage_depth(deps: DataFrame, max_rounds: int = 64) -> DataFrame:
                     F.col("__out").isNull().alias("is_leaf")))
 
 
+def longest_paths(edges: DataFrame, with_length: bool) -> DataFrame:
+    """(src, dst, length) for every pair that a path connects; edges without cycles if lengths count."""
+    paths, before = edges.select("src", "dst", F.lit(1).alias("length")), None
+    while True:
+        left, right = paths.alias("l"), paths.alias("r")
+        longer = left.join(right, F.col("l.dst") == F.col("r.src")).select(
+            "l.src", "r.dst", (F.col("l.length") + F.col("r.length")).alias("length"))
+        length = F.max("length") if with_length else F.lit(1)
+        paths = stored(paths.union(longer).groupBy("src", "dst").agg(length.alias("length")), "lineage")
+        now = paths.agg(F.count(F.lit(1)), F.sum("length")).first()
+        if now == before:
+            return paths
+        before = now
+
+
 def tagged_statements(qh: DataFrame) -> DataFrame:
     """Statements of scheduled transformation runs, from their JSON query tag."""
     tag = F.col("query_tag")
@@ -620,11 +620,11 @@ def model_lineage_depth(spark, root):
 
 
 def transform_run_history(spark, root):
-    return run_history(tagged_statements(query_log(spark, root)))
+    return run_history(tagged_log(spark, root))
 
 
 def retry_candidates_from_sources(spark, root):
-    st = tagged_statements(query_log(spark, root))
+    st = tagged_log(spark, root)
     return retry_candidates(st, run_history(st))
 
 
@@ -637,8 +637,13 @@ def stale_models_from_sources(spark, root):
     return stale_models(executions_from_sources(spark, root))
 
 
+def tagged_log(spark, root) -> DataFrame:
+    """Distinct tagged statements; untagged rows go before the dedupe."""
+    return distinct_rows(tagged_statements(Sources(spark, root).raw("query_history")), "query_history")
+
+
 def model_log_summary_from_sources(spark, root):
-    return model_log_summary(tagged_statements(query_log(spark, root)))
+    return model_log_summary(tagged_log(spark, root))
 
 
 MODEL_EXECUTIONS_SQL = r"""

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time and splits skewed join
@@ -62,6 +62,17 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """The rows, written to shared storage and read again.
+
+    Later steps reuse them, plans start anew, and the planner knows their size; after ``checkpoint`` it
+    would go on with the estimate of the plan so far, which overflows when a loop joins its own result.
+    """
+    path = fresh_location(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def strip_scheme(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 

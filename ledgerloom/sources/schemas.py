@@ -1,8 +1,8 @@
 """Declared schemas of the raw finance and operations tables.
 
-Reading with a declared schema (instead of inferring one) makes a missing
-column or a changed type fail fast at the scan, and lets Spark skip the
-footer-merging pass over many files.
+Scans use a declared schema instead of an inferred one; ``sources.tables``
+compares it with the stored one first, as Spark alone would read a missing
+column as NULL.
 """
 
 from __future__ import annotations
@@ -145,7 +145,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # Columns whose equal values mark rows as exact copies of one another; a
 # dedupe on these columns equals a whole-row distinct but shuffles only the
-# key columns' hash, not every column.
+# key columns' hash, with the other columns in use alongside.
 COPY_KEYS: dict[str, list[str]] = {
     "customer_master": ["customer_num_sk", "source_system", "update_ts"],
     "sales_orders": ["source_system", "order_id", "order_line", "changed_date"],
@@ -158,5 +158,7 @@ COPY_KEYS: dict[str, list[str]] = {
     "fund_transactions": ["transaction_id", "updated_ts"],
     "nav_prices": ["fund_id", "price_date", "created_ts"],
     "fx_rates": ["from_currency", "to_currency", "rate_date"],
-    "query_history": ["query_id"],
+    # more than the id, so that filters on the others pass below the dedupe and reach the scan
+    "query_history": ["query_id", "start_time", "query_type", "execution_status", "database_name",
+                      "user_name", "warehouse_name"],
 }

@@ -11,6 +11,7 @@ of all copies is collapsed inside each input task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from .schemas import COPY_KEYS, SCHEMAS
 
@@ -19,8 +20,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+class SchemaMismatch(ValueError):
+    """A stored table lacks a declared column or has it in another type."""
+
+
+def enforce_schema(spark: SparkSession, root: str, name: str) -> None:
+    """Fail when a table lacks a declared column or stores it with another type."""
+    actual = {f.name: f.dataType for f in spark.read.parquet(table_path(root, name)).schema.fields}
+    declared = SCHEMAS[name].fields
+    missing = [f.name for f in declared if f.name not in actual]
+    wrong = [f.name for f in declared if f.name in actual and not same_type(actual[f.name], f.dataType)]
+    if missing or wrong:
+        raise SchemaMismatch(f"{name}: missing columns {missing}, wrong types {wrong}")
+
+
+def same_type(stored: T.DataType, declared: T.DataType) -> bool:
+    """Equal types; whether stored times count as zone-less is the session's setting."""
+    times = (T.TimestampType, T.TimestampNTZType)
+    return stored == declared or isinstance(stored, times) and isinstance(declared, times)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan ``name`` under ``root`` with its declared schema."""
+    """Scan ``name`` under ``root`` with its declared schema, which the stored one must match."""
+    enforce_schema(spark, root, name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

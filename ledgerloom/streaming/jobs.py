@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from ..operators.maintenance import TableVersions
 from ..plans.order_to_cash import event_id
 from ..sources.schemas import QUERY_HISTORY, SALES_ORDERS, SCHEMAS
+from ..sources.tables import enforce_schema
 
 END_OF_INPUT = _dt.datetime(2200, 1, 1)
 CONTROL_SCHEMA = T.StructType([T.StructField("event_time", T.TimestampType())])
@@ -46,6 +47,7 @@ def stream_source_path(spark: SparkSession, root: str, name: str) -> str:
 
 def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None
                 ) -> DataFrame:
+    enforce_schema(spark, root, name)
     r = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
