@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from ..functions.columns import as_datetime, count_if, ratio_pct, ts_ntz, round_double
 from ..operators import checks as C
 from ..sources.schemas import COPY_KEYS, SCHEMAS
-from ..sources.tables import Sources, enforce_schema, read_table, table_path
+from ..sources.tables import Sources, enforce_schema
 from . import order_to_cash as O2C
 
 NOW = _dt.datetime(2025, 1, 1)
