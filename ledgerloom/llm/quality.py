@@ -22,6 +22,7 @@ from .batches import slices, table, utf8
 from .words import words
 
 MOST_LABELLED = 20_000
+TRAINING_PARTS = 2
 TREES, DEPTH = 30, 3
 PENALTY = 0.002
 LEAST_SCORE = 0.3
@@ -128,8 +129,9 @@ def trained(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Ru
               .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
               .agg(F.max("quality").cast("double").alias("label")))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    # ids and labels of a bounded sample
-    rows = with_statistics(texts.join(F.broadcast(chosen), "doc_id")).select("_statistics", "label").persist()
+    # ids and labels of a bounded sample; its numbers go to few partitions, as each training step reads all
+    rows = (with_statistics(texts.join(F.broadcast(chosen), "doc_id")).select("_statistics", "label")
+            .repartition(TRAINING_PARTS).persist())
     try:
         kinds = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
         if len(kinds) < 2:
