@@ -7,7 +7,7 @@ what survives is verified on the full shingle sets.
 
 A band's bucket may hold many texts, so pairs within it are not listed.  First every member is compared
 with one of them; what that links is one component.  Only members outside a bucket's main component are
-then compared with the rest of it, in tiles of bounded size that put out just the likely pairs.
+then compared with the rest of it, in tiles of bounded size that put out just the links between components.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ HASHES = BANDS * ROWS
 BATCH = 16
 MISS = 1e-5
 TILE = 2048
+TILE_SHINGLES = 1 << 20
 
 _seeds = mixed(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)).astype(np.uint32)
 FACTORS, OFFSETS = _seeds[:HASHES] | np.uint32(1), _seeds[HASHES:]
@@ -125,72 +126,122 @@ def with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
             .join(values.select(F.col("key").alias("b"), F.col(column).alias("right")), "b"))
 
 
-def links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs of classes whose full shingle sets are similar, each class read from one of its texts."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    rows = stored(classes.select("key", "row_hash").join(ids, "key"), "compared-classes")
-    sets = stored(texts.select("row_hash", "text").join(sent_if_small(rows), "row_hash").select("key", "text")
+def shingle_sets(keys: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(key, shingles) of the classes of these keys, each read from one of its texts."""
+    rows = stored(classes.select("key", "row_hash").join(keys, "key"), "compared-classes")
+    return stored(texts.select("row_hash", "text").join(sent_if_small(rows), "row_hash").select("key", "text")
                   .mapInArrow(full_sets, "key long, shingles binary").dropDuplicates(["key"]), "shingle-sets")
+
+
+def links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs of classes whose full shingle sets are similar."""
+    sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), classes, texts)
     return stored(with_both(pairs, sets, "shingles").mapInArrow(similar, "a long, b long"), "links")
 
 
-def tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of each tile, from rows sorted by tile."""
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, sorted by tile, in batches that part no tile."""
     rest: pa.RecordBatch | None = None
     for batch in batches:
         batch = batch if rest is None else pa.concat_batches([rest, batch])
         marks = batch.column("tile").to_numpy()
         cut = int(np.searchsorted(marks, marks[-1])) if len(marks) else 0
-        yield from compared(batch.slice(0, cut))
+        if cut:
+            yield batch.slice(0, cut)
         rest = batch.slice(cut)
-    if rest is not None:
-        yield from compared(rest)
+    if rest is not None and rest.num_rows:
+        yield rest
+
 
+def likely_pairs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of likely pairs of different components within each tile.
 
-def compared(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    marks, keys, parts = (rows.column(c).to_numpy() for c in ("tile", "key", "component"))
-    left = rows.column("left").to_numpy(zero_copy_only=False)
+    A pair counts in the first band that both signatures share, and once if both sides hold it.
+    """
+    marks, keys, parts, bands = (rows.column(c).to_numpy() for c in ("tile", "key", "component", "band"))
+    left, outside = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("left", "outside"))
     own = signatures(rows.column("signature"))
-    cuts = np.flatnonzero(np.append(True, marks[1:] != marks[:-1])) if len(marks) else np.zeros(0, int)
+    cuts = np.flatnonzero(np.append(True, marks[1:] != marks[:-1]))
     for start, stop in zip(cuts, np.append(cuts[1:], len(marks))):
         x, y = (start + np.flatnonzero(left[start:stop] == side) for side in (True, False))
-        for k in range(0, len(x), 64):
-            a, b = (p.ravel() for p in np.meshgrid(x[k:k + 64], y, indexing="ij"))
-            apart = parts[a] != parts[b]
-            a, b = a[apart], b[apart]
+        for k in range(0, len(x), 16):
+            a, b = (p.ravel() for p in np.meshgrid(x[k:k + 16], y, indexing="ij"))
+            open_pairs = (parts[a] != parts[b]) & (~outside[b] | (keys[a] < keys[b]))
+            a, b = a[open_pairs], b[open_pairs]
             near = likely(own[a], own[b])
-            if len(near):
-                a, b = keys[a[near]], keys[b[near]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
-                                                 names=["a", "b"])
-
-
-def remaining_pairs(members: DataFrame, components: DataFrame, classes: DataFrame) -> DataFrame:
-    """Likely pairs that share a bucket but not a component.
+            a, b = a[near], b[near]
+            shared = (own[a] == own[b]).reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+            yield a[shared == bands[a]], b[shared == bands[a]]
+
+
+def in_likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in whole_tiles(batches):
+        found = np.zeros(rows.num_rows, bool)
+        for a, b in likely_pairs(rows):
+            found[a] = found[b] = True
+        yield rows.filter(pa.array(found))
+
+
+def tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join the components of each tile, confirmed on the full sets; no more than it takes."""
+    for rows in whole_tiles(batches):
+        keys = rows.column("key").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingles")]
+        distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        sets = np.split(codes, np.cumsum([len(x) for x in sets])[:-1])
+        seen = np.zeros(len(distinct), bool)
+        group = np.unique(rows.column("component").to_numpy(), return_inverse=True)[1]
+        links = []
+        for lefts, rights in likely_pairs(rows):
+            for x in np.unique(lefts):
+                seen[sets[x]] = True
+                for y in rights[lefts == x]:
+                    if group[x] != group[y]:
+                        both = np.count_nonzero(seen[sets[y]])
+                        if SIMILAR[1] * both >= SIMILAR[0] * (len(sets[x]) + len(sets[y]) - both):
+                            links.append((keys[x], keys[y]))
+                            group[group == group[y]] = group[x]
+                seen[sets[x]] = False
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+def remaining_links(members: DataFrame, components: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between members of a bucket that are not yet in one component.
 
     Members of a bucket's largest component needn't be compared with one another, so each pair has a
     member outside it.  Those members go to the left side of the bucket's tiles, all to the right side.
+    Pairs are never listed: tiles first put out the members that have a likely partner, and then,
+    given their full sets, the links.
     """
     placed = (members.join(components, "key", "left")
-              .withColumn("component", F.coalesce("component_id", "key")).select("bucket", "key", "component"))
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    buckets = (parts.groupBy("bucket").agg(F.sum("n").alias("all"), F.count("*").alias("parts"),
-                                           F.max(F.struct("n", "component")).alias("main"))
-               .where("parts > 1")
-               .select("bucket", F.col("main.component").alias("main"),
-                       F.ceil((F.col("all") - F.col("main.n")) / TILE).cast("int").alias("rows"),
-                       F.ceil(F.col("all") / TILE).cast("int").alias("columns")))
-    open_members = placed.join(buckets, "bucket")
+              .withColumn("component", F.coalesce("component_id", "key"))
+              .select("bucket", "band", "key", "n_shingles", "component"))
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    pieces = F.ceil(F.greatest(F.col("n") / TILE, F.col("size") / TILE_SHINGLES)).cast("int")
+    buckets = (parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("size").alias("size"),
+                                           F.count("*").alias("parts"),
+                                           F.max(F.struct("n", "component", "size")).alias("main"))
+               .where("parts > 1").withColumn("columns", pieces)
+               .withColumn("n", F.col("n") - F.col("main.n")).withColumn("size", F.col("size") - F.col("main.size"))
+               .select("bucket", F.col("main.component").alias("main"), pieces.alias("rows"), "columns"))
+    open_members = placed.join(buckets, "bucket").withColumn("outside", F.col("component") != F.col("main"))
     spread = F.xxhash64("key")
-    left = (open_members.where("component <> main").withColumn("i", F.pmod(spread, "rows"))
+    left = (open_members.where("outside").withColumn("i", F.pmod(spread, "rows"))
             .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("columns") - 1))).withColumn("left", F.lit(True)))
     right = (open_members.withColumn("j", F.pmod(spread, "columns"))
              .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("rows") - 1))).withColumn("left", F.lit(False)))
     tile = F.xxhash64("bucket", F.col("i").cast("int"), F.col("j").cast("int")).alias("tile")
-    rows = left.select(tile, "left", "key", "component").unionAll(right.select(tile, "left", "key", "component"))
-    return (rows.join(classes.select("key", "signature"), "key").repartition("tile").sortWithinPartitions("tile")
-            .select("tile", "left", "key", "component", "signature")
-            .mapInArrow(tile_pairs, "a long, b long").distinct())
+    columns = [tile, "band", "left", "outside", "key", "component"]
+    rows = (left.select(columns).unionAll(right.select(columns)).join(classes.select("key", "signature"), "key")
+            .select("tile", "band", "left", "outside", "key", "component", "signature"))
+    found = stored(by_tile(rows).mapInArrow(in_likely_pairs, rows.schema), "likely-members")
+    sets = shingle_sets(found.select("key").distinct(), classes, texts)
+    return stored(by_tile(found.join(sets, "key")).mapInArrow(tile_links, "a long, b long"), "links")
+
+
+def by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition("tile").sortWithinPartitions("tile")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -208,10 +259,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                                  "signature binary"), "sketches")
     classes = stored(sketches.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("least_id"), F.min("row_hash").alias("row_hash"),
-        F.first("signature").alias("signature")), "classes")
+        F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "classes")
     buckets = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.xxhash64(
         band, F.substring(F.col("signature"), band * (4 * ROWS) + 1, F.lit(4 * ROWS))))
-    banded = classes.select("key", F.explode(buckets).alias("bucket"))
+    banded = classes.select("key", "n_shingles", F.posexplode(buckets).alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.min("key").alias("first"), F.max("key").alias("last"))
     members = stored(banded.join(shared.where("first < last").drop("last"), "bucket"), "buckets")
 
@@ -219,12 +270,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = stored(with_both(pairs, classes, "signature").mapInArrow(unpruned, "a long, b long"), "pairs")
     found = links(pairs, classes, texts)
     components = stored(connected_components(found).withColumnRenamed("id", "key"), "components")
-    rest = stored(remaining_pairs(members, components, classes), "pairs")
+    rest = remaining_links(members, components, classes, texts)
     if not rest.isEmpty():
         # with the components as edges, as they stand for all links found before
         earlier = components.select(F.col("key").alias("a"), F.col("component_id").alias("b"))
-        found = earlier.unionAll(links(rest, classes, texts))
-        components = connected_components(found).withColumnRenamed("id", "key")
+        components = connected_components(earlier.unionAll(rest)).withColumnRenamed("id", "key")
 
     named = (classes.select("key", "least_id").join(components, "key", "left")
              .withColumn("component", F.coalesce("component_id", "key")).drop("component_id"))

@@ -100,6 +100,29 @@ def test_near_duplicate_texts(spark, sentences):
     assert sorted(r.doc_id or 0 for r in text_dedup.one_of_each(docs).collect()) == [0, 1, 90, 91, 92, 93, 100, 111]
 
 
+def test_variants_of_one_text_group_as_all_pairs_would(spark, monkeypatch):
+    monkeypatch.setattr(text_dedup, "TILE", 40)
+    chance = random.Random(5)
+    base = [f"word{k}" for k in range(120)]
+    texts = []
+    for _ in range(240):  # invented variants, many of them just too different to link
+        own = list(base)
+        for place in chance.sample(range(120), chance.choice([2, 4, 5, 6, 7])):
+            own[place] = f"other{chance.randrange(10**6)}"
+        texts.append(" ".join(own))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(116)} for t in texts]
+    component = list(range(len(sets)))
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[:a]):
+            if 100 * len(one & other) >= 75 * len(one | other) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    assert 1 < len(set(component)) < len(sets)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in text_dedup.near_duplicates(docs).collect()}
+    assert found == dict(enumerate(component))
+
+
 def test_quality_of_held_out_documents(spark, sentences):
     texts = [sentences(60) if k % 3 else "| ".join(sentences(60).split()) for k in range(300)]
     docs = documents(spark, texts)
