@@ -3,38 +3,53 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 
 MARKED = re.compile(r"\[(\w+)\|([^\]]*)\]")
 WORD = re.compile(r"\S+")
 EDGES = ".,;:!?\"'"
+BRACKETS = EDGES + "()[]<>{}"
 
 
 def shape(word: str) -> str:
     """Letters as a or A, runs of digits as their length, other characters as they are."""
-    word = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() else "a", word[:60].strip(EDGES))
+    word = word[:60].strip(EDGES)
+    if word.isalpha():
+        return "A" if word.isupper() else "a"
+    word = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() else "a", word)
     return re.sub(r"\d+", lambda m: str(len(m[0])), word)[:24]
 
 
-def outline(word: str) -> str:
-    """The shape without lengths, repeats reduced to one."""
-    return re.sub(r"(.+?)\1+", r"\1", re.sub(r"\d+", "0", shape(word)))
+@lru_cache(100_000)
+def outline(shape: str) -> str:
+    """A shape without lengths, repeats reduced to one."""
+    return re.sub(r"(.+?)\1+", r"\1", re.sub(r"\d+", "0", shape))
+
+
+def look(word: str) -> tuple[str, str, int]:
+    """A word's plain text, shape and number of digits: all that its features depend on."""
+    if not word:  # beyond either end of a sequence
+        return "", "", -1
+    own = word.strip(BRACKETS)
+    digits = 0 if own.isalpha() else min(20, sum(map(str.isdigit, word)))
+    return own.lower()[:20], shape(word), digits
+
+
+def traits(plain: str, shape: str, digits: int) -> list[list[str]]:
+    """What a word tells of its own label, and of the words two after, one after and one before it."""
+    if digits < 0:
+        return [[], ["-2none"], ["-1none"], ["1none"]]
+    line = outline(shape)
+    return [["bias", "w:" + plain, "s:" + shape, "o:" + line, f"d:{digits}"],
+            *([f"{by}w:{plain}", f"{by}o:{line}"] for by in (-2, -1, 1))]
 
 
 def features(words: list[str]) -> list[list[str]]:
-    """Per word: its shape, its digits, the shapes and plain texts of its neighbours."""
-    plain = [w.strip(EDGES + "()").lower()[:20] for w in words]
-    shapes, outlines = [*map(shape, words)], [*map(outline, words)]
-    digits = [min(20, sum(c.isdigit() for c in w)) for w in words]
-    out = []
-    for k in range(len(words)):
-        own = ["bias", "s:" + shapes[k], "o:" + outlines[k], f"d:{digits[k]}"]
-        for by in (-2, -1, 1):
-            at = k + by
-            own += [f"{by}w:{plain[at]}", f"{by}o:{outlines[at]}"] if 0 <= at < len(words) else [f"{by}none"]
-        out.append(own)
-    return out
+    """Per word: its text, shape and digits, and the texts and outlines of its neighbours."""
+    known = [traits(*look(w)) for w in ("", "", *words, "")]
+    return [known[k][0] + known[k - 2][1] + known[k - 1][2] + known[k + 1][3] for k in range(2, len(words) + 2)]
 
 
 class Crf:
@@ -46,6 +61,7 @@ class Crf:
         sequences = [features(words) for words, _ in parsed]
         names = sorted({f for s in sequences for w in s for f in w})
         self.known = {f: k for k, f in enumerate(names)}
+        self.plain = {"", *(f.partition("w:")[2] for f in names)}
         n, longest, size = len(parsed), max(len(s) for s in sequences), len(self.labels)
         seen = np.zeros((n, longest, len(names)))
         gold = np.zeros((n, longest, size))
@@ -105,25 +121,76 @@ class Crf:
                        - whole[:, None, None, None]) * there[:, 1:, None, None]
         return chance, joint.sum(axis=(0, 1))
 
-    def decode(self, sequences: list[list[str]]) -> list[list[str]]:
-        """The likeliest labels of each sequence of words (Viterbi, all sequences at once)."""
-        order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
-        lengths = np.array([len(sequences[i]) for i in order])
-        scores = []
-        for i in order:
-            rows = [[self.known[f] for f in own if f in self.known] for own in features(sequences[i])]
-            scores.append(np.array([self.weights[r].sum(axis=0) for r in rows]))
-        best, came = [np.array([s[0] for s in scores])], []
+    def decode(self, sequences: list[list[str]]) -> list[list[tuple[int, str]]]:
+        """Per sequence, the place and label of each word whose likeliest label is not O.
+
+        Every word counts.  Where no labelling of a stretch could beat O, the search for the best path
+        (Viterbi) is left out; its result is the same.
+        """
+        words, starts = ["", ""], []
+        for own in sequences:
+            starts.append(len(words))
+            words += own
+            words += ("", "")
+        ids: dict[str, int] = {}
+        at = np.fromiter((ids.setdefault(w, len(ids)) for w in words), np.int64, len(words))
+        looks: dict[tuple[str, str, int], int] = {}
+        alike = []
+        for plain, *rest in map(look, ids):
+            key = (plain if plain in self.plain else "?", *rest)
+            alike.append(looks.setdefault(key, len(looks)))
+        told = np.array([self.told(*x) for x in looks])
+        inside, at = at > 0, np.array(alike)[at]
+        scores = told[at, 0]
+        scores[2:] += told[at[:-2], 1]
+        scores[1:] += told[at[:-1], 2]
+        scores[:-1] += told[at[1:], 3]
+        maybe = self.contested(scores, inside)
+        edges = np.flatnonzero(np.diff(maybe, prepend=False, append=False)).reshape(-1, 2)
+        # the sure words around a stretch take part, as the way from and to O counts
+        edges[:, 0] -= inside[edges[:, 0] - 1]
+        edges[:, 1] += inside[edges[:, 1]]
+        scores[inside & ~maybe, 1:] = -1e6
+        out: list[list[tuple[int, str]]] = [[] for _ in sequences]
+        owner = np.searchsorted(starts, edges[:, 0], side="right") - 1
+        for i, (a, b), path in zip(owner.tolist(), edges.tolist(), self.paths([scores[a:b] for a, b in edges])):
+            out[i] += [(a + k - starts[i], self.labels[x]) for k, x in enumerate(path) if x]
+        return out
+
+    def told(self, plain: str, shape: str, digits: int) -> np.ndarray:
+        """What a word adds to the scores of the labels: its own, and those of three neighbours."""
+        return np.array([self.weights[[self.known[f] for f in own if f in self.known]].sum(axis=0)
+                         for own in traits(plain, shape, digits)])
+
+    def contested(self, scores: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        """Which words may have another label than O on the best path.
+
+        ``gain`` is the most that a word can add over O, with the best way to it.  A word is sure if no
+        stretch around it has a positive sum.
+        """
+        ways = self.moves.max(axis=0) - self.moves[0, 0]
+        first = np.array([x[0] == "B" for x in self.labels])
+        ways[first] = np.maximum(ways[first], 0)  # a sequence may begin with it
+        gain = np.where(inside, (scores + ways - scores[:, :1])[:, 1:].max(axis=1), -1e4)
+        total = np.concatenate([[0], np.cumsum(gain)])
+        before = np.minimum.accumulate(total)[:-1]
+        after = np.maximum.accumulate(total[::-1])[::-1][1:]
+        return inside & (after - before + max(0, (self.moves[1:, 0] - self.moves[0, 0]).max()) > -1e-6)
+
+    def paths(self, scores: list[np.ndarray]) -> list[list[int]]:
+        """The best path through each table of scores (Viterbi, all at once)."""
+        order = sorted(range(len(scores)), key=lambda i: -len(scores[i]))
+        lengths = np.array([len(scores[i]) for i in order])
+        best, came = [np.array([scores[i][0] for i in order])], []
         for t in range(1, int(lengths[0]) if len(lengths) else 0):
             n = int((lengths > t).sum())
             step = best[-1][:n, :, None] + self.moves
             came.append(step.argmax(axis=1))
-            best.append(step.max(axis=1) + np.array([s[t] for s in scores[:n]]))
-        out: list[list[str]] = [[]] * len(sequences)
+            best.append(step.max(axis=1) + np.array([scores[i][t] for i in order[:n]]))
+        out: list[list[int]] = [[]] * len(scores)
         for k, i in enumerate(order):
-            last = int(best[lengths[k] - 1][k].argmax())
-            path = [last]
+            path = [int(best[lengths[k] - 1][k].argmax())]
             for t in range(lengths[k] - 2, -1, -1):
                 path.append(int(came[t][k, path[-1]]))
-            out[i] = [self.labels[x] for x in reversed(path)]
+            out[i] = path[::-1]
         return out

@@ -1,7 +1,7 @@
 """Personal data in documents: exact patterns, and a conditional random field for what they miss.
 
 The patterns find e-mail and IP addresses, payment cards and international phone numbers.  The field
-reads the words around digits and @ signs and adds addresses and numbers written in other ways.
+reads every word and adds addresses and numbers written in other ways, with or without digits.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TELLING = re.compile(r"[0-9@]+")
-REACH = 40
 
 # Made-up lines, marked as the field shall read them; the names and numbers belong to nobody.
 LABELLED = """
@@ -47,6 +45,14 @@ mail [email|lee.fox (at) example.com] about it
 email [email|kim(at)example.org] first
 send it to [email|sam @ example.org] today
 e-mail: [email|pat@example] inside
+write to [email|anna at post dot example dot net] for details
+you can reach me at [email|peter at firm dot example dot co dot uk] today
+[email|maria.lopez (at) example.org] answers
+ask [email|tom.hill(at)example.com] or [email|sue(at)mail.example.net] about it
+contact: [email|info at example dot com] or the desk
+[email|nina dot berg at example dot org] is my address
+my address is [email|j.smith at example.com] thanks
+for questions [email|carl (at) web (dot) example (dot) org] is there
 mail [email|root@localhost] for logs
 card [card|4111 1111 1111 1112] was refused
 my card number is [card|5500-0000-0000-0005] ok
@@ -83,6 +89,15 @@ between 100 000 and 200 000 items
 paragraph 12 of act 1998
 the sum 4957 8236 1200 is odd
 number 2669109448945250 on the list
+he looked at the dot on the map and mail came at noon
+they met at the station and stayed at home
+write to the office or mail a letter to us
+the report is at www.example.com for all to read
+she was at work. At night the town is quiet
+put a dot at the end of the line
+THE DOORS ARE OPEN!! COME IN!!
+send the letter to Anna Berg at the bank
+phone or write to us, the address is on the card
 """.strip().splitlines()
 
 
@@ -119,36 +134,19 @@ def base_spans(text: str) -> list[Span]:
     return sorted(out)
 
 
-def windows(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches of whole words around digits and @ signs, without overlaps."""
-    start = end = -1
-    for m in TELLING.finditer(text):
-        if m.start() - REACH > end:
-            if end >= 0:
-                yield start, end
-            start = max(m.start() - REACH, end, 0)
-        end = min(m.end() + REACH, len(text))
-    if end >= 0:
-        yield start, end
-
-
 def learned_spans(field: Crf, texts: list[str]) -> list[list[Span]]:
     """What the field finds in each text, before the patterns' spans are left out."""
-    places, sequences = [], []
-    for k, text in enumerate(texts):
-        for a, b in windows(text):
-            words = [(m.start(), m.end()) for m in WORD.finditer(text, a, b)]
-            if words:
-                places.append((k, words))
-                sequences.append([text[p:q] for p, q in words])
-    out: list[list[Span]] = [[] for _ in texts]
-    for (k, words), labels in zip(places, field.decode(sequences)):
-        for (start, end), label in zip(words, labels):
+    out: list[list[Span]] = []
+    for text, labels in zip(texts, field.decode([text.split() for text in texts])):
+        own: list[Span] = []
+        places = [m.span() for m in WORD.finditer(text)] if labels else []
+        for k, label in labels:
             if label[0] == "B":
-                out[k].append((start, KINDS.index(label[2:]), end))
-            elif label[0] == "I":
-                out[k][-1] = (*out[k][-1][:2], end)
-    return [[trimmed(text, *s) for s in found] for text, found in zip(texts, out)]
+                own.append((places[k][0], KINDS.index(label[2:]), places[k][1]))
+            else:
+                own[-1] = (*own[-1][:2], places[k][1])
+        out.append([trimmed(text, *s) for s in own])
+    return out
 
 
 def trimmed(text: str, start: int, kind: int, end: int) -> Span:
@@ -211,8 +209,9 @@ def redacted(docs: DataFrame, text_column: str = "text") -> DataFrame:
     @F.arrow_udf("string")
     def clean(texts: pa.Array) -> pa.Array:
         out = []
-        for text in texts.to_pylist():
-            for _, every in all_spans(field.value, [text or ""]):
+        for part in slices(iter([pa.RecordBatch.from_arrays([texts.cast(pa.string())], names=["text"])])):
+            own = part.column("text").to_pylist()
+            for text, (_, every) in zip(own, all_spans(field.value, [text or "" for text in own])):
                 parts, end = [], 0
                 for a, k, b in every:
                     if b > end:

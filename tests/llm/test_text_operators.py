@@ -8,11 +8,12 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerloom.llm import (bpe, decontamination, licenses, line_dedup, pii, quality, secrets, text_dedup, warc)
+from ledgerloom.llm import (bpe, crf, decontamination, licenses, line_dedup, pii, quality, secrets, text_dedup, warc)
 
 ODD = [(None, "a text without an id"), (90, None), (91, ""), (92, " \n\t "), (93, "é\x1c Σ😀 İ" * 3), (1, "one two"),
        (1, "one two")]
@@ -53,6 +54,29 @@ def test_personal_data_is_found_and_redacted(spark):
     assert clean[101] == "nothing in 2024" and clean[90] is None
 
 
+def test_written_out_addresses_are_found_without_digits_or_at_signs(spark):
+    texts = ["Please send the plan to lena at studio dot example dot net before the talk",
+             "our contact is rosa.diaz (at) example.org and she answers", "kim(at)example.org"]
+    addresses = ["lena at studio dot example dot net", "rosa.diaz (at) example.org", "kim(at)example.org"]
+    docs = documents(spark, [*texts, "... he looked at the dot on the map and mail came at noon"])
+    found = {r.doc_id: r.spans for r in pii.personal_data(docs).collect()}
+    clean = {r.doc_id: r.text for r in pii.redacted(docs).collect()}
+    for k, (text, address) in enumerate(zip(texts, addresses), 100):
+        assert found[k] == f"email:{text.index(address)}:{text.index(address) + len(address)}"
+        assert clean[k] == text.replace(address, "[EMAIL]")
+    assert found[103] == "" and clean[103].startswith("... he looked")
+
+
+def test_the_field_labels_as_the_full_search_would():
+    field = crf.Crf(pii.LABELLED)
+    lines = [crf.MARKED.sub(r"\2", line).split() for line in pii.LABELLED]
+    every = [[], *lines, sum(lines, []), ["..."]]
+    for words, found in zip(every, field.decode(every)):
+        rows = [[field.known[f] for f in own if f in field.known] for own in crf.features(words)]
+        path = field.paths([np.array([field.weights[r].sum(axis=0) for r in rows])])[0] if words else []
+        assert found == [(k, field.labels[x]) for k, x in enumerate(path) if x]
+
+
 def test_secrets_by_pattern_and_by_character_model(spark, sentences, sf0001):
     samples = secrets.labelled_samples(spark.read.parquet(f"{sf0001}/documents.parquet"))
     token = base64.b64encode(hashlib.sha256(b"made up").digest()).decode()
