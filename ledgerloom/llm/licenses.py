@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .batches import keyed_texts, slices, table
 
 LEAST_DICE = 0.8
+OPENING = 20
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 
 # (SPDX identifier, wording of a notice or of the licence's grant)
@@ -44,31 +45,75 @@ TEMPLATES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
+                   "except in compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
+                   "writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT "
+                   "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for "
+                   "the specific language governing permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+                "MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+                     "License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
+                     "License."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                "rights to this work."),
 ]
 
+# The file headers of the GNU licences differ in the name and version alone.
+GNU_HEADER = ("This program is free software: you can redistribute it and/or modify it under the terms of the "
+              "GNU {name} as published by the Free Software Foundation, {version}. ")
+GNU_REST = ("This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
+            "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more "
+            "details. You should have received a copy of the GNU {name} along with this program. If not, see "
+            "<https://www.gnu.org/licenses/>.")
+for spdx, name, number in (("GPL-2.0", "General Public License", 2), ("GPL-3.0", "General Public License", 3),
+                           ("LGPL-3.0", "Lesser General Public License", 3),
+                           ("AGPL-3.0", "Affero General Public License", 3)):
+    later = f"either version {number} of the License, or (at your option) any later version"
+    for which, version in (("only", f"version {number}"), ("or-later", later)):
+        TEMPLATES += [(f"{spdx}-{which}", header.format(name=name, version=version))
+                      for header in (GNU_HEADER, GNU_HEADER + GNU_REST)]
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The texts of the licences; of long ones also the opening, of BSD ones also the clauses alone."""
+    out = []
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        out.append((path.stem, text))
+        if len(words(text)) > 500:
+            out.append((path.stem, " ".join(words(text)[:OPENING])))
+        if path.stem.startswith("BSD"):
+            out.append((path.stem, text[text.index("Redistribution"):text.index("THIS SOFTWARE")]))
+    return out
+
 
 def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-def dice(a: list, b: list) -> float:
-    """Twice the shared pairs over all pairs; a pair counts as often as it occurs."""
-    return 2 * (Counter(a) & Counter(b)).total() / (len(a) + len(b)) if a or b else 0.0
-
-
 class Templates:
     def __init__(self, templates: list[tuple[str, str]], least: float):
         self.least = least
-        split = [(name, words(text)) for name, text in templates]
+        split = [(name, own) for name, own in ((name, words(text)) for name, text in templates) if len(own) > 1]
         self.ids = {w: k for k, w in enumerate(sorted({w for _, own in split for w in own}))}
         self.size = len(self.ids) + 1
-        self.templates = []
+        self.names = [name for name, _ in split]
+        pairs = [self.pairs(own) for _, own in split]
+        self.lengths = np.array([len(own) for own in pairs])
+        # sizes that can reach the least Dice: both ways a share t / (2 - t) of the template's
+        self.fewest = np.maximum(1, np.ceil(self.lengths * least / (2 - least) - 1e-9)).astype(int)
+        self.longest = self.lengths * (2 - least) / least + 1e-9
+        self.known = np.unique(np.concatenate(pairs))
         self.telling = np.zeros(self.size ** 2, bool)
-        for name, own in split:
-            pairs = self.pairs(own)
-            if len(pairs):
-                self.templates.append((name, pairs))
-                self.telling[pairs] = True
+        self.telling[self.known] = True
+        self.counts = np.zeros((len(pairs), len(self.known)), np.int32)
+        for k, own in enumerate(pairs):
+            np.add.at(self.counts[k], np.searchsorted(self.known, own), 1)
+        self.there = self.counts > 0
 
     def pairs(self, own: list[str]) -> np.ndarray:
         """A number for each pair of neighbouring words; unknown words share one."""
@@ -79,30 +124,49 @@ class Templates:
         """(licence, Dice, first word, last word) of the notices of a text, none overlapping."""
         pairs = self.pairs(words(text))
         hits = np.flatnonzero(self.telling[pairs])
+        if not len(hits):
+            return []
+        kinds = np.searchsorted(self.known, pairs[hits])
+        there = self.there[:, kinds]
         out = []
-        for name, own in self.templates if len(hits) else ():
-            at = hits[np.isin(pairs[hits], own)]
-            # sizes that can reach the least Dice: both ways a share t / (2 - t) of the template's
-            shortest = len(own) * self.least / (2 - self.least)
-            longest = len(own) * (2 - self.least) / self.least
-            fewest = max(1, int(np.ceil(shortest)))
-            for k in range(len(at) - fewest + 1):
-                stop = int(np.searchsorted(at, at[k] + longest))
-                if stop - k < fewest:
-                    continue
-                widths = at[k + fewest - 1:stop] - at[k] + 1
-                bound = 2 * np.minimum(np.arange(fewest, stop - k + 1), len(own)) / (widths + len(own))
-                last = int(bound.argmax())
-                if bound[last] >= self.least:
-                    a, b = int(at[k]), int(at[k + fewest - 1 + last]) + 1
-                    value = dice(pairs[a:b].tolist(), own.tolist())
-                    if value >= self.least:
-                        out.append((name, value, a, b))
-        kept: list[tuple[str, float, int, int]] = []
-        for new in sorted(out, key=lambda x: (-x[1], x[2] - x[3], x[2], x[0])):
-            if all(new[3] < k[2] or new[2] > k[3] for k in kept):
+        for t in np.flatnonzero(there.sum(axis=1) >= self.fewest).tolist():
+            out += self.windows(t, hits[there[t]], kinds[there[t]])
+        kept: list[tuple[int, str, float, int, int]] = []
+        for new in sorted(out, key=lambda x: (-x[0], -x[2], x[3] - x[4], x[3], x[1])):
+            if all(new[4] < k[3] or new[3] > k[4] for k in kept):
                 kept.append(new)
-        return sorted(kept, key=lambda x: x[2])
+        return sorted((k[1:] for k in kept), key=lambda x: x[2])
+
+    def windows(self, t: int, at: np.ndarray, kinds: np.ndarray) -> list[tuple[int, str, float, int, int]]:
+        """For each start, the end with the highest Dice with template ``t``, if that is enough.
+
+        ``at`` are the places of the template's pairs in the text.  First comes what a window shares with
+        the template less what only one of them has.
+        """
+        length, fewest = int(self.lengths[t]), int(self.fewest[t])
+        stops = np.searchsorted(at, at + self.longest[t])
+        starts = np.flatnonzero(stops - np.arange(len(at)) >= fewest)
+        if not len(starts):
+            return []
+        # a pair counts unless the window holds it as often as the template before
+        order = np.argsort(kinds, kind="stable")
+        often = self.counts[t][kinds[order]]
+        same = np.arange(len(at)) - often
+        earlier = np.full(len(at), -1)
+        full = (same >= 0) & (kinds[order[same]] == kinds[order])
+        earlier[order[full]] = order[same[full]]
+        out = []
+        for k in starts.tolist():
+            stop = int(stops[k])
+            shared = np.cumsum(earlier[k:stop] < k)
+            widths = at[k:stop] - at[k] + 1
+            values = 2 * shared / (widths + length)
+            last = int(values.argmax())
+            if values[last] >= self.least:
+                both = int(shared[last])
+                out.append((3 * both - int(widths[last]) - length, self.names[t], float(values[last]),
+                            int(at[k]), int(at[k + last]) + 1))
+        return out
 
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
@@ -110,10 +174,12 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     """Every licence notice of every document: doc_id, license, dice, start, end (code points).
 
     A notice is a stretch of text whose word pairs have a Dice coefficient of at least ``least`` with
-    a template; of overlapping ones the closest stays, ties by length and then name.  NULL and empty
-    texts have none; repeated rows are read each.
+    a template.  Of overlapping ones that stays which shares most with its template, less what only one
+    of them has: a whole licence text wins over its first sentence, and the clauses tell BSD licences
+    apart.  A BSD opening without clauses counts as BSD-3-Clause.  NULL and empty texts have none;
+    repeated rows are read each.
     """
-    known = docs.sparkSession.sparkContext.broadcast(Templates(templates or TEMPLATES, least))
+    known = docs.sparkSession.sparkContext.broadcast(Templates(templates or TEMPLATES + full_texts(), least))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

@@ -95,6 +95,17 @@ def test_licence_notices(spark, sentences):
     assert {k: v[0] for k, v in found.items()} == {100: "CC-BY-NC-4.0", 101: "MIT", 103: "MIT"} and found[101][1] == 2
 
 
+def test_licence_headers_and_full_texts(spark):
+    texts = dict(sorted(licenses.full_texts(), key=lambda x: len(x[1])))
+    later = "either version 3 of the License, or (at your option) any later version"
+    header = (licenses.GNU_HEADER + licenses.GNU_REST).format(name="General Public License", version=later)
+    expected = [*texts, "GPL-3.0-or-later", "GPL-3.0-only", "Apache-2.0"]
+    docs = documents(spark, [*texts.values(), header, texts["GPL-3.0-only"][:700], texts["Apache-2.0"][:600]])
+    found = licenses.license_notices(docs).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(expected, 100))
+    assert {"BSD-2-Clause", "BSD-3-Clause", "MIT", "AGPL-3.0-only", "CC-BY-NC-4.0"} <= texts.keys()
+
+
 def test_benchmark_passages_within_the_edit_budget(spark, sentences):
     item = sentences(40)
     changed = item[:50] + "X" + item[52:120] + item[121:]
