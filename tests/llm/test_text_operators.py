@@ -106,6 +106,11 @@ def test_licence_headers_and_full_texts(spark):
     assert {"BSD-2-Clause", "BSD-3-Clause", "MIT", "AGPL-3.0-only", "CC-BY-NC-4.0"} <= texts.keys()
 
 
+def test_a_licence_notice_next_to_a_repeated_pair():
+    known = licenses.Templates([("MIT", "Released under the MIT License.")], licenses.LEAST_DICE)
+    assert known.found("released under the MIT, the MIT license") == [("MIT", 6 / 7, 0, 3)]
+
+
 def test_benchmark_passages_within_the_edit_budget(spark, sentences):
     item = sentences(40)
     changed = item[:50] + "X" + item[52:120] + item[121:]
