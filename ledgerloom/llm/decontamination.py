@@ -161,7 +161,11 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no passage of the benchmark, with all their columns."""
-    found = stored(benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct(),
-                   "contaminated")
-    return docs.join(sent_if_small(found), F.col("doc_id").cast("long") == F.col("_found"), "left_anti")
+    """The documents that hold no passage of the benchmark, with all their columns.
+
+    Each row is judged by its own text, also where ids are NULL or shared.
+    """
+    row = F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
+    found = stored(benchmark_passages(docs.select(row.alias("doc_id"), "text"), benchmark)
+                   .select(F.col("doc_id").alias("_row")).distinct(), "contaminated")
+    return docs.withColumn("_row", row).join(sent_if_small(found), "_row", "left_anti").drop("_row")

@@ -122,6 +122,15 @@ def test_benchmark_passages_within_the_edit_budget(spark, sentences):
     assert decontamination.without_contaminated(docs, benchmark).count() == docs.count() - 2
 
 
+def test_contaminated_rows_go_whatever_their_id(spark, sentences):
+    item, clean = sentences(20), sentences(30)
+    docs = spark.createDataFrame([(None, f"a {item}"), (None, clean), (1, item), (1, clean), (2, None)],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    left = decontamination.without_contaminated(docs, benchmark).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(None, clean), (1, clean), (2, None)], key=str)
+
+
 def test_repeated_passages_keep_the_first(spark, sentences):
     passage, short = f"{sentences(30)}\n{sentences(30)}", sentences(9)
     docs = documents(spark, [f"{short}\n{passage}\nown end", f"start\n{passage.upper()}\n{short}", f"{short}\nmore"])
