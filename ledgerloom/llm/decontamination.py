@@ -3,7 +3,8 @@
 An item may stand in a document with up to ``edit_share`` of its characters changed.  It is cut into
 one piece more than the edits allowed, so at least one piece stands unchanged wherever the item does.
 One automaton finds all pieces of a block of items in a pass over the text; around each hit, Myers'
-bit-parallel distance compares the item with the text.
+bit-parallel distance compares the item with the text.  Short items must stand there unchanged, as whole
+words.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from ledgerloom.session import stored
 from .batches import keyed_texts, sent_if_small, slices, table
 
 EDIT_SHARE = 0.05
-LEAST_CHARACTERS = 25
+SHORT_CHARACTERS = 25
 BLOCK_CHARACTERS = 4_000_000
 FOUND = "doc_id long, item_id long, start long, end long, distance int"
 
@@ -63,13 +64,19 @@ def closest(item: str, text: str, edits: int) -> tuple[int, int] | None:
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a stretch of ``text`` begins and ends with no word cut."""
+    return not (text[max(start - 1, 0):start + 1].isalnum() and start > 0
+                or text[end - 1:end + 1].isalnum() and end < len(text))
+
+
 class Items:
     """A block of benchmark items with the automaton of their pieces."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float):
         import ahocorasick
 
-        self.items = [(i, t, int(len(t) * edit_share)) for i, t in items]
+        self.items = [(i, t, int(len(t) * edit_share) if len(t) >= SHORT_CHARACTERS else 0) for i, t in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for k, (_, item, edits) in enumerate(self.items):
             for offset, piece in pieces(item, edits):
@@ -89,7 +96,10 @@ class Items:
                 start = last + 1 - length - offset
                 if k in best and best[k][0] == 0:
                     continue
-                if text.startswith(item, max(start, 0)) and start >= 0:
+                if len(item) < SHORT_CHARACTERS:
+                    if whole_words(text, start, start + len(item)):
+                        best[k] = 0, start, start + len(item)
+                elif text.startswith(item, max(start, 0)) and start >= 0:
                     best[k] = 0, start, start + len(item)
                 elif abs(tried.get(k, -2 * edits - 2) - start) > edits:
                     # windows within ``edits`` of one another overlap in all that can match
@@ -120,11 +130,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float
 
     Returns doc_id, item_id, start and end (code points of the document's text) and the edit distance
     after lower-casing and joining white space.  NULL or empty texts hold nothing; items of fewer than
-    25 characters are too common to tell and match nothing; equal items and repeated rows each match.
+    25 characters match only unchanged and as whole words, those without a letter or digit never; equal
+    items and repeated rows each match.
     The benchmark goes to the executors in blocks of bounded size, with a pass over the documents each.
     """
-    items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-             .where(F.length("text") >= LEAST_CHARACTERS))
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-2 * size // BLOCK_CHARACTERS))
     texts = keyed_texts(docs)
@@ -136,7 +146,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float
 def in_block(texts: DataFrame, items: DataFrame, edit_share: float) -> DataFrame:
     block = [(r.item_id, normal(r.text)) for r in items.collect()]
     sent = texts.sparkSession.sparkContext.broadcast(
-        [(i, t) for i, t in block if len(t) >= LEAST_CHARACTERS])
+        [(i, t) for i, t in block if any(map(str.isalnum, t))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Items(sent.value, edit_share) if sent.value else None

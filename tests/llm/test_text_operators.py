@@ -131,6 +131,16 @@ def test_contaminated_rows_go_whatever_their_id(spark, sentences):
     assert sorted(map(tuple, left), key=str) == sorted([(None, clean), (1, clean), (2, None)], key=str)
 
 
+def test_short_benchmark_items_match_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "Well: who wrote\nHamlet?"), (2, "who wrote hamlets"), (3, "who wrote Hamlex?"),
+                                  (4, "hamlets, not Hamlet, who wrote hamlet")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "Who wrote Hamlet"), (8, "?"), (9, ""), (10, "hamlet")],
+                                      "item_id long, text string")
+    found = decontamination.benchmark_passages(docs, benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 7, 6, 22, 0), (1, 10, 16, 22, 0), (4, 7, 21, 37, 0),
+                                               (4, 10, 13, 19, 0)]
+
+
 def test_repeated_passages_keep_the_first(spark, sentences):
     passage, short = f"{sentences(30)}\n{sentences(30)}", sentences(9)
     docs = documents(spark, [f"{short}\n{passage}\nown end", f"start\n{passage.upper()}\n{short}", f"{short}\nmore"])
