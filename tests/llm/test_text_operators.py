@@ -149,6 +149,14 @@ def test_repeated_passages_keep_the_first(spark, sentences):
     assert line_dedup.shortened(docs.limit(0)).count() == 0
 
 
+def test_every_repeated_line_goes_where_one_word_is_enough(spark):
+    docs = spark.createDataFrame([(1, "a short line\nfirst"), (2, "second\nA  short line\nend\nfirst")],
+                                 "doc_id long, text string")
+    row, = line_dedup.shortened(docs, least_words=1).collect()
+    assert (row.doc_id, row.text, len(row.removed)) == (2, "second\nend\n", 2)
+    assert line_dedup.shortened(docs).count() == 0
+
+
 def test_near_duplicate_texts(spark, sentences):
     base = sentences(200).split()
     near = [" ".join(base[:k] + ["changed"] + base[k + 1:]) for k in range(0, 200, 20)]
