@@ -26,7 +26,7 @@ from .batches import keyed_texts, slices, table
 
 VOCABULARY = "word_bpe_49k.json"
 KEPT = 300_000
-SLICE = 4_000_000
+SLICE = 2_000_000
 # White space by Unicode; Python's own also holds the separators 1C to 1F.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -147,6 +147,11 @@ class WordBpe:
         for chunk, words in zip(chunks, split):
             self.chunks[chunk] = joined([self.words[w] for w in words])
 
+    def forget(self) -> None:
+        """Give up the encodings of the words seen so far."""
+        self.words.clear()
+        self.chunks.clear()
+
     def encode(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
         """Per text: the number of tokens, the decimal ids joined by spaces, the decoded text."""
         split = [t.split() if not any(c in t for c in SEPARATORS) else SPACES.sub(" ", t).split(" ")
@@ -184,17 +189,21 @@ def encoded(docs: DataFrame, vocabulary: str, digests: bool = False) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = model_of(spec.value)
-        for part in slices(batches, limit=SLICE):
-            counts, ids, decoded = zip(*model.encode(part.column("text").to_pylist()))
-            if digests:
-                ids, decoded = ([hashlib.sha256(t.encode()).hexdigest() for t in x]
-                                for x in (ids, decoded))
-                ids, decoded = pa.array(ids), pa.array(decoded)
-            else:
-                ids = pa.array([[*map(int, i.split())] for i in ids], pa.list_(pa.int32()))
-                decoded = pa.array(decoded)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(counts, pa.int64()), ids, decoded], names=names)
+        try:
+            for part in slices(batches, limit=SLICE):
+                counts, ids, decoded = zip(*model.encode(part.column("text").to_pylist()))
+                if digests:
+                    ids, decoded = ([hashlib.sha256(t.encode()).hexdigest() for t in x]
+                                    for x in (ids, decoded))
+                    ids, decoded = pa.array(ids), pa.array(decoded)
+                else:
+                    ids = pa.array([[*map(int, i.split())] for i in ids], pa.list_(pa.int32()))
+                    decoded = pa.array(decoded)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(counts, pa.int64()), ids, decoded], names=names)
+        finally:
+            # the worker process lives on and may serve other work next
+            model.forget()
 
     names = ["doc_id", "n_tokens", *(("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded"))]
     kinds = ["long", "long", "string" if digests else "array<int>", "string"]

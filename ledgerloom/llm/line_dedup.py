@@ -1,65 +1,112 @@
 """Removing passages that repeat across documents, by hashes of their lines.
 
-Every line is normalised and hashed; of equal lines anywhere in the corpus, the one in the earliest
-document stays.  Neighbouring repeats form a passage, and passages of enough words are removed.
+Lines are the units; long ones are cut into short pieces after words that their hash chooses, so a
+passage is cut alike wherever it stands, and three neighbouring pieces make a unit.  Of equal units
+anywhere in the corpus, the one in the earliest document stays.  Neighbouring repeats form a passage,
+and passages of enough words are removed.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .batches import keyed_texts, slices, table
+from ..session import stored
+from .batches import keyed_texts, slices, table, utf8
+from .words import mixed, powers, spans, words
 
 LEAST_WORDS = 50
-LINES = "doc_id long, text_hash long, line int, start long, end long, words int, digest binary"
+PIECE_WORDS, PIECES = 4, 3
+# A passage that ends within a line goes on for a few words beyond its last whole piece.
+CUT_OFF = 5
+COMMON_SHARE = 1000
+UNITS = ("doc_id long, text_hash long, digest long, first_word int, last_word int, start int, end int, "
+         "opens boolean, closes boolean")
 
 
-def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def units_of(data: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """The units of all texts: text, and the columns of UNITS from digest on.
+
+    ``last_word`` and ``end`` are exclusive; ``opens`` and ``closes`` tell whether a unit begins and ends
+    with its line.
+    """
+    begin, end = spans(data, ends)
+    hashes, _, first = words(data, ends)
+    text = np.repeat(np.arange(len(ends) - 1), np.diff(first))
+    breaks = np.flatnonzero(data == 10)
+    line = np.searchsorted(breaks, begin)
+    closing = np.append((line[1:] != line[:-1]) | (text[1:] != text[:-1]), True)[:len(begin)]
+    # the pieces: number of their first word and of the word behind them
+    stop = np.flatnonzero(closing | (hashes % np.uint64(PIECE_WORDS) == 0)) + 1
+    begins = np.append(0, stop[:-1])[:len(stop)]
+    lines = np.append(0, np.cumsum(closing[stop - 1]))[:len(stop)]
+    line_first = np.searchsorted(lines, lines)
+    line_stop = np.searchsorted(lines, lines, side="right")
+    number = np.arange(len(stop))
+    one = np.flatnonzero((number + PIECES <= line_stop) | (number == line_first))
+    last = np.minimum(one + PIECES, line_stop[one]) - 1
+    a, b = begins[one], stop[last]
+    size = 1 << max(18, int(len(hashes)).bit_length())
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers(size, False)[:len(hashes)]))
+    digest = mixed((sums[b] - sums[a]) * powers(size, True)[a]).view(np.int64)
+    opens, closes = one == line_first[one], last + 1 == line_stop[one]
+    own = text[a]
+    edges = np.concatenate([[-1], breaks, [len(data)]])
+    line_start = np.maximum(edges[line[a]] + 1, ends[own])
+    line_end = np.minimum(edges[line[a] + 1], ends[own + 1])
+    characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    start, finish = (characters[at] - characters[ends[own]] for at in (
+        np.where(opens, line_start, begin[a]), np.where(closes, line_end, end[b - 1])))
+    return [own, digest, a - first[own], b - first[own], start, finish, opens, closes]
+
+
+def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [c.split()[0] for c in UNITS.split(", ")]
     for part in slices(batches):
-        rows = []
-        for doc_id, mark, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text_hash", "text"))):
-            start = number = 0
-            for line in text.split("\n"):
-                own = line.lower().split()
-                if own:
-                    digest = hashlib.blake2b(" ".join(own).encode(), digest_size=16).digest()
-                    rows.append((doc_id, mark, number, start, start + len(line), len(own), digest))
-                    number += 1
-                start += len(line) + 1
-        if rows:
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
-                                             names=[c.split()[0] for c in LINES.split(", ")])
+        own, digest, *numbers, opens, closes = units_of(*utf8(part.column("text")))
+        if len(own):
+            yield pa.RecordBatch.from_arrays(
+                [part.column(c).take(pa.array(own)) for c in names[:2]] + [pa.array(digest)]
+                + [pa.array(x, pa.int32()) for x in numbers] + [pa.array(opens), pa.array(closes)], names=names)
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Runs of lines that stand earlier in the corpus, with at least ``least_words`` words.
+    """Runs of words that stand earlier in the corpus, with at least ``least_words`` words.
 
     Returns doc_id, text_hash, start and end (code points, the last line's break not included), words,
-    and first_doc_id, the document that keeps the first of the lines.  Lines compare in lower case
-    with white space joined; blank ones don't count and don't part a passage.  Documents rank by id,
-    NULL ids last, then by a hash of the text; of a line repeated within a text the first stays.
-    Rows that are equal in id and text count as one document.
+    and first_doc_id, the document that keeps the first of the lines.  Words compare with A-Z lowered,
+    whatever the white space between them; blank lines don't count and don't part a passage.  Documents
+    rank by id, NULL ids last, then by a hash of the text; of a unit repeated within a text the first
+    stays.  Rows that are equal in id and text count as one document.
+
+    Where a passage begins or ends within a line, the few words outside its whole pieces stay; five words
+    are added to its length for each such end.
     """
-    lines = keyed_texts(docs).withColumn("text_hash", F.xxhash64("text")).mapInArrow(lines_of, LINES)
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "line")
-    first = (lines.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("digest", "first"))
+    found = stored(keyed_texts(docs).withColumn("text_hash", F.xxhash64("text")).mapInArrow(units, UNITS), "units")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "first_word")
+    first = stored(found.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1"), "first-units")
+    # fewer than COMMON_SHARE units can be so common; their many copies need not meet in one task
+    limit = found.count() // COMMON_SHARE
+    common = F.broadcast(first.where(F.col("n") > limit).drop("n"))
+    rare = first.where(F.col("n") <= limit).drop("n")
     text = ["doc_id", "text_hash"]
-    repeats = (lines.join(first, "digest").where(rank != F.col("first"))
-               .select(*text, "line", "start", "end", "words", F.col("first.doc_id").alias("first_doc_id"))
-               .repartition(*text).dropDuplicates([*text, "line"]))
-    # neighbouring lines share the difference of their number and their position among the repeats
-    run = F.col("line") - F.row_number().over(Window.partitionBy(*text).orderBy("line"))
-    return (repeats.withColumn("run", run).groupBy(*text, "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.sum("words").alias("words"), F.min_by("first_doc_id", "line").alias("first_doc_id"))
-            .where(F.col("words") >= least_words).drop("run"))
+    repeats = (found.join(common, "digest").unionByName(found.join(common, "digest", "left_anti").join(rare, "digest"))
+               .where(rank != F.col("first")))
+    so_far = Window.partitionBy(*text).orderBy("first_word", "last_word")
+    reach = F.max("last_word").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("first_word") <= reach, 0).otherwise(1)
+    missing = (F.lit(2) - F.min_by("opens", "first_word").cast("int") - F.max_by("closes", "last_word").cast("int"))
+    return (repeats.withColumn("starts", starts).withColumn("run", F.sum("starts").over(so_far))
+            .groupBy(*text, "run")
+            .agg(F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"),
+                 (F.max("last_word") - F.min("first_word")).cast("long").alias("words"),
+                 F.min_by("first.doc_id", "first_word").alias("first_doc_id"), missing.alias("missing"))
+            .where(F.col("words") + CUT_OFF * F.col("missing") >= least_words).drop("run", "missing"))
 
 
 def shortened(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -79,7 +126,7 @@ def shortened(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                       F.transform("removed", lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"))),
                       F.array(F.struct(F.length("text").cast("long").alias("start"),
                                        F.length("text").cast("long").alias("end"))))
-    # a removed passage goes with the line break after it
+    # a removed passage goes with the white space character after it
     kept = F.filter(F.transform(
         F.sequence(F.lit(1), F.size("removed") + 1),
         lambda k: F.struct((F.element_at("bounds", k)["end"] + 1).alias("start"),

@@ -32,12 +32,8 @@ def powers(n: int, inverse: bool) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash of each word, its length in bytes, first word of each text and the count of all).
-
-    A word's hash is a polynomial in its bytes, taken from running sums; dividing by the power at
-    its start (a multiplication, as the base is odd) makes it independent of the position.
-    """
+def spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which each word begins and ends."""
     white = WHITE[data]
     starts = ~white
     starts[1:] &= white[:-1]
@@ -48,8 +44,17 @@ def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     stops[:-1] &= white[1:]
     last_bytes = ends[1:][ends[:-1] < ends[1:]] - 1
     stops[last_bytes] = ~white[last_bytes]
-    end = np.flatnonzero(stops) + 1
-    size = 1 << max(20, int(len(data)).bit_length())
+    return begin, np.flatnonzero(stops) + 1
+
+
+def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash of each word, its length in bytes, first word of each text and the count of all).
+
+    A word's hash is a polynomial in its bytes, taken from running sums; dividing by the power at
+    its start (a multiplication, as the base is odd) makes it independent of the position.
+    """
+    begin, end = spans(data, ends)
+    size = 1 << max(18, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum((LOWER[data] + U64(1)) * powers(size, False)[:len(data)], out=sums[1:])
     hashes = mixed((sums[end] - sums[begin]) * powers(size, True)[begin])

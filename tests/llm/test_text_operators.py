@@ -210,3 +210,33 @@ def test_archives_round_trip(spark, scratch):
     assert got["<urn:x-page:1>"].refers_to == "<urn:x-page:2>" and got["<urn:x-page:1>"].payload_bytes == 14
     assert got["<urn:x-page:3>"].target_uri == "a b: c" and len(got) == 4
     assert read.where("record_type = 'revisit'").count() == 1
+
+
+def test_passages_inside_lines_are_found_and_nothing_else_goes(spark, sentences):
+    draw = random.Random(8)
+    planted = [sentences(draw.randint(55, 100)) for _ in range(40)]  # invented passages, put into the middle of lines
+    texts = []
+    for k in range(240):
+        own = [sentences(draw.randint(1, 60)) for _ in range(4)]
+        if k % 2:
+            own[2] = f"{sentences(draw.randint(1, 30))} {planted[k % 40]} {sentences(draw.randint(1, 30))}"
+        texts.append("\n".join(own))
+    docs = documents(spark, texts)
+    got = {r.doc_id: r for r in line_dedup.shortened(docs).collect()}
+    seen, expected = set(), set()
+    for k in range(1, 240, 2):
+        if k % 40 in seen:
+            expected.add(100 + k)
+        seen.add(k % 40)
+    assert not set(got) - expected and len(got) >= 0.97 * len(expected)
+    for doc_id, r in got.items():
+        text, passage, (gone,) = texts[doc_id - 100], planted[(doc_id - 100) % 40], r.removed
+        assert text[gone.start:gone.end] in passage and gone.end - gone.start > len(passage) / 2
+        assert r.text == "".join(text[s.start:s.end] for s in r.kept) == text[:gone.start] + text[gone.end + 1:]
+
+
+def test_one_line_in_most_documents_is_removed_from_all_but_the_first(spark, sentences):
+    common = sentences(60)
+    docs = documents(spark, [f"é {sentences(8)}\n{common}\n{sentences(5)}" for _ in range(1_500)])
+    got = line_dedup.shortened(docs).collect()
+    assert {r.doc_id for r in got} == set(range(101, 1_600)) and not any(common in r.text for r in got)
