@@ -7,6 +7,7 @@ text), not the partition.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,14 @@ def keyed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), *more)
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system; Spark keeps its Python workers for later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in slices of at most ``limit`` text bytes or one row."""
@@ -49,6 +58,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+    return_memory()
 
 
 def utf8(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,11 +22,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from .batches import keyed_texts, slices, table
+from .batches import keyed_texts, return_memory, slices, table
 
 VOCABULARY = "word_bpe_49k.json"
-KEPT = 300_000
-SLICE = 2_000_000
+KEPT = 150_000
+SLICE = 1_000_000
 # White space by Unicode; Python's own also holds the separators 1C to 1F.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -197,13 +197,15 @@ def encoded(docs: DataFrame, vocabulary: str, digests: bool = False) -> DataFram
                                     for x in (ids, decoded))
                     ids, decoded = pa.array(ids), pa.array(decoded)
                 else:
-                    ids = pa.array([[*map(int, i.split())] for i in ids], pa.list_(pa.int32()))
+                    numbers = np.fromstring(" ".join(filter(None, ids)), np.int32, sep=" ")
+                    ids = pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), numbers)
                     decoded = pa.array(decoded)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(counts, pa.int64()), ids, decoded], names=names)
         finally:
             # the worker process lives on and may serve other work next
             model.forget()
+            return_memory()
 
     names = ["doc_id", "n_tokens", *(("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded"))]
     kinds = ["long", "long", "string" if digests else "array<int>", "string"]

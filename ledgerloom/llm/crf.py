@@ -22,7 +22,7 @@ def shape(word: str) -> str:
     return re.sub(r"\d+", lambda m: str(len(m[0])), word)[:24]
 
 
-@lru_cache(100_000)
+@lru_cache(20_000)
 def outline(shape: str) -> str:
     """A shape without lengths, repeats reduced to one."""
     return re.sub(r"(.+?)\1+", r"\1", re.sub(r"\d+", "0", shape))

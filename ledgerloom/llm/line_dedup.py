@@ -23,16 +23,17 @@ LEAST_WORDS = 50
 PIECE_WORDS, PIECES = 4, 3
 # A passage that ends within a line goes on for a few words beyond its last whole piece.
 CUT_OFF = 5
-COMMON_SHARE = 1000
-UNITS = ("doc_id long, text_hash long, digest long, first_word int, last_word int, start int, end int, "
-         "opens boolean, closes boolean")
+COMMON_SHARE, SAMPLED = 1000, 64
+MOST_SENT_PASSAGES = 500_000
+UNITS = ("doc_id long, text_hash int, digest long, first_word int, last_word int, start int, end int, "
+         "opens boolean, closes boolean, again boolean")
 
 
 def units_of(data: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     """The units of all texts: text, and the columns of UNITS from digest on.
 
     ``last_word`` and ``end`` are exclusive; ``opens`` and ``closes`` tell whether a unit begins and ends
-    with its line.
+    with its line, ``again`` whether it stands earlier in the same text.
     """
     begin, end = spans(data, ends)
     hashes, _, first = words(data, ends)
@@ -61,17 +62,20 @@ def units_of(data: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     start, finish = (characters[at] - characters[ends[own]] for at in (
         np.where(opens, line_start, begin[a]), np.where(closes, line_end, end[b - 1])))
-    return [own, digest, a - first[own], b - first[own], start, finish, opens, closes]
+    again = np.ones(len(own), bool)
+    again[np.unique(digest.view(np.uint64) + mixed(own.astype(np.uint64)), return_index=True)[1]] = False
+    return [own, digest, a - first[own], b - first[own], start, finish, opens, closes, again]
 
 
 def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in UNITS.split(", ")]
     for part in slices(batches):
-        own, digest, *numbers, opens, closes = units_of(*utf8(part.column("text")))
+        own, digest, *numbers, opens, closes, again = units_of(*utf8(part.column("text")))
         if len(own):
             yield pa.RecordBatch.from_arrays(
                 [part.column(c).take(pa.array(own)) for c in names[:2]] + [pa.array(digest)]
-                + [pa.array(x, pa.int32()) for x in numbers] + [pa.array(opens), pa.array(closes)], names=names)
+                + [pa.array(x, pa.int32()) for x in numbers] + [pa.array(x) for x in (opens, closes, again)],
+                names=names)
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -79,33 +83,35 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
 
     Returns doc_id, text_hash, start and end (code points, the last line's break not included), words,
     and first_doc_id, the document that keeps the first of the lines.  Words compare with A-Z lowered,
-    whatever the white space between them; blank lines don't count and don't part a passage.  Documents
-    rank by id, NULL ids last, then by a hash of the text; of a unit repeated within a text the first
-    stays.  Rows that are equal in id and text count as one document.
+    whatever the white space between them; blank lines don't count and don't part a passage.  The document
+    with the smallest id keeps a unit, and of a unit repeated within a text the first stays.  Texts that
+    share an id don't count as repeats of each other, nor do those without one.
 
     Where a passage begins or ends within a line, the few words outside its whole pieces stay; five words
     are added to its length for each such end.
     """
-    found = stored(keyed_texts(docs).withColumn("text_hash", F.xxhash64("text")).mapInArrow(units, UNITS), "units")
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "first_word")
-    first = stored(found.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
-                   .where("n > 1"), "first-units")
-    # fewer than COMMON_SHARE units can be so common; their many copies need not meet in one task
-    limit = found.count() // COMMON_SHARE
-    common = F.broadcast(first.where(F.col("n") > limit).drop("n"))
-    rare = first.where(F.col("n") <= limit).drop("n")
+    found = stored(keyed_texts(docs).withColumn("text_hash", F.hash("text")).mapInArrow(units, UNITS), "units")
+    # the copies of a very common unit need not meet in one task; fewer than COMMON_SHARE units are so common
+    sample = found.where(F.pmod("text_hash", F.lit(SAMPLED)) == 0)
+    common = (sample.groupBy("digest").count().where(F.col("count") > sample.count() / COMMON_SHARE)
+              .select("digest"))
+    first = stored(found.join(F.broadcast(common), "digest", "left_semi").groupBy("digest")
+                   .agg(F.min("doc_id").alias("common_first"), F.lit(True).alias("common")), "common-units")
+    share = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(COMMON_SHARE))).otherwise(0)
+    by_unit = Window.partitionBy("digest", "share").orderBy(F.asc_nulls_last("doc_id"))
+    repeats = (found.join(F.broadcast(first), "digest", "left").withColumn("share", share)
+               .withColumn("first_doc_id", F.coalesce("common_first", F.first("doc_id").over(by_unit)))
+               .where(F.col("again") | ~F.col("doc_id").eqNullSafe(F.col("first_doc_id"))))
     text = ["doc_id", "text_hash"]
-    repeats = (found.join(common, "digest").unionByName(found.join(common, "digest", "left_anti").join(rare, "digest"))
-               .where(rank != F.col("first")))
     so_far = Window.partitionBy(*text).orderBy("first_word", "last_word")
     reach = F.max("last_word").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.when(F.col("first_word") <= reach, 0).otherwise(1)
-    missing = (F.lit(2) - F.min_by("opens", "first_word").cast("int") - F.max_by("closes", "last_word").cast("int"))
+    missing = F.lit(2) - F.min_by("opens", "first_word").cast("int") - F.max_by("closes", "last_word").cast("int")
     return (repeats.withColumn("starts", starts).withColumn("run", F.sum("starts").over(so_far))
             .groupBy(*text, "run")
             .agg(F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"),
                  (F.max("last_word") - F.min("first_word")).cast("long").alias("words"),
-                 F.min_by("first.doc_id", "first_word").alias("first_doc_id"), missing.alias("missing"))
+                 F.min_by("first_doc_id", "first_word").alias("first_doc_id"), missing.alias("missing"))
             .where(F.col("words") + CUT_OFF * F.col("missing") >= least_words).drop("run", "missing"))
 
 
@@ -118,9 +124,12 @@ def shortened(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """
     text = [F.col("found.doc_id").eqNullSafe(F.col("docs.doc_id")),
             F.col("found.text_hash") == F.col("docs.text_hash")]
-    removed = repeated_passages(docs, least_words).groupBy("doc_id", "text_hash").agg(
+    passages = stored(repeated_passages(docs, least_words), "repeated-passages")
+    removed = passages.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "words", "first_doc_id"))).alias("removed"))
-    texts = keyed_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    if passages.count() <= MOST_SENT_PASSAGES:  # numbers only, some 40 bytes each; no text has to move then
+        removed = F.broadcast(removed)
+    texts = keyed_texts(docs).withColumn("text_hash", F.hash("text"))
     whole = F.struct(F.lit(-1).cast("long").alias("start"), F.lit(-1).cast("long").alias("end"))
     bounds = F.concat(F.array(whole),
                       F.transform("removed", lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"))),
