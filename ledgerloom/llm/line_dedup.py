@@ -94,8 +94,10 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     # the copies of a very common unit need not meet in one task; fewer than COMMON_SHARE units are so common
     sample = found.where(F.pmod("text_hash", F.lit(SAMPLED)) == 0)
     common = (sample.groupBy("digest").count().where(F.col("count") > sample.count() / COMMON_SHARE)
-              .select("digest"))
-    first = stored(found.join(F.broadcast(common), "digest", "left_semi").groupBy("digest")
+              .select("digest", F.lit(True).alias("common")))
+    # one row for each common unit, and one for all others that stays unused
+    first = stored(found.join(F.broadcast(common), "digest", "left")
+                   .groupBy(F.when(F.col("common"), F.col("digest")).alias("digest"))
                    .agg(F.min("doc_id").alias("common_first"), F.lit(True).alias("common")), "common-units")
     share = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(COMMON_SHARE))).otherwise(0)
     by_unit = Window.partitionBy("digest", "share").orderBy(F.asc_nulls_last("doc_id"))
