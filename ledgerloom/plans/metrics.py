@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import count_if
-from .order_to_cash import NOT_INVOICED, NOT_PAID
+from ..sources.tables import Sources
+from .order_to_cash import NOT_INVOICED, NOT_PAID, RECON_SQL, recon_from_sources
+from .receivables import current_customers
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,60 @@ def query_metrics(df: DataFrame, view: SemanticView, metrics: Sequence[str],
     return g.agg(*[view.metrics[m].alias(m) for m in mets])
 
 
+def query_cube(df: DataFrame, view: SemanticView, metrics: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
+    """The named metrics for every subset of the named dimensions, from one pass over the rows.
+
+    ``grouped_by`` names the subset, joined by commas and empty for the grand total.  Dimensions outside it
+    are NULL; inside it, NULL is a value like any other.
+    """
+    dims = [view.resolve(d) for d in dimensions]
+    named = df.withColumns({f"__{d}": view.dimensions[d] for d in dims})
+    subset = F.concat_ws(",", *(F.when(F.grouping(f"__{d}") == 0, d) for d in dims))
+    out = named.cube(*(f"__{d}" for d in dims)).agg(
+        subset.alias("grouped_by"), *(view.metrics[m].alias(m) for m in map(view.resolve, metrics)))
+    return out.select("grouped_by", *(F.col(f"__{d}").alias(d) for d in dims), *map(view.resolve, metrics))
+
+
+def portfolio_view() -> SemanticView:
+    """Measures of the reconciliation mart by what its customers are."""
+    return SemanticView(
+        name="portfolio",
+        dimensions={d: F.col(d) for d in ("customer_country", "customer_type", "reconciliation_status")},
+        metrics={"order_amount": F.sum("order_amount_lcl").cast("decimal(38,2)"),
+                 "outstanding_amount": F.sum("outstanding_amount").cast("decimal(38,2)"),
+                 "avg_days_order_to_cash": F.avg("days_order_to_cash"), "row_count": F.count(F.lit(1))},
+        synonyms={"revenue": "order_amount", "sales": "order_amount", "receivables": "outstanding_amount",
+                  "ar": "outstanding_amount", "dso": "avg_days_order_to_cash", "country": "customer_country",
+                  "type": "customer_type", "status": "reconciliation_status", "rows": "row_count"})
+
+
+def o2c_metric_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, receivables and days to cash by country, customer type and status, with all subtotals."""
+    customers = current_customers(Sources(spark, root).raw("customer_master"),
+                                  cols=["customer_country", "customer_type"])
+    rows = recon_from_sources(spark, root).join(
+        customers.select(F.col("customer_num_sk").alias("customer_id"), "source_system", "customer_country",
+                         "customer_type"), ["customer_id", "source_system"], "left")
+    return query_cube(rows, portfolio_view(), ["revenue", "receivables", "DSO", "rows"],
+                      ["country", "type", "status"])
+
+
+METRIC_CUBE_SQL = f"""
+with recon as ({RECON_SQL}),
+latest as (select * from customer_master qualify row_number() over (
+  partition by customer_num_sk, source_system order by update_ts desc) = 1),
+rows as (select r.*, c.customer_country, c.customer_type from recon r left join latest c
+  on c.customer_num_sk = r.customer_id and c.source_system = r.source_system)
+select concat_ws(',', case when grouping(customer_country) = 0 then 'customer_country' end,
+                 case when grouping(customer_type) = 0 then 'customer_type' end,
+                 case when grouping(reconciliation_status) = 0 then 'reconciliation_status' end) as grouped_by,
+       customer_country, customer_type, reconciliation_status, sum(order_amount_lcl) as order_amount,
+       sum(outstanding_amount) as outstanding_amount, avg(days_order_to_cash) as avg_days_order_to_cash,
+       count(*) as row_count
+from rows group by cube (customer_country, customer_type, reconciliation_status)
+"""
+
+
 def reconciliation_view() -> SemanticView:
     """Measures of the order-to-cash reconciliation mart."""
     return SemanticView(

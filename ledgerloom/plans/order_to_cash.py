@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (count_if, date_lit, earliest_per_key, latest_per_key, pipe_key,
                                  ratio_pct, tiers, ts_ntz, round_double)
+from ..operators.asof import join_as_of
 from ..operators.maintenance import hash_key, reload_source
 from ..sources.tables import Sources
 from .receivables import current_customers
@@ -444,6 +445,57 @@ def customer_metrics(summary: DataFrame) -> DataFrame:
         count_if(F.col("payment_rating") == "POOR").alias("poor_payers"))
 
 
+def revenue_by_class(lines: DataFrame, customer_master: DataFrame) -> DataFrame:
+    """Order value per month, system and the customer's classification on the day of the order.
+
+    Counts too the lines whose customer has another classification by now.  Lines are summed per customer
+    and day first, so the customer's history is searched for days, not for lines.
+    """
+    days = (lines.groupBy("customer_id", "source_system", "order_date")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("order_amount_usd").alias("amount")))
+    states = customer_master.select(F.col("customer_num_sk").alias("customer_id"), "source_system", "update_ts",
+                                    "customer_classification")
+    now = latest_per_key(states, ["customer_id", "source_system"], ["update_ts"]).select(
+        "customer_id", "source_system", F.col("customer_classification").alias("class_now"))
+    then = join_as_of(days, states, ["customer_id", "source_system"], "order_date", "update_ts")
+    moved = F.col("state").isNotNull() & ~F.col("state.customer_classification").eqNullSafe(F.col("class_now"))
+    return (then.join(now, ["customer_id", "source_system"], "left")
+            .groupBy(F.trunc("order_date", "month").alias("order_month"), "source_system",
+                     F.col("state.customer_classification").alias("customer_classification"))
+            .agg(F.sum("lines").alias("order_lines"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("order_amount_usd"),
+                 F.sum(F.when(moved, F.col("lines")).otherwise(0)).alias("reclassified_lines")))
+
+
+def revenue_by_class_at_order(spark: SparkSession, root: str) -> DataFrame:
+    """What each customer class ordered per month, by the class valid when the order was placed."""
+    src = Sources(spark, root)
+    orders = src.raw("sales_orders").select(*ORDER_KEY, "changed_date", "customer_id", "order_date", "order_amount_usd")
+    return revenue_by_class(current_order_lines(orders), src.raw("customer_master"))
+
+
+REVENUE_BY_CLASS_SQL = """
+with lines as (
+  select * from (select distinct source_system, order_id, order_line, changed_date, customer_id, order_date,
+                        order_amount_usd from sales_orders)
+  qualify row_number() over (partition by source_system, order_id, order_line order by changed_date desc nulls last) = 1),
+states as (select distinct customer_num_sk, source_system, update_ts, customer_classification from customer_master),
+latest as (select * from states qualify row_number() over (
+  partition by customer_num_sk, source_system order by update_ts desc) = 1),
+met as (
+  select l.*, s.update_ts, s.customer_classification, n.customer_classification as class_now
+  from lines l
+  left join states s on s.customer_num_sk = l.customer_id and s.source_system = l.source_system
+    and cast(s.update_ts as date) <= l.order_date
+  left join latest n on n.customer_num_sk = l.customer_id and n.source_system = l.source_system
+  qualify row_number() over (partition by l.source_system, l.order_id, l.order_line order by s.update_ts desc nulls last) = 1)
+select cast(date_trunc('month', order_date) as date) as order_month, source_system, customer_classification,
+       count(*) as order_lines, coalesce(sum(order_amount_usd), 0) as order_amount_usd,
+       count(*) filter (update_ts is not null and customer_classification is distinct from class_now) as reclassified_lines
+from met group by all
+"""
+
+
 # --- lifecycle events ---------------------------------------------------------------
 
 EVENT_COLUMNS = ["event_id", "event_type", "source_system", "entity_id", "entity_line",

@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, date_lit, latest_per_key, pipe_key, tiers
@@ -186,6 +187,69 @@ def customer_exposure(mart: DataFrame) -> DataFrame:
                F.col("past_due_amt").cast("double") / F.col("open_amount").cast("double")))
 
 
+def trade_items(ar: DataFrame) -> DataFrame:
+    """Customer items of the trade ledger, cleared or not, one per item key."""
+    special = F.col("special_gl_indicator")
+    return ar.filter((F.col("account_type") == "D") & (special.isNull() | ~special.isin(*EXCLUDED_SPECIAL_GL))
+                     ).dropDuplicates(ITEM_KEY)
+
+
+def aging_trend(items: DataFrame, customers: DataFrame, until: str | _dt.date = AS_OF) -> DataFrame:
+    """Open, current and past-due receivables at every month end, per customer class.
+
+    An item changes the sums at three month ends at most: when it is first open, first past due, and first
+    cleared.  These changes are summed per customer, then per class, and running totals over the months
+    give each month end, so no item is copied to the months it stays open.
+    """
+    cleared = F.coalesce(F.last_day("clearing_date"), F.lit(_dt.date(9999, 12, 31)))
+    # the first month end behind the due date
+    late = F.last_day(F.date_add("net_due_date", 1))
+    amount = F.round(F.col("amt_usd_me"), 2).cast("decimal(23,2)")
+    spans = (items.select("customer_num_sk", "source_system", amount.alias("amount"), cleared.alias("cleared"),
+                          F.last_day("posting_date").alias("posted"), late.alias("late"))
+             .where("cleared > posted"))
+
+    def change(when: Column, sign: int, of_open: bool, of_current: bool, of_late: bool, applies: Column) -> Column:
+        own = F.col("amount") * sign
+        parts = (("open_items", F.lit(sign), of_open), ("open_amount", own, of_open),
+                 ("current_amt", own, of_current), ("past_due_amt", own, of_late))
+        return F.when(applies, F.struct(when.alias("month_end"), *(
+            F.when(F.lit(known), value).alias(name) for name, value, known in parts)))
+
+    posted, cleared, late = F.col("posted"), F.col("cleared"), F.col("late")
+    due, begins, turns = late.isNotNull(), late <= posted, (late > posted) & (late < cleared)
+    changes = F.array(
+        change(posted, 1, True, False, False, F.lit(True)), change(cleared, -1, True, False, False, F.lit(True)),
+        change(posted, 1, False, True, False, due & ~begins),
+        change(F.least(late, cleared), -1, False, True, False, due & ~begins),
+        change(F.greatest(late, posted), 1, False, False, True, begins | turns),
+        change(cleared, -1, False, False, True, begins | turns))
+    sums = ["open_items", "open_amount", "current_amt", "past_due_amt"]
+    totals = [F.sum(c).alias(c) for c in sums]
+    by_customer = (spans.select("customer_num_sk", "source_system", F.explode(changes).alias("c"))
+                   .where(F.col("c.month_end") <= F.last_day(date_lit(until)))
+                   .groupBy("customer_num_sk", "source_system", F.col("c.month_end").alias("month_end"))
+                   .agg(*(F.sum(f"c.{c}").alias(c) for c in sums)))
+    named = customers.select("customer_num_sk", "source_system",
+                             customer_class(F.col("customer_type"), F.col("customer_name")).alias("customer_class"))
+    steps = (by_customer.join(named, ["customer_num_sk", "source_system"], "left")
+             .groupBy("month_end", F.coalesce("customer_class", F.lit("EXTERNAL")).alias("customer_class")).agg(*totals))
+    months = (items.agg(F.min("posting_date").alias("first")).where("first is not null")
+              .select(F.explode(F.sequence(F.trunc("first", "month"), F.trunc(date_lit(until), "month"),
+                                           F.expr("interval 1 month"))).alias("month"))
+              .select(F.last_day("month").alias("month_end"),
+                      F.explode(F.array(F.lit("EXTERNAL"), F.lit("INTERNAL"))).alias("customer_class")))
+    months_of_class = W.partitionBy("customer_class").orderBy("month_end")
+    share = F.try_divide(F.col("past_due_amt").cast("double"), F.col("open_amount").cast("double"))
+    return (months.join(steps, ["month_end", "customer_class"], "left")
+            .select("month_end", "customer_class",
+                    F.coalesce(F.sum("open_items").over(months_of_class), F.lit(0)).cast("long").alias("open_items"),
+                    *(F.coalesce(F.sum(c).over(months_of_class), F.lit(0)).cast("decimal(38,2)").alias(c)
+                      for c in sums[1:]))
+            .withColumn("past_due_share", share)
+            .withColumn("share_change", F.col("past_due_share") - F.lag("past_due_share").over(months_of_class)))
+
+
 def mart_checks(mart: DataFrame) -> list:
     """Checks on the written aging mart."""
     law = ((F.col("current_amt") + F.col("past_due_amt")) == F.col("amount"))
@@ -228,6 +292,36 @@ def ar_aging_mart(spark: SparkSession, root: str) -> DataFrame:
     return aging_mart_from_sources(spark, root)
 
 
+def ar_aging_trend(spark: SparkSession, root: str) -> DataFrame:
+    """How the past-due share of each customer class moved from month end to month end."""
+    src = Sources(spark, root)
+    return aging_trend(trade_items(src.raw("ar_items")), current_customers(
+        src.raw("customer_master"), cols=["customer_name", "customer_type"]))
+
+
+AR_AGING_TREND_SQL = """
+with items as (select distinct * from ar_items where account_type = 'D'
+                 and (special_gl_indicator is null or special_gl_indicator not in ('A', 'F', 'G'))),
+latest as (select * from customer_master qualify row_number() over (
+  partition by customer_num_sk, source_system order by update_ts desc) = 1),
+classed as (select i.*, round(amt_usd_me, 2) as amount,
+  case when customer_type = 'I' or upper(trim(customer_name)) like '%INTERCO%' then 'INTERNAL' else 'EXTERNAL' end as class
+  from items i left join latest c using (customer_num_sk, source_system)),
+months as (select last_day(cast(m as date)) as month_end, class from (
+  select unnest(generate_series(date_trunc('month', min(posting_date)), timestamp '2024-12-01', interval 1 month)) as m
+  from items), (values ('EXTERNAL'), ('INTERNAL')) v(class)),
+snaps as (
+  select month_end, m.class as customer_class, count(c.amount) + count(*) filter (c.posting_date is not null and c.amount is null) as open_items,
+         coalesce(sum(amount), 0) as open_amount,
+         coalesce(sum(amount) filter (net_due_date >= month_end), 0) as current_amt,
+         coalesce(sum(amount) filter (net_due_date < month_end), 0) as past_due_amt
+  from months m left join classed c on c.class = m.class and c.posting_date <= month_end
+    and (c.clearing_date is null or c.clearing_date > month_end) group by all),
+shares as (select *, case when open_amount <> 0 then past_due_amt::double / open_amount::double end as past_due_share from snaps)
+select *, past_due_share - lag(past_due_share) over (partition by customer_class order by month_end) as share_change from shares
+"""
+
+
 def ar_overdue_by_type_bucket(spark: SparkSession, root: str) -> DataFrame:
     return overdue_by_type_bucket(aging_mart_from_sources(spark, root))
 
