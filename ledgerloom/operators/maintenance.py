@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -374,40 +375,50 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
+def _with_neighbours(rows: DataFrame, keys: Sequence[str], ts_col: str, before: dict[str, Column],
+                     after: dict[str, Column]) -> DataFrame:
+    """Add to each row of a key, ordered by time, a value of the row before and of the row after it.
+
+    Rows look at their neighbours inside a month; the first and last row of a month find theirs in a small
+    table with one row per key and month.  So a key with very many rows is spread over its months.  The
+    number of the row within its key is added as ``__number``.
+    """
+    months = rows.withColumn("__month", F.year(ts_col) * 12 + F.month(ts_col))
+    inside = W.partitionBy(*keys, "__month").orderBy(ts_col)
+    over = W.partitionBy(*keys).orderBy("__month")
+    edges = (months.groupBy(*keys, "__month")
+             .agg(F.count(F.lit(1)).alias("__n"),
+                  *(F.max_by(c, ts_col).alias(f"__last_{n}") for n, c in before.items()),
+                  *(F.min_by(c, ts_col).alias(f"__first_{n}") for n, c in after.items()))
+             .select(*(F.col(k).alias(f"__edge_{k}") for k in keys), F.col("__month").alias("__edge_month"),
+                     F.coalesce(F.sum("__n").over(over.rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("__earlier"),
+                     *(F.lag(f"__last_{n}").over(over).alias(f"__last_{n}") for n in before),
+                     *(F.lead(f"__first_{n}").over(over).alias(f"__first_{n}") for n in after)))
+    same = [F.col(k).eqNullSafe(F.col(f"__edge_{k}")) for k in keys]
+    return (months.withColumns({f"__in_{n}": F.lag(c).over(inside) for n, c in before.items()}
+                               | {f"__in_{n}": F.lead(c).over(inside) for n, c in after.items()}
+                               | {"__within": F.row_number().over(inside)})
+            .join(edges, same + [F.col("__month").eqNullSafe(F.col("__edge_month"))])
+            .select(*rows.columns, (F.col("__within") + F.col("__earlier")).alias("__number"),
+                    *(F.coalesce(f"__in_{n}", f"__last_{n}").alias(n) for n in before),
+                    *(F.coalesce(f"__in_{n}", f"__first_{n}").alias(n) for n in after)))
+
+
 def scd2_from_changes(changes: DataFrame, keys: Sequence[str], tracked: Sequence[str],
                       ts_col: str) -> DataFrame:
     """Type-2 versions from a change log of full row states.
 
-    Rows of a key ordered by ``ts_col``; a row opens a version when a
-    tracked value differs (null-safely) from the previous row, else it is
-    absorbed.  Rows are numbered per key with a skew-safe numbering, and the
-    previous row (and the next version) is found by an equi-join on
-    (key, number), so a key with very many change rows is never processed
-    by a single task.
+    Rows of a key ordered by ``ts_col``; a row opens a version when a tracked value differs (null-safely)
+    from the previous row, else it is absorbed.  A version ends where the next one begins.
     """
-    from ..functions.columns import numbered_within
     keys = list(keys)
     d = changes.select(*keys, ts_col, *tracked).dropDuplicates(keys + [ts_col])
-    numbered = numbered_within(d, keys, [ts_col], "__rn")
-    prev = numbered.select(*[F.col(k).alias(f"__pk_{k}") for k in keys],
-                           (F.col("__rn") + 1).alias("__prn"),
-                           *[F.col(c).alias(f"__p_{c}") for c in tracked])
-    cond = [numbered["__rn"] == prev["__prn"]] + [
-        numbered[k].eqNullSafe(prev[f"__pk_{k}"]) for k in keys]
-    j = numbered.join(prev, cond, "left")
-    change = F.col("__prn").isNull()
-    for c in tracked:
-        change = change | ~F.col(c).eqNullSafe(F.col(f"__p_{c}"))
-    opens = j.filter(change).select(*keys, ts_col, *tracked)
-    versions = numbered_within(opens, keys, [ts_col], "version_number")
-    nxt = versions.select(*[F.col(k).alias(f"__nk_{k}") for k in keys],
-                          (F.col("version_number") - 1).alias("__nvn"),
-                          F.col(ts_col).alias("valid_to"))
-    cond2 = [versions["version_number"] == nxt["__nvn"]] + [
-        versions[k].eqNullSafe(nxt[f"__nk_{k}"]) for k in keys]
-    out = versions.join(nxt, cond2, "left")
+    state = F.struct(*tracked)
+    opens = (_with_neighbours(d, keys, ts_col, {"__previous": state}, {})
+             .filter(F.col("__previous").isNull() | ~F.col("__previous").eqNullSafe(state)).select(*d.columns))
+    out = _with_neighbours(opens, keys, ts_col, {}, {"valid_to": F.col(ts_col)})
     return (out.withColumn("valid_from", F.col(ts_col))
-            .withColumn("version_number", F.col("version_number").cast("int"))
+            .withColumn("version_number", F.col("__number").cast("int"))
             .withColumn("is_current", F.col("valid_to").isNull())
             .withColumn("version_status",
                         F.when(F.col("is_current"), "ACTIVE").otherwise("HISTORICAL"))
@@ -459,19 +470,23 @@ def scd2_snapshot(history: DataFrame | None, current: DataFrame, keys: Sequence[
 
 
 def scd2_merge_changes(history: DataFrame | None, changes: DataFrame, keys: Sequence[str],
-                       tracked: Sequence[str], ts_col: str) -> DataFrame:
+                       tracked: Sequence[str], ts_col: str, earlier: DataFrame | None = None) -> DataFrame:
     """Maintain a type-2 history incrementally from change rows.
 
-    Keys with change rows are rebuilt from their stored versions and the new
-    rows, so a row that arrives late opens its version where it belongs; other
+    Keys with change rows are rebuilt, so a row that arrives late opens its version where it belongs; other
     keys keep their stored versions.  Replaying the same rows changes nothing.
+
+    ``earlier`` holds the change rows merged before.  A version doesn't show the repeats it absorbed, and a
+    late row may fall between two of them; with ``earlier`` the result then equals a rebuild from all rows.
+    Without it, the stored versions stand for their keys' earlier rows.
     """
     keys = list(keys)
     if history is None:
         return scd2_from_changes(changes, keys, tracked, ts_col)
     touched = changes.select(*keys).distinct()
-    known = history.join(touched, keys, "left_semi").select(
-        *keys, F.col("valid_from").alias(ts_col), *tracked)
+    if earlier is None:
+        earlier = history.withColumn(ts_col, F.col("valid_from"))
+    known = earlier.join(touched, keys, "left_semi").select(*keys, ts_col, *tracked)
     rebuilt = scd2_from_changes(known.unionByName(changes.select(*keys, ts_col, *tracked)),
                                 keys, tracked, ts_col)
     return (history.join(touched, keys, "left_anti").select(*history.columns)

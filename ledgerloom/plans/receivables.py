@@ -358,10 +358,11 @@ def customer_history(customer_master: DataFrame) -> DataFrame:
     return scd2_from_changes(customer_master, CUSTOMER_KEY, CUSTOMER_TRACKED, "update_ts")
 
 
-def advance_customer_history(history: DataFrame | None, customer_master: DataFrame) -> DataFrame:
-    """Next state of a stored customer history given a (possibly repeated) extract."""
+def advance_customer_history(history: DataFrame | None, customer_master: DataFrame,
+                             earlier: DataFrame | None = None) -> DataFrame:
+    """Next state of a stored customer history given a (possibly repeated) extract and the earlier ones."""
     return scd2_merge_changes(history, customer_master, CUSTOMER_KEY, CUSTOMER_TRACKED,
-                              "update_ts")
+                              "update_ts", earlier)
 
 
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:

@@ -73,6 +73,15 @@ def test_late_change_row_gives_the_same_history_as_a_rebuild(spark):
     assert merged.where("k = 'a'").count() == 3
 
 
+def test_a_late_row_between_absorbed_repeats_gives_the_same_history_as_a_rebuild(spark):
+    schema = "k string, t timestamp_ntz, v string"
+    first = spark.createDataFrame([("a", AT + dt.timedelta(days=d), v) for d, v in ((0, "x"), (5, "x"), (9, "y"), (70, "y"))], schema)
+    late = spark.createDataFrame([("a", AT + dt.timedelta(days=d), v) for d, v in ((4, "z"), (40, None))], schema)
+    merged = scd2_merge_changes(scd2_from_changes(first, ["k"], ["v"], "t"), late, ["k"], ["v"], "t", earlier=first)
+    got = sorted((r.version_number, r.v, (r.valid_from - AT).days, r.valid_to and (r.valid_to - AT).days) for r in merged.collect())
+    assert got == [(1, "x", 0, 4), (2, "z", 4, 5), (3, "x", 5, 9), (4, "y", 9, 40), (5, None, 40, 70), (6, "y", 70, None)]
+
+
 def test_a_returning_key_continues_its_version_numbers(spark):
     def state(*rows):
         return spark.createDataFrame(rows, "k string, v string")
