@@ -67,20 +67,6 @@ def scaling_events(events: DataFrame, now=NOW, days: int = 14) -> DataFrame:
     return e.withColumn("decoded_reason", expr.otherwise(F.lower(F.col("event_reason"))))
 
 
-# --- metering (start_time, warehouse_name, credits_used_compute, credits_used_cloud_services)
-
-def metered_cost(qh: DataFrame, metering: DataFrame, price: float = 3.0) -> DataFrame:
-    """Daily query counts joined to metered compute and service credits per warehouse."""
-    q = (qh.filter(F.col("warehouse_name").isNotNull())
-         .groupBy(F.to_date("start_time").alias("usage_date"), "warehouse_name")
-         .agg(F.count(F.lit(1)).alias("queries")))
-    m = (metering.groupBy(F.to_date("start_time").alias("usage_date"), "warehouse_name")
-         .agg(F.sum("credits_used_compute").alias("compute_credits"),
-              F.sum("credits_used_cloud_services").alias("service_credits")))
-    j = m.join(q, ["usage_date", "warehouse_name"], "full").fillna(0)
-    return j.withColumn("cost_usd", (F.col("compute_credits") + F.col("service_credits")) * price)
-
-
 # --- scheduled tasks (name, scheduled_time, query_start_time, completed_time, state,
 #                      error_code) and definitions (name, definition) -------------------------
 

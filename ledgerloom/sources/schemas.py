@@ -128,6 +128,27 @@ QUERY_HISTORY = _struct(
     ("bytes_spilled_to_local_storage", L), ("bytes_spilled_to_remote_storage", L),
 )
 
+LOGIN_HISTORY = _struct(
+    ("login_id", S), ("event_timestamp", TS), ("user_name", S), ("client_ip", S), ("reported_client_type", S),
+    ("first_authentication_factor", S), ("is_success", S), ("error_message", S),
+)
+
+WAREHOUSE_EVENTS_HISTORY = _struct(
+    ("event_id", S), ("timestamp", TS), ("warehouse_name", S), ("event_name", S), ("event_reason", S), ("size", S),
+    ("credits_used_compute", dec(18, 6)), ("credits_used_cloud_services", dec(18, 6)),
+)
+
+TASK_HISTORY = _struct(
+    ("name", S), ("database_name", S), ("schema_name", S), ("schedule", S), ("definition", S), ("state", S),
+    ("scheduled_time", TS), ("query_start_time", TS), ("completed_time", TS), ("error_message", S),
+)
+
+WAREHOUSE_CONFIG_CHANGES = _struct(
+    ("change_id", S), ("requested_at", TS), ("requested_by", S), ("action", S), ("config_scope", S), ("scope_name", S),
+    ("warehouse_name", S), ("priority", I), ("is_active", T.BooleanType()), ("effective_from", D), ("effective_to", D),
+    ("notes", S),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "customer_master": CUSTOMER_MASTER,
     "sales_orders": SALES_ORDERS,
@@ -141,6 +162,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "nav_prices": NAV_PRICES,
     "fx_rates": FX_RATES,
     "query_history": QUERY_HISTORY,
+    "login_history": LOGIN_HISTORY,
+    "warehouse_events_history": WAREHOUSE_EVENTS_HISTORY,
+    "task_history": TASK_HISTORY,
+    "warehouse_config_changes": WAREHOUSE_CONFIG_CHANGES,
 }
 
 # Columns whose equal values mark rows as exact copies of one another; a
@@ -161,4 +186,8 @@ COPY_KEYS: dict[str, list[str]] = {
     # more than the id, so that filters on the others pass below the dedupe and reach the scan
     "query_history": ["query_id", "start_time", "query_type", "execution_status", "database_name",
                       "user_name", "warehouse_name"],
+    "login_history": ["login_id"],
+    "warehouse_events_history": ["event_id"],
+    "task_history": ["name", "scheduled_time"],
+    "warehouse_config_changes": ["change_id"],
 }
