@@ -28,6 +28,8 @@ from ..functions.columns import (count_if, date_lit, earliest_per_key, latest_pe
                                  ratio_pct, tiers, ts_ntz, round_double)
 from ..operators.asof import join_as_of
 from ..operators.maintenance import hash_key, reload_source
+from ..operators.medians import exact_median
+from ..session import stored
 from ..sources.tables import Sources
 from .receivables import current_customers
 
@@ -425,17 +427,15 @@ def reconciliation_metrics(recon: DataFrame) -> DataFrame:
 
 
 def customer_metrics(summary: DataFrame) -> DataFrame:
-    """Portfolio measures per system over the customer summary."""
+    """Portfolio measures per system over the customer summary; medians are exact at any number of customers."""
     ltv, ar, dso = F.col("total_order_amount"), F.col("total_outstanding"), F.col("avg_dso")
-    return summary.groupBy("source_system").agg(
+    out = summary.groupBy("source_system").agg(
         F.count(F.lit(1)).alias("customers"),
         _sum38("total_order_amount", "total_ltv"),
         F.avg(ltv).cast("double").alias("avg_ltv"),
-        F.median(ltv).cast("double").alias("median_ltv"),
         _sum38("total_outstanding", "total_ar"),
         F.avg(ar).cast("double").alias("avg_ar"),
         F.avg(dso).alias("avg_dso"),
-        F.median(dso).cast("double").alias("median_dso"),
         count_if(ltv > 100000).alias("high_value"),
         count_if(dso > 60).alias("at_risk"),
         count_if(dso > 90).alias("high_risk"),
@@ -443,6 +443,11 @@ def customer_metrics(summary: DataFrame) -> DataFrame:
         count_if(ar > 0).alias("with_ar"),
         count_if(F.col("payment_rating") == "EXCELLENT").alias("excellent_payers"),
         count_if(F.col("payment_rating") == "POOR").alias("poor_payers"))
+    for column, name in (("total_order_amount", "median_ltv"), ("avg_dso", "median_dso")):
+        out = out.join(exact_median(summary, ["source_system"], column, name), "source_system", "left")
+    return out.select("source_system", "customers", "total_ltv", "avg_ltv", "median_ltv", "total_ar", "avg_ar", "avg_dso",
+                      "median_dso", "high_value", "at_risk", "high_risk", "high_value_at_risk", "with_ar",
+                      "excellent_payers", "poor_payers")
 
 
 def revenue_by_class(lines: DataFrame, customer_master: DataFrame) -> DataFrame:
@@ -666,7 +671,29 @@ def o2c_reconciliation_metrics(spark, root):
 
 
 def o2c_customer_metrics(spark, root):
-    return customer_metrics(customer_summary(recon_from_sources(spark, root)))
+    return customer_metrics(stored(customer_summary(recon_from_sources(spark, root)), "customer-summary"))
+
+
+def payment_timing_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """How early or late every invoiced order line was paid, and which open ones are at risk."""
+    invoiced = recon_from_sources(spark, root).where(F.col("invoice_key") != NOT_INVOICED)
+    return classify_payments(invoiced, "payment_date", "due_date").select(
+        *RECON_KEY, "customer_id", "due_date", "payment_date", "outstanding_amount",
+        F.col("payment_bucket").alias("timing_bucket"), F.coalesce("at_risk", F.lit(False)).alias("at_risk"))
+
+
+def dso_by_customer_month(recon: DataFrame) -> DataFrame:
+    """Days to cash per customer and order month, and their mean over that month and the two before it."""
+    month = F.trunc("order_date", "month")
+    by_month = recon.groupBy("customer_id", "source_system", month.alias("order_month")).agg(
+        F.count("days_order_to_cash").alias("paid_rows"), F.avg("days_order_to_cash").alias("avg_dso"))
+    quarter = (W.partitionBy("customer_id", "source_system")
+               .orderBy(F.year("order_month") * 12 + F.month("order_month")).rangeBetween(-2, 0))
+    return by_month.withColumn("rolling_dso", F.avg("avg_dso").over(quarter))
+
+
+def o2c_dso_by_customer_month(spark: SparkSession, root: str) -> DataFrame:
+    return dso_by_customer_month(recon_from_sources(spark, root))
 
 
 def o2c_lifecycle_events(spark, root):

@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_datetime, count_if, ratio_pct, tiers, ts_ntz
 from ..operators.maintenance import merge_upsert
+from ..sources.tables import Sources
 
 NOW = _dt.datetime(2025, 1, 1)
 
@@ -36,16 +37,30 @@ def login_summary(logins: DataFrame) -> DataFrame:
 
 
 def failed_logins(logins: DataFrame, user_limit: int = 5, ip_limit: int = 10) -> DataFrame:
-    """Users with more than ``user_limit`` failures a day, else addresses above ``ip_limit``."""
-    f = logins.filter(F.col("is_success") == "NO").withColumn("day", F.to_date("event_timestamp"))
-    users = f.groupBy("day", "user_name").agg(F.count(F.lit(1)).alias("failures"))
-    ips = f.groupBy("day", "client_ip").agg(F.count(F.lit(1)).alias("failures"))
-    u = users.filter(F.col("failures") > user_limit).select(
-        "day", F.lit("USER").alias("scope"), F.col("user_name").alias("subject"), "failures")
-    i = ips.filter(F.col("failures") > ip_limit).select(
-        "day", F.lit("IP").alias("scope"), F.col("client_ip").alias("subject"), "failures")
-    flagged_days = u.select("day").distinct()
-    return u.unionByName(i.join(flagged_days, "day", "left_anti"))
+    """Users with more than ``user_limit`` failures a day, else addresses above ``ip_limit``.
+
+    An address is judged by the failures of users that are not flagged themselves on that day.  User names
+    compare in upper case and show in their first spelling; failures without an address count for their user only.
+    """
+    f = (logins.filter(F.col("is_success") == "NO")
+         .groupBy(F.to_date("event_timestamp").alias("day"), F.upper("user_name").alias("name"), "client_ip")
+         .agg(F.count(F.lit(1)).alias("failures"), F.min("user_name").alias("user_name")))
+    users = (f.groupBy("day", "name").agg(F.sum("failures").alias("failures"), F.min("user_name").alias("user_name"))
+             .filter(F.col("failures") > user_limit))
+    ips = (f.filter(F.col("client_ip").isNotNull()).join(users, ["day", "name"], "left_anti")
+           .groupBy("day", "client_ip").agg(F.sum("failures").alias("failures")).filter(F.col("failures") > ip_limit))
+    return users.select("day", F.lit("USER").alias("scope"), F.col("user_name").alias("subject"), "failures").unionByName(
+        ips.select("day", F.lit("IP").alias("scope"), F.col("client_ip").alias("subject"), "failures"))
+
+
+def failed_login_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Users, or else addresses, with suspiciously many failed logins on a day."""
+    return failed_logins(Sources(spark, root).distinct("login_history"))
+
+
+def login_summary_from_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Logins and failures per day, user, client and method."""
+    return login_summary(Sources(spark, root).distinct("login_history"))
 
 
 # --- warehouse events (timestamp, warehouse_name, event_name, event_reason, size) ------------
