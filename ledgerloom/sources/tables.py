@@ -20,6 +20,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+_checked: set[tuple[str, str, str]] = set()
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or has it in another type."""
 
@@ -41,8 +44,15 @@ def same_type(stored: T.DataType, declared: T.DataType) -> bool:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan ``name`` under ``root`` with its declared schema, which the stored one must match."""
-    enforce_schema(spark, root, name)
+    """Scan ``name`` under ``root`` with its declared schema, which the stored one must match.
+
+    A table is checked when an application first reads it; looking at the files each time would take longer
+    than planning many of the jobs.
+    """
+    seen = (spark.sparkContext.applicationId, root, name)
+    if seen not in _checked:
+        enforce_schema(spark, root, name)
+        _checked.add(seen)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
