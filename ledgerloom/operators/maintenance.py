@@ -1,19 +1,21 @@
 """Table maintenance: refresh, merge, append, delete+insert, type-2 history.
 
 Parquet has no row-level updates, so every operator here is a pure
-function ``(stored state, batch) -> next state``: the caller writes the
-next state to a *new* location (``TableVersions.commit``) and never
-overwrites a location the plan is still reading.  Each operator is one or
-two joins on the table key, so the cost is a shuffle of both sides on the
-key -- the same a warehouse MERGE pays.
+function ``(stored rows, batch) -> next rows``.  ``TableVersions`` finds the
+stored files that a batch touches; only their rows go through the operator
+and into new files, and no location is overwritten while a plan reads it.
+Each operator is one or two joins on the table key, so the cost is a shuffle
+of both sides on the key -- the same a warehouse MERGE pays.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import json
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -34,12 +36,13 @@ def full_refresh(df: DataFrame, location: str, cluster_by: Sequence[str] | None
                  partition_by: Sequence[str] | None = None) -> str:
     """Replace the table at ``location`` by committing the frame as its next version.
 
-    Clustering sorts rows within each output file by the columns so that
-    Parquet min/max statistics let later scans skip row groups.  Earlier
-    versions stay in place (readers of them are undisturbed); nothing is
-    deleted.
+    Clustering gives each file a range of the columns' values and sorts the rows within it, so that
+    Parquet min/max statistics let later scans skip files and row groups.  Rows with one very frequent value
+    are spread over several files by their hash.  Earlier versions stay in place (readers of them are
+    undisturbed); nothing is deleted.
     """
-    out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
+    out = df if not cluster_by else (df.repartitionByRange(*cluster_by, F.xxhash64(*df.columns))
+                                     .sortWithinPartitions(*cluster_by))
     return TableVersions(df.sparkSession, location).commit(out, partition_by=partition_by)
 
 
@@ -52,14 +55,18 @@ def _fs(spark: SparkSession, path: str):
 class TableVersions:
     """A table stored as numbered, immutable versions under one folder.
 
-    ``commit`` writes the next state into a new ``v<number>_<token>`` folder;
-    readers of earlier versions are unaffected and nothing is ever deleted.
-    A version counts once its folder holds Spark's ``_SUCCESS`` marker, so an
-    attempt that died half-way is simply ignored (and never blocks the next
-    commit, which writes to a folder of its own).
+    A version is a new folder plus the files that it takes over from earlier versions.  So ``append`` writes
+    new rows only, ``replace`` rewrites only the files that hold changed rows, and ``commit`` stores a whole
+    new state, which also joins small files.  Readers of earlier versions are unaffected and nothing is ever
+    deleted.
+
+    A version counts once its folder holds Spark's ``_SUCCESS`` marker, so an attempt that died half-way is
+    ignored and never blocks the next one, which writes to a folder of its own.  One writer at a time is
+    expected.  The list of files passes through Spark's driver, never their rows.
     """
 
-    SCHEMA_FILE = "_table_schema.json"
+    ABOUT = "_version.json"
+    FOLDER = "__commit"  # folders are named like partitions, so that one scan can read several of them
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -73,74 +80,141 @@ class TableVersions:
         out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            head = name.split("_", 1)[0]
-            if name.startswith("v") and head[1:].isdigit():
+            number = re.fullmatch(rf"{self.FOLDER}=v(\d+)_\w+", name)
+            if number:
                 done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-                out.append((int(head[1:]), name, bool(done)))
+                out.append((int(number[1]), name, bool(done)))
         return sorted(out)
 
-    def _versions(self) -> list[int]:
-        return sorted({v for v, _, done in self._folders() if done})
+    def _find(self, version: int | None = None) -> str | None:
+        """Folder of the latest version, or of ``version``."""
+        done = [(v, name) for v, name, ok in self._folders() if ok and version in (None, v)]
+        return max(done)[1] if done else None
 
     def latest_path(self) -> str | None:
-        done = [(v, name) for v, name, ok in self._folders() if ok]
-        return f"{self.root}/{max(done)[1]}" if done else None
-
-    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
-        """The latest version (with the schema it was written with), or an empty
-        frame of ``schema`` (``None`` without one) when nothing is stored yet."""
-        path = self.latest_path()
-        if path is None:
-            if schema is None:
-                return None
-            return self.spark.createDataFrame([], schema)
-        stored = self._read_schema(path)
-        reader = self.spark.read
-        if stored is not None:
-            reader = reader.schema(stored)
-        return reader.parquet(path)
-
-    def _read_schema(self, path: str) -> T.StructType | None:
-        fs, p = _fs(self.spark, f"{path}/{self.SCHEMA_FILE}")
-        if not fs.exists(p):
-            return None
+        """Folder with the rows that the latest version wrote itself; ``read`` gives all of its rows."""
+        name = self._find()
+        return name and f"{self.root}/{name}"
+
+    def has_version(self, version: int) -> bool:
+        return self._find(version) is not None
+
+    def _about(self, name: str) -> dict:
+        fs, p = _fs(self.spark, f"{self.root}/{name}/{self.ABOUT}")
         stream = fs.open(p)
         try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
-                stream, "UTF-8")
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
+                stream, "UTF-8"))
         finally:
             stream.close()
-        return T.StructType.fromJson(json.loads(text))
 
-    def _write_schema(self, path: str, schema: T.StructType) -> None:
-        fs, p = _fs(self.spark, f"{path}/{self.SCHEMA_FILE}")
-        out = fs.create(p, True)
-        try:
-            out.write(bytearray(schema.json().encode("utf-8")))
-        finally:
-            out.close()
+    def _files_in(self, part: str) -> list[str]:
+        fs, p = _fs(self.spark, f"{self.root}/{part}")
+        found, files = fs.listFiles(p, True), []
+        while found.hasNext():
+            path = found.next().getPath()
+            if not path.getName().startswith(("_", ".")):
+                files.append(self._relative(path.toString()))
+        return files
+
+    def _relative(self, path: str) -> str:
+        return path[path.rindex(f"/{self.FOLDER}=") + 1:]
+
+    def files(self, version: int | None = None) -> list[str]:
+        """Data files of a version (the latest by default), relative to the table's folder."""
+        name = self._find(version)
+        if name is None:
+            return []
+        return sorted(f for part in [*self._about(name)["carried"], name] for f in self._files_in(part))
+
+    def read(self, schema: T.StructType | None = None, version: int | None = None) -> DataFrame | None:
+        """The latest version, or ``version``, with the columns it was written with; an empty frame of
+        ``schema`` (``None`` without one) when there is no such version."""
+        name = self._find(version)
+        if name is None:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        about = self._about(name)
+        return self._frame([*about["carried"], name], T.StructType.fromJson(about["schema"]))
+
+    def _frame(self, parts: Sequence[str], schema: T.StructType) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(T.StructType([*schema.fields, T.StructField(self.FOLDER, T.StringType())]))
+                .option("basePath", self.root).parquet(*(f"{self.root}/{part}" for part in parts))
+                .select(*schema.names))
 
-    def has_version(self, version: int) -> bool:
-        return version in self._versions()
+    def files_of(self, chosen: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Files of the latest version with rows that ``chosen``, a filter or semi join, keeps."""
+        rows = chosen(self.read().withColumn("__file", F.col("_metadata.file_path")))
+        return sorted(self._relative(unquote(r[0])) for r in rows.select("__file").distinct().collect())
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """All rows in some files of the latest version."""
+        return self._frame(files, T.StructType.fromJson(self._about(self._find())["schema"]))
 
     def commit(self, df: DataFrame, partition_by: Sequence[str] | None = None,
                version: int | None = None) -> str:
-        """Write ``df`` as the next version (or as ``version``) into a new folder."""
+        """Store ``df`` as the whole next version (or as ``version``)."""
+        return self._write(df, df.schema, [], list(partition_by or []), version)
+
+    def append(self, df: DataFrame, partition_by: Sequence[str] | None = None,
+               version: int | None = None) -> str:
+        """Add rows; every stored file stays as it is.  ``partition_by`` counts for the first version."""
+        return self.replace([], df, partition_by, version)
+
+    def replace(self, files: Sequence[str], df: DataFrame, partition_by: Sequence[str] | None = None,
+                version: int | None = None) -> str:
+        """Put ``df`` in the place of some files of the latest version; the others stay as they are.
+
+        Columns that are new in ``df`` are NULL in the rows of other files.
+        """
+        name = self._find()
+        if name is None:
+            return self.commit(df, partition_by, version)
+        about, gone = self._about(name), set(files)
+        known = T.StructType.fromJson(about["schema"])
+        types = {f.name: f.dataType for f in known.fields}
+        retyped = [f.name for f in df.schema.fields if types.get(f.name, f.dataType) != f.dataType]
+        if retyped:
+            raise SchemaMismatch(f"retyped columns: {retyped}")
+        schema = T.StructType(known.fields + [f for f in df.schema.fields if f.name not in types])
+        carried = []
+        for part in [*about["carried"], name]:
+            if any(f == part or f.startswith(f"{part}/") for f in gone):
+                carried += [f for f in self._files_in(part) if f not in gone]
+            else:
+                carried.append(part)
+        return self._write(df, schema, carried, about["partition_by"], version)
+
+    def merge(self, batch: DataFrame, keys: Sequence[str],
+              merged: Callable[[DataFrame | None, DataFrame], DataFrame], version: int | None = None) -> str:
+        """Merge a batch into the files that hold one of its keys; the others stay as they are.
+
+        ``merged`` gets the rows of those files (``None`` before the first version) and the batch, and returns
+        what to store instead.
+        """
+        if self._find() is None:
+            return self.commit(merged(None, batch), version=version)
+        touched = self.files_of(lambda rows: rows.join(batch.select(*keys), list(keys), "left_semi"))
+        return self.replace(touched, merged(self.read_files(touched), batch), version=version)
+
+    def _write(self, df: DataFrame, schema: T.StructType, carried: list[str], partition_by: list[str],
+               version: int | None) -> str:
         folders = self._folders()
         number = version if version is not None else (
             max(v for v, _, _ in folders) + 1 if folders else 1)
-        path = f"{self.root}/v{number:06d}_{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{self.FOLDER}=v{number:06d}_{uuid.uuid4().hex[:8]}"
+        # written before the data, whose _SUCCESS marker completes the version
+        fs, p = _fs(self.spark, f"{path}/{self.ABOUT}")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(json.dumps({"schema": schema.jsonValue(), "partition_by": partition_by,
+                                            "carried": carried}).encode("utf-8")))
+        finally:
+            out.close()
         # the folder name is new (random token), so appending into it replaces nothing
         w = df.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        # the schema travels with the version, so an empty partitioned version still reads;
-        # it is written before the data, whose _SUCCESS marker completes the version
-        part = set(partition_by or [])
-        ordered = T.StructType([f for f in df.schema.fields if f.name not in part]
-                               + [f for f in df.schema.fields if f.name in part])
-        self._write_schema(path, ordered)
-        w.parquet(path)
+        (w.partitionBy(*partition_by) if partition_by else w).parquet(path)
         return path
 
 
@@ -267,37 +341,9 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     return j.select(*keys, *out).select(*target.columns)
 
 
-def merge_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                 order_col: str, count_col: str | None = None,
-                 min_cols: Sequence[str] = ()) -> DataFrame:
-    """Upsert where a stored row is replaced only by a later ``order_col``.
-
-    NULL is older than any value, so arrival order does not matter and a
-    replayed batch changes nothing.  ``min_cols`` keep the smaller of the
-    stored and incoming value (for example a first creation time).
-    """
-    keys = list(keys)
-    cols = [c for c in target.columns if c not in keys]
-    t = target.select(*keys, F.struct(*[F.col(c) for c in cols]).alias("__t"))
-    b = batch.select(*keys, F.struct(*[F.col(c) for c in cols]).alias("__b"))
-    j = t.join(b, keys, "full")
-    tv, bv = F.col(f"__t.{order_col}"), F.col(f"__b.{order_col}")
-    take_b = F.col("__t").isNull() | (F.col("__b").isNotNull()
-                                      & bv.isNotNull() & (tv.isNull() | (bv > tv)))
-    picked = F.when(take_b, F.col("__b")).otherwise(F.col("__t"))
-    out = j.select(*keys, picked.alias("__r"), "__t", "__b")
-    sel = []
-    for c in cols:
-        if c in min_cols:
-            sel.append(F.least(F.col(f"__t.{c}"), F.col(f"__b.{c}")).alias(c))
-        else:
-            sel.append(F.col(f"__r.{c}").alias(c))
-    return out.select(*keys, *sel).select(*target.columns)
-
-
-def append_new(target: DataFrame | None, batch: DataFrame, ts_col: str,
+def rows_after(target: DataFrame | None, batch: DataFrame, ts_col: str,
                id_cols: Sequence[str] | None = None) -> DataFrame:
-    """Append batch rows strictly after the stored maximum of ``ts_col``.
+    """Batch rows strictly after the stored maximum of ``ts_col``.
 
     An empty target takes everything.  With ``id_cols``, rows whose id is
     already stored are skipped too, so no id is stored twice.  The maximum
@@ -310,7 +356,7 @@ def append_new(target: DataFrame | None, batch: DataFrame, ts_col: str,
              .filter(F.col("__hw").isNull() | (F.col(ts_col) > F.col("__hw"))).drop("__hw"))
     if id_cols:
         fresh = fresh.join(target.select(*id_cols), list(id_cols), "left_anti")
-    return target.unionByName(fresh.select(*target.columns), allowMissingColumns=True)
+    return fresh.select(*batch.columns)
 
 
 def delete_insert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
@@ -346,13 +392,10 @@ def reload_source(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     return kept.unionByName(b.select(*target.columns))
 
 
-def append_log(log: DataFrame | None, entries: DataFrame, id_cols: Sequence[str]) -> DataFrame:
-    """Idempotent log insert: entries whose id is already logged are skipped."""
+def new_entries(log: DataFrame | None, entries: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    """Log entries whose id is not logged yet, each once."""
     entries = entries.dropDuplicates(list(id_cols))
-    if log is None:
-        return entries
-    new = entries.join(log.select(*id_cols), list(id_cols), "left_anti")
-    return log.unionByName(new.select(*log.columns))
+    return entries if log is None else entries.join(log.select(*id_cols), list(id_cols), "left_anti")
 
 
 # --- type-2 history ----------------------------------------------------------------

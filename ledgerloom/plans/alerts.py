@@ -16,7 +16,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_datetime, count_if, ratio_pct, ts_ntz
-from ..operators.maintenance import append_log
+from ..operators.maintenance import TableVersions, new_entries
+from ..session import fresh_location
 from ..sources.tables import Sources
 from . import cost, order_to_cash, quality, runs, workload
 
@@ -222,11 +223,11 @@ def integrity_results(src: Sources) -> DataFrame:
     return pk.unionByName(rel)
 
 
-def append_alert_history(history: DataFrame | None, fired: DataFrame) -> DataFrame:
-    """Append fired alerts to the history, idempotent on the alert id."""
-    hist = fired.withColumn("acknowledged_at", F.lit(None).cast("timestamp_ntz")) \
-        .withColumn("resolved_at", F.lit(None).cast("timestamp_ntz"))
-    return append_log(history, hist, ["alert_id"])
+def append_alert_history(history: TableVersions, fired: DataFrame) -> None:
+    """Append fired alerts to the stored history; an alert that is already there isn't added again."""
+    never = F.lit(None).cast("timestamp_ntz")
+    entries = fired.withColumns({"acknowledged_at": never, "resolved_at": never})
+    history.append(new_entries(history.read(), entries, ["alert_id"]))
 
 
 # --- alert lifecycle ------------------------------------------------------------------------
@@ -327,7 +328,10 @@ def alert_frames(spark, root) -> dict[str, DataFrame]:
 
 
 def alert_evaluation(spark, root):
-    return evaluate_alerts(alert_frames(spark, root))
+    """Evaluate all rules, append what fires to a new stored history and return that history."""
+    history = TableVersions(spark, fresh_location(spark, "alert-history"))
+    append_alert_history(history, evaluate_alerts(alert_frames(spark, root)))
+    return history.read()
 
 
 def alert_lifecycle_from_sources(spark, root):

@@ -1,9 +1,9 @@
 """Loading the marts into stored tables: replace, merge, append, delete+insert.
 
-Each job computes its batch with the module that owns the mart, reads the
-stored table's latest version, computes the next state with an operator
-of ``operators.maintenance`` and commits it as a new version (never
-overwriting what is being read).  Re-running a job on unchanged inputs
+Each job computes its batch with the module that owns the mart, finds the
+stored files that the batch touches, computes their next rows with an operator
+of ``operators.maintenance`` and stores these in place of the touched files
+(never overwriting what is being read).  Re-running a job on unchanged inputs
 leaves every stored row as it was.
 """
 
@@ -18,9 +18,8 @@ from pyspark.sql import types as T
 
 from ..functions.columns import as_datetime, date_lit, ts_ntz
 from ..operators import checks as C
-from ..operators.maintenance import (SchemaMismatch, TableVersions, append_log, append_new,
-                                     assert_unique_batch, delete_insert, merge_upsert,
-                                     reload_source, row_hash)
+from ..operators.maintenance import (SchemaMismatch, TableVersions, assert_unique_batch, delete_insert,
+                                     merge_upsert, new_entries, row_hash, rows_after)
 from ..sources.tables import Sources
 from . import order_to_cash as O
 from . import portfolio as P
@@ -52,13 +51,6 @@ def enforce_contract(df: DataFrame, contract: T.StructType) -> DataFrame:
     return df
 
 
-def replace_table(df: DataFrame, target: str, cluster_by: Sequence[str] | None = None) -> str:
-    """Write the mart as the table's next version (a full refresh)."""
-    spark = df.sparkSession
-    out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
-    return TableVersions(spark, target).commit(out)
-
-
 # --- reconciliation mart: merge on the three keys with audit columns ----------------------
 
 def merge_with_audit(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str],
@@ -95,14 +87,30 @@ def merge_with_audit(stored: DataFrame | None, batch: DataFrame, keys: Sequence[
     return j.select(*out)
 
 
+def new_or_changed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Batch rows that ``merge_with_audit`` has not stored with the same values."""
+    values = [*keys, *(c for c in batch.columns if c not in keys)]
+    return (batch.withColumn("row_hash", row_hash(values))
+            .join(stored.select(*keys, "row_hash"), [*keys, "row_hash"], "left_anti").select(*batch.columns))
+
+
 def load_reconciliation(spark: SparkSession, root: str, target: str, run_id: str,
                         now="2025-01-01 00:00:00", as_of=O.AS_OF) -> C.CheckReport:
-    """Merge the reconciliation mart into ``target`` and check its keys."""
+    """Merge the new and changed rows of the reconciliation mart into ``target`` and check its keys."""
     table = TableVersions(spark, target)
-    batch = O.recon_from_sources(spark, root, as_of)
-    nxt = merge_with_audit(table.read(), batch, O.RECON_KEY, run_id, "o2c_reconciliation", now)
-    path = table.commit(nxt)
-    written = spark.read.parquet(path)
+    batch, stored = O.recon_from_sources(spark, root, as_of), table.read()
+
+    def merge(rows: DataFrame | None, changes: DataFrame) -> DataFrame:
+        return merge_with_audit(rows, changes, O.RECON_KEY, run_id, "o2c_reconciliation", now)
+
+    if stored is None:
+        table.commit(merge(None, batch))
+    else:
+        changed = new_or_changed(stored, batch, O.RECON_KEY).persist()
+        if not changed.isEmpty():
+            table.merge(changed, O.RECON_KEY, merge)
+        changed.unpersist()
+    written = table.read()
     return C.run_checks(written, [C.check_unique(written, O.RECON_KEY, name="recon_keys_unique"),
                                   C.check_not_null(O.RECON_KEY, name="recon_keys_not_null")],
                         "o2c_reconciliation")
@@ -122,29 +130,33 @@ def load_lifecycle_events(spark: SparkSession, root: str, target: str) -> str:
     """Append events dated after the stored maximum; no event id twice; contract enforced."""
     table = TableVersions(spark, target)
     batch = enforce_contract(O.events_from_sources(spark, root), EVENT_CONTRACT)
-    nxt = append_new(table.read(), batch, "event_date", id_cols=["event_id"])
-    return table.commit(enforce_contract(nxt.select(*EVENT_CONTRACT.names), EVENT_CONTRACT))
+    return table.append(rows_after(table.read(), batch, "event_date", id_cols=["event_id"]))
 
 
 def load_client_events(spark: SparkSession, root: str, target: str) -> str:
     table = TableVersions(spark, target)
     batch = P.client_events_from_sources(spark, root)
-    return table.commit(append_new(table.read(), batch, "event_date", id_cols=["event_id"]))
+    return table.append(rows_after(table.read(), batch, "event_date", id_cols=["event_id"]))
 
 
 # --- delete + insert -----------------------------------------------------------------------
 
 def load_daily_facts(spark: SparkSession, root: str, target: str, as_of=O.AS_OF,
                      days: int = 3) -> str:
-    """Replace stored facts of the window that the batch carries; partitioned by date."""
+    """Replace stored facts of the window that the batch carries.
+
+    The table is partitioned by date, so files of dates before the window stay untouched.
+    """
     table = TableVersions(spark, target)
     src = Sources(spark, root)
     batch = O.daily_facts(src.raw("sales_orders"), src.raw("invoices"), src.raw("payments"),
                           src.raw("payment_terms"), as_of, days)
     lo = F.date_sub(date_lit(as_of), days)
     in_window = F.col("business_date") >= lo
-    nxt = delete_insert(table.read(), batch, O.RECON_KEY, in_window)
-    return table.commit(nxt, partition_by=["business_date"])
+    if table.read() is None:
+        return table.commit(batch, partition_by=["business_date"])
+    recent = table.files_of(lambda rows: rows.filter(in_window))
+    return table.replace(recent, delete_insert(table.read_files(recent), batch, O.RECON_KEY, in_window))
 
 
 def load_cashflows(spark: SparkSession, root: str, target: str, days: int = 3) -> str:
@@ -154,13 +166,11 @@ def load_cashflows(spark: SparkSession, root: str, target: str, days: int = 3) -
     last_days = (batch.select("transaction_date").distinct()
                  .orderBy(F.col("transaction_date").desc()).limit(days))
     recent = batch.join(F.broadcast(last_days), "transaction_date", "left_semi")
-    stored = table.read()
-    if stored is None:
-        nxt = batch
-    else:
-        kept = stored.join(F.broadcast(last_days), "transaction_date", "left_anti")
-        nxt = kept.unionByName(recent.select(*stored.columns))
-    return table.commit(nxt)
+    if table.read() is None:
+        return table.commit(batch, partition_by=["transaction_date"])
+    held = table.files_of(lambda rows: rows.join(F.broadcast(last_days), "transaction_date", "left_semi"))
+    kept = table.read_files(held).join(F.broadcast(last_days), "transaction_date", "left_anti")
+    return table.replace(held, kept.unionByName(recent))
 
 
 # --- merges --------------------------------------------------------------------------------
@@ -178,9 +188,7 @@ def load_aum(spark: SparkSession, root: str, target: str, now="2025-01-01 00:00:
     t = ts_ntz(as_datetime(now))
     b = (batch if batch is not None else P.aum_from_sources(spark, root)) \
         .withColumn("created_at", t).withColumn("updated_at", t)
-    stored = table.read()
-    nxt = b if stored is None else merge_upsert(stored, b, AUM_KEY, keep_cols=("created_at",))
-    return table.commit(nxt)
+    return table.merge(b, AUM_KEY, lambda rows, new: new if rows is None else merge_upsert(rows, new, AUM_KEY))
 
 
 def load_order_state(spark: SparkSession, batch: DataFrame, target: str) -> str:
@@ -191,10 +199,8 @@ def load_order_state(spark: SparkSession, batch: DataFrame, target: str) -> str:
     keys = O.ORDER_KEY + ["changed_date"]
     assert_unique_batch(batch, keys)
     table = TableVersions(spark, target)
-    from ..streaming.jobs import ORDER_STATE_SCHEMA, merge_order_state
-    nxt = merge_order_state(table.read(ORDER_STATE_SCHEMA), batch)
-    table.commit(nxt)
-    return table.latest_path()
+    from ..streaming.jobs import upsert_order_state
+    return upsert_order_state(table, batch)
 
 
 def order_state_view(spark: SparkSession, target: str) -> DataFrame:
@@ -209,12 +215,6 @@ def load_customer_history(spark: SparkSession, root: str, target: str) -> str:
     return table.commit(nxt)
 
 
-def reload_mart_by_source(spark: SparkSession, target: DataFrame, batch: DataFrame,
-                          location: str, source: str) -> str:
-    """Write the reloaded state to a new version; the version read stays untouched."""
-    return TableVersions(spark, location).commit(reload_source(target, batch, O.RECON_KEY, source))
-
-
 # --- run logs --------------------------------------------------------------------------------
 
 def load_run_logs(spark: SparkSession, root: str, run_log: str, model_log: str) -> tuple[str, str]:
@@ -228,12 +228,6 @@ def load_run_logs(spark: SparkSession, root: str, run_log: str, model_log: str)
         F.col("start_time").alias("started_at"), F.col("end_time").alias("ended_at"),
         (F.col("total_elapsed_time") / 1000.0).alias("execution_seconds"),
         F.col("rows_produced").alias("rows_affected"))
-    a = runs_t.commit(append_log(runs_t.read(), run_rows, ["run_id"]))
-    b = models_t.commit(append_log(models_t.read(), model_rows, ["log_id"]))
+    a = runs_t.append(new_entries(runs_t.read(), run_rows, ["run_id"]))
+    b = models_t.append(new_entries(models_t.read(), model_rows, ["log_id"]))
     return a, b
-
-
-def write_replacing(spark: SparkSession, df: DataFrame, target: str) -> str:
-    """Replace a reporting table (dimension, summary) by a new version."""
-    return replace_table(df, target)
-

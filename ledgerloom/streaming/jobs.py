@@ -241,6 +241,13 @@ def merge_order_state(state: DataFrame, batch: DataFrame) -> DataFrame:
          | F.coalesce(F.col("n.seen_null_change"), F.lit(False))).alias("seen_null_change"))
 
 
+def upsert_order_state(table: TableVersions, batch: DataFrame, version: int | None = None) -> str:
+    """Merge a batch into the stored order lines; files without one of its lines stay as they are."""
+    nothing = batch.sparkSession.createDataFrame([], ORDER_STATE_SCHEMA)
+    return table.merge(batch, ORDER_KEY, lambda rows, new: merge_order_state(nothing if rows is None else rows, new),
+                       version)
+
+
 def current_state_view(state: DataFrame) -> DataFrame:
     versions = (F.size("seen_changes") + F.col("seen_null_change").cast("int")).cast("long")
     return state.select(*ORDER_KEY, *_STATE_VALUE_COLS, "first_created_date",
@@ -254,10 +261,8 @@ def order_upsert(spark: SparkSession, root: str, table_root: str, checkpoint: st
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if table.has_version(version):
-            return  # this batch was committed before a restart: replay changes nothing
-        current = table.read(ORDER_STATE_SCHEMA)
-        table.commit(merge_order_state(current, batch), version=version)
+        if not table.has_version(version):  # else committed before a restart: replay changes nothing
+            upsert_order_state(table, batch, version)
 
     q = (read_stream(spark, root, "sales_orders", files_per_batch).writeStream
          .foreachBatch(upsert).option("checkpointLocation", checkpoint)

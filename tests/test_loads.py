@@ -18,9 +18,9 @@ def test_reconciliation_merge_rerun_changes_nothing(spark, sf0001, scratch):
     target = os.path.join(scratch, "recon")
     rep = L.load_reconciliation(spark, sf0001, target, "run-1", "2025-01-01 00:00:00")
     assert {r["status"] for r in rep.results.collect()} == {"PASS"}
-    first = spark.read.parquet(TableVersions(spark, target).latest_path())
+    first = TableVersions(spark, target).read()
     L.load_reconciliation(spark, sf0001, target, "run-2", "2025-01-02 00:00:00")
-    second = spark.read.parquet(TableVersions(spark, target).latest_path())
+    second = TableVersions(spark, target).read()
     assert _rows(first) == _rows(second)
     assert set(first.columns) >= {"run_id", "batch_id", "loaded_at", "updated_at"}
 
@@ -30,9 +30,9 @@ def test_reconciliation_merge_keeps_first_load_and_never_deletes(spark, sf0001,
     # first load from an earlier as-of date, then the current one
     L.load_reconciliation(spark, sf0001, target, "run-1", "2024-12-01 00:00:00",
                           as_of=dt.date(2024, 11, 30))
-    before = spark.read.parquet(TableVersions(spark, target).latest_path())
+    before = TableVersions(spark, target).read()
     L.load_reconciliation(spark, sf0001, target, "run-2", "2025-01-01 00:00:00")
-    after = spark.read.parquet(TableVersions(spark, target).latest_path())
+    after = TableVersions(spark, target).read()
     assert before.join(after, O.RECON_KEY, "left_anti").count() == 0
     j = before.alias("b").join(after.alias("a"), O.RECON_KEY)
     assert j.filter(F.col("a.loaded_at") != F.col("b.loaded_at")).count() == 0
@@ -43,9 +43,9 @@ def test_reconciliation_merge_keeps_first_load_and_never_deletes(spark, sf0001,
 def test_event_append_after_high_water_mark(spark, sf0001, scratch):
     target = os.path.join(scratch, "events")
     L.load_lifecycle_events(spark, sf0001, target)
-    n1 = spark.read.parquet(TableVersions(spark, target).latest_path()).count()
+    n1 = TableVersions(spark, target).read().count()
     L.load_lifecycle_events(spark, sf0001, target)
-    stored = spark.read.parquet(TableVersions(spark, target).latest_path())
+    stored = TableVersions(spark, target).read()
     assert stored.count() == n1 == O.o2c_lifecycle_events(spark, sf0001).count()
     assert stored.groupBy("event_id").count().filter("count > 1").count() == 0
 
@@ -73,7 +73,7 @@ def test_aum_merge_adds_new_columns(spark, sf0001, scratch):
     L.load_aum(spark, sf0001, target, "2025-01-01 00:00:00")
     batch = P.aum_from_sources(spark, sf0001).withColumn("source_note", F.lit("restated"))
     L.load_aum(spark, sf0001, target, "2025-01-02 00:00:00", batch=batch)
-    stored = spark.read.parquet(TableVersions(spark, target).latest_path())
+    stored = TableVersions(spark, target).read()
     assert "source_note" in stored.columns
     assert stored.filter(F.col("created_at") != dt.datetime(2025, 1, 1)).count() == 0
     assert stored.filter(F.col("updated_at") != dt.datetime(2025, 1, 2)).count() == 0
@@ -97,11 +97,11 @@ def test_order_state_upsert_rejects_conflicting_batch(spark, sf0001, scratch):
 def test_run_logs_are_idempotent(spark, sf0001, scratch):
     a, b = os.path.join(scratch, "runs"), os.path.join(scratch, "models")
     L.load_run_logs(spark, sf0001, a, b)
-    n = (spark.read.parquet(TableVersions(spark, a).latest_path()).count(),
-         spark.read.parquet(TableVersions(spark, b).latest_path()).count())
+    n = (TableVersions(spark, a).read().count(),
+         TableVersions(spark, b).read().count())
     L.load_run_logs(spark, sf0001, a, b)
-    m = (spark.read.parquet(TableVersions(spark, a).latest_path()).count(),
-         spark.read.parquet(TableVersions(spark, b).latest_path()).count())
+    m = (TableVersions(spark, a).read().count(),
+         TableVersions(spark, b).read().count())
     assert n == m and n[0] > 0
 
 
@@ -109,7 +109,7 @@ def test_cashflow_reload_of_last_days(spark, sf0001, scratch):
     target = os.path.join(scratch, "cash")
     L.load_cashflows(spark, sf0001, target)
     L.load_cashflows(spark, sf0001, target)
-    stored = spark.read.parquet(TableVersions(spark, target).latest_path())
+    stored = TableVersions(spark, target).read()
     assert _rows(stored) == _rows(P.cashflow_summary_from_sources(spark, sf0001))
 
 
@@ -118,8 +118,8 @@ def test_half_written_version_is_ignored(spark, scratch):
     table = TableVersions(spark, target)
     table.commit(spark.createDataFrame([(1,)], "v int"))
     # a folder left by an attempt that died before completing (no _SUCCESS marker)
-    os.makedirs(os.path.join(target, "v000002_deadbeef"))
+    os.makedirs(os.path.join(target, "__commit=v000002_deadbeef"))
     assert [r[0] for r in table.read().collect()] == [1]
     table.commit(spark.createDataFrame([(2,)], "v int"))
     assert [r[0] for r in table.read().collect()] == [2]
-    assert os.path.isdir(os.path.join(target, "v000002_deadbeef"))
+    assert os.path.isdir(os.path.join(target, "__commit=v000002_deadbeef"))
