@@ -200,6 +200,32 @@ def failure_cost(errors: DataFrame, price: float = CREDIT_PRICE,
 
 # --- jobs over a folder of source tables -----------------------------------------------
 
+# What a failure on bad data says about the data, by error category.
+ROOT_CAUSES = {"CONSTRAINT": "DATA INTEGRITY", "NULL_VALUE": "DATA COMPLETENESS", "DIVISION": "DATA VALIDITY",
+               "CONVERSION": "DATA FORMAT"}
+
+
+def root_causes(errors: DataFrame, now=NOW, days: int = 7) -> DataFrame:
+    """Failures on bad data with their root cause and the value, column or object that the message quotes."""
+    cause = F.create_map(*(F.lit(x) for pair in ROOT_CAUSES.items() for x in pair))[F.col("category")]
+    message = F.col("error_message")
+    quoted = F.when(message.rlike("'[^']*'"), F.regexp_extract(message, "'([^']*)'", 1))
+    return (errors.filter(F.col("category").isin(*ROOT_CAUSES) & (F.col("start_time") >= days_before(now, days)))
+            .select("query_id", "start_time", "user_name", "schema_name", "category", cause.alias("root_cause"),
+                    F.when(F.col("category") == "DIVISION", "Division by zero in calculation").otherwise(quoted)
+                    .alias("detail")))
+
+
+def lost_queries(qh: DataFrame, now=NOW, days: int = 7) -> DataFrame:
+    """Queries that ran out of time or resources, by day, warehouse, schema and type, with the tables they read."""
+    tables = F.transform(F.regexp_extract_all("query_text", F.lit(r"(?i)\bfrom\s+([a-z0-9_.]+)"), F.lit(1)), F.upper)
+    return (qh.filter((F.col("execution_status") != "SUCCESS") & (F.col("start_time") >= days_before(now, days))
+                      & error_category(F.col("error_message")).isin("TIMEOUT", "RESOURCE"))
+            .groupBy(F.to_date("start_time").alias("error_date"), "warehouse_name", "schema_name", "query_type")
+            .agg(F.count(F.lit(1)).alias("timeouts"), (F.avg("total_elapsed_time") / 1000).alias("avg_runtime_s"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set(tables)))).alias("affected_tables")))
+
+
 def errors_from_sources(spark, root) -> DataFrame:
     return classify_errors(query_log(spark, root))
 
@@ -208,6 +234,16 @@ def error_classification(spark, root):
     return errors_from_sources(spark, root).select(*ERROR_COLUMNS)
 
 
+def data_error_root_causes(spark, root):
+    """Which data to mend after last week's failures."""
+    return root_causes(errors_from_sources(spark, root))
+
+
+def timeout_analysis(spark, root):
+    """Where last week's timeouts happened and which tables to look at."""
+    return lost_queries(query_log(spark, root))
+
+
 def error_breakdown_from_sources(spark, root):
     return error_breakdown(errors_from_sources(spark, root))
 
@@ -329,3 +365,25 @@ select start_time::date as error_date, category, count(*) as failures,
              when '4X-Large' then 128 else 4 end) * 3.0 as cost_usd
 from e group by all
 """
+
+DATA_ERROR_ROOT_CAUSES_SQL = f"""
+select query_id, start_time, user_name, schema_name, category,
+       case category when 'CONSTRAINT' then 'DATA INTEGRITY' when 'NULL_VALUE' then 'DATA COMPLETENESS'
+                     when 'DIVISION' then 'DATA VALIDITY' else 'DATA FORMAT' end as root_cause,
+       case when category = 'DIVISION' then 'Division by zero in calculation'
+            when length(error_message) - length(replace(error_message, chr(39), '')) >= 2
+            then split_part(error_message, chr(39), 2) end as detail
+from ({ERROR_CLASSIFICATION_SQL})
+where category in ('CONSTRAINT', 'NULL_VALUE', 'DIVISION', 'CONVERSION') and start_time >= timestamp '2024-12-25'
+"""
+
+TIMEOUT_ANALYSIS_SQL = f"""
+with lost as (
+    select distinct q.* from query_history q join ({ERROR_CLASSIFICATION_SQL}) e using (query_id)
+    where e.category in ('TIMEOUT', 'RESOURCE') and q.start_time >= timestamp '2024-12-25')
+select cast(start_time as date) as error_date, warehouse_name, schema_name, query_type, count(*) as timeouts,
+       avg(total_elapsed_time) / 1000 as avg_runtime_s,
+       list_sort(list_distinct(flatten(list(regexp_extract_all(upper(query_text), '\\bFROM\\s+([A-Z0-9_.]+)', 1)))))
+           as affected_tables
+from lost group by all
+"""
