@@ -86,6 +86,12 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES)
         "compression", "gzip").text(path)
 
 
+def storage_of(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a location; Spark's names for S3 (s3a, s3n) are unknown to Arrow, which has s3."""
+    scheme, colon, rest = uri.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{rest}" if colon and scheme in ("s3a", "s3n") else uri)
+
+
 class Files(InputPartition):
     def __init__(self, paths: list[str]):
         self.paths = paths
@@ -128,7 +134,7 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> Sequence[Files]:
         """Whole files, small ones together."""
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = storage_of(self.path)
         info = store.get_file_info(path)
         found = [info] if info.is_file else store.get_file_info(fs.FileSelector(path, recursive=True))
         out, size = [], PARTITION_BYTES
@@ -141,7 +147,7 @@ class WarcReader(DataSourceReader):
         return out or [Files([])]
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = storage_of(self.path)
         rows, size = [], 0
         for path in partition.paths:
             with store.open_input_file(path) as file:
