@@ -228,13 +228,36 @@ def test_passages_inside_lines_are_found_and_nothing_else_goes(spark, sentences)
         if k % 40 in seen:
             expected.add(100 + k)
         seen.add(k % 40)
-    assert not set(got) - expected and len(got) >= 0.97 * len(expected)
+    assert set(got) == expected
     for doc_id, r in got.items():
         text, passage, (gone,) = texts[doc_id - 100], planted[(doc_id - 100) % 40], r.removed
-        assert text[gone.start:gone.end] in passage and gone.end - gone.start > len(passage) / 2
+        # the whole passage goes, and beside it only words that happen to stand there in an earlier text too
+        out = text[gone.start:gone.end].split()
+        assert passage in text[gone.start:gone.end] and all(
+            any(" ".join(out[k:k + 50]) in t for t in texts[:doc_id - 100]) for k in range(len(out) - 49))
         assert r.text == "".join(text[s.start:s.end] for s in r.kept) == text[:gone.start] + text[gone.end + 1:]
 
 
+def test_passages_of_just_enough_words_are_found_to_the_word(spark, sentences):
+    draw = random.Random(9)
+    planted = [sentences(draw.randint(50, 53)).split() for _ in range(60)]  # invented, wrapped anew in each text
+    rows = []
+    for k in range(120):
+        passage = "".join(w + draw.choice("     \n") for w in planted[k % 60]).strip()
+        rows.append((k, f"é{k} {sentences(20)} before{k} ", passage, f" after{k} {sentences(20)}"))
+    short = sentences(49)
+    rows += [(k, f"x{k} ", short, f" y{k}") for k in (200, 201)]
+    docs = spark.createDataFrame([(k, a + b + c) for k, a, b, c in rows], "doc_id long, text string")
+    got = {r.doc_id: (r.text, [(x.words, x.first_doc_id) for x in r.removed]) for r in line_dedup.shortened(docs).collect()}
+    assert got == {k: (a + c[1:], [(len(planted[k - 60]), k - 60)]) for k, a, _, c in rows[60:120]}
+
+
+def test_one_word_that_goes_on_and_on_is_a_repeat(spark):
+    docs = spark.createDataFrame([(1, "so " * 75 + "end")], "doc_id long, text string")
+    row, = line_dedup.shortened(docs).collect()
+    assert row.text == "so end" and row.removed[0].words == 74
+
+
 def test_one_line_in_most_documents_is_removed_from_all_but_the_first(spark, sentences):
     common = sentences(60)
     docs = documents(spark, [f"é {sentences(8)}\n{common}\n{sentences(5)}" for _ in range(1_500)])
